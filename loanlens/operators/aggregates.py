@@ -74,7 +74,3 @@ def running_sum(c: Column | str, order_cols: list[str], partition_cols: tuple[st
     w = Window.partitionBy(*partition_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(col).over(w)
 
-
-def counts_by(df: DataFrame, keys: list[str], name: str = "rows") -> DataFrame:
-    """Rows per distinct key combination, null included as its own value."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -93,9 +93,11 @@ def classify_loans(
     group_codes: DataFrame,
     industry_codes: DataFrame,
     on_repeated_key: str = "warn",
+    with_labels: bool = False,
 ) -> DataFrame:
     """Every raw row, unchanged, with ``reject_reason``: null when the row is kept,
-    else the first rule it fails (see ``REJECT_REASONS``)."""
+    else the first rule it fails (see ``REJECT_REASONS``). ``with_labels`` adds
+    the two codes and three labels (null where the lookup has none)."""
     _, small = _code_lookups(sector_codes, group_codes, industry_codes, on_repeated_key)
 
     def dim(df: DataFrame) -> DataFrame:
@@ -126,7 +128,16 @@ def classify_loans(
             F.lit("label"),
         )
     )
-    return joined.select(*raw_columns, reason.alias("reject_reason"))
+    labels = []
+    if with_labels:
+        labels = [
+            F.col("_sector_key").alias("NAICS_Sector_Code"),
+            F.col("_sector_label").alias("NAICS_Sector"),
+            F.col("_group_key").alias("NAICS_Industry_Group_Code"),
+            F.col("_group_label").alias("NAICS_Industry_Group"),
+            F.col("_industry_label").alias("NAICS_Industry"),
+        ]
+    return joined.select(*raw_columns, *labels, reason.alias("reject_reason"))
 
 
 def rejected_loans(classified: DataFrame) -> DataFrame:
@@ -169,4 +180,4 @@ def restrict_to(df: DataFrame, allowed: DataFrame, key: str, broadcast_allowed:
     side = allowed.select(key)
     if broadcast_allowed:
         side = F.broadcast(side)
-    return df.join(side, key, "left_semi")
+    return df.join(side, key, "left_semi").select(*df.columns)

@@ -162,7 +162,8 @@ def _range_columns(stats: DataFrame, bins: int) -> DataFrame:
     same = F.col("_hi") == F.col("_lo")
     lo = F.when(same, F.col("_lo") - F.lit(0.5)).otherwise(F.col("_lo"))
     hi = F.when(same, F.col("_hi") + F.lit(0.5)).otherwise(F.col("_hi"))
-    return stats.withColumn("_lo", lo).withColumn("_hi", hi).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    keep = [c for c in stats.columns if c not in ("_lo", "_hi")]
+    return stats.select(*keep, lo.alias("_lo"), ((hi - lo) / F.lit(float(bins))).alias("_w"))
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int = 10, group_cols: list[str] | None = None) -> DataFrame:
@@ -242,5 +243,10 @@ def leader_share(df: DataFrame, group: str, member: str, amount: str = "LoanAmou
     )
 
 
+def counts_by_value(df: DataFrame, column: str, name: str = "rows") -> DataFrame:
+    """Rows per distinct value of ``column`` (exact text), null as its own value."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
