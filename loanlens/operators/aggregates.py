@@ -1,10 +1,14 @@
 """Group totals, shares and running totals.
 
-Money is summed exactly, as ``DECIMAL(18,2)`` cents, and turned into a
-double only after the sum, so totals do not depend on the order in which
-partitions are combined. Every aggregation runs as a partial (map-side)
-and a final hash aggregate, so a key holding a large share of the rows is
-collapsed on each task before the shuffle.
+Money is summed exactly, as whole cents in a 64-bit integer, and turned into
+dollars only after the sum, so totals do not depend on the order in which
+partitions are combined, and the hot aggregation stays on primitive
+arithmetic inside generated code. (Amounts carry two decimals, so
+``rint(amount * 100)`` recovers the cents exactly; 2^63 cents is about
+9e16 dollars, and an overflow raises an error under ANSI mode rather than
+wrapping.) Every aggregation runs as a partial (map-side) and a final hash
+aggregate, so a key holding a large share of the rows is collapsed on each
+task before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,14 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
 MILLION = 1_000_000.0
 THOUSAND = 1_000.0
+CENTS_PER_DOLLAR = 100.0
 
 
 def exact_amount(column: str = "LoanAmount") -> Column:
-    """The loan amount as an exact decimal of cents."""
-    return F.col(column).cast(MONEY)
+    """The loan amount as exact whole cents (null for null or NaN)."""
+    c = F.col(column)
+    return F.when(~F.isnan(c), F.rint(c * F.lit(CENTS_PER_DOLLAR)).cast("bigint"))
+
+
+def dollars(cents: Column | str) -> Column:
+    """Whole cents back to dollars, as a double."""
+    c = F.col(cents) if isinstance(cents, str) else cents
+    return c.cast("double") / F.lit(CENTS_PER_DOLLAR)
 
 
 def group_totals(
@@ -35,14 +46,14 @@ def group_totals(
     ``Loan_Count`` counts non-null amounts. Scaled totals give dollars in
     millions and jobs in thousands (doubles); unscaled ones give dollars and
     a whole number of jobs. ``keep_exact`` keeps ``_amount_exact``, the
-    decimal sum, for exact whole-table ratios downstream.
+    sum in cents, for exact whole-table ratios downstream.
     """
     agg = df.groupBy(*keys).agg(
         F.count(amount).alias("Loan_Count"),
         F.sum(exact_amount(amount)).alias("_amount_exact"),
         F.sum(jobs).alias("_jobs"),
     )
-    amount_dollars = F.col("_amount_exact").cast("double")
+    amount_dollars = dollars("_amount_exact")
     if scaled:
         amount_col = (amount_dollars / F.lit(MILLION)).alias("Loan_Amount")
         jobs_col = (F.col("_jobs").cast("double") / F.lit(THOUSAND)).alias("Jobs_Retained")

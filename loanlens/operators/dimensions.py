@@ -18,6 +18,17 @@ from loanlens.sources.store import shared_folder
 MAX_BROADCAST_ROWS = 200_000
 
 
+# Results of size and key checks of lookups, per Spark application and plan,
+# so that a session running many reports checks each lookup once. A lookup
+# whose files are replaced keeps its plan: call forget_checks() afterwards.
+SIZE_CHECKS: dict[tuple, object] = {}
+
+
+def forget_checks() -> None:
+    """Check lookups again on their next use."""
+    SIZE_CHECKS.clear()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
 
@@ -25,8 +36,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     Meant for tables read from small files (lookups), whose count is cheap;
     for a derived table use :func:`materialize_bounded`.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = ("rows", df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in SIZE_CHECKS:
+        SIZE_CHECKS[key] = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if SIZE_CHECKS[key] <= max_rows else df
 
 
 def materialize_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

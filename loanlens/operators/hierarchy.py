@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.codes import industry_group_prefix, sector_prefix
+from loanlens.operators.dimensions import SIZE_CHECKS
 
 log = logging.getLogger(__name__)
 
@@ -82,26 +83,47 @@ class LookupKeyError(ValueError):
 
 
 def check_lookup_keys(tables: dict[str, DataFrame], on_repeat: str = "warn") -> dict[str, int]:
-    """Audit lookups before they label facts; warn or raise on repeated or null keys.
+    """Check lookups before they label facts; warn or raise on repeated or null keys.
 
-    Returns the row count of each table. Reads one small row per lookup to
-    the driver. ``on_repeat`` is ``"warn"``, ``"fail"`` or ``"skip"``.
+    Returns the row count of each table. Each set of lookups is checked
+    once per Spark application (see ``dimensions.forget_checks``). One small job: the key columns of
+    all tables are stacked and counted per table, and one row per table
+    reaches the driver. ``on_repeat`` is ``"warn"``, ``"fail"`` or ``"skip"``.
     """
     if on_repeat == "skip":
         return {}
-    rows = lookup_key_audit(tables).collect()
-    problems = [
-        f"{r.table_name}: {r.repeated_keys} repeated and {r.null_keys} null keys in {r.key_column}"
-        for r in rows
-        if r.repeated_keys or r.null_keys
-    ]
+    memo = _memo_key(tables)
+    if memo not in SIZE_CHECKS:
+        keys = reduce(
+            DataFrame.unionByName,
+            [
+                df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("string").alias("key"))
+                for name, df in tables.items()
+            ],
+        )
+        rows = keys.groupBy("table_name").agg(
+            F.count(F.lit(1)).alias("row_count"), F.count("key").alias("keyed"), F.count_distinct("key").alias("distinct_keys")
+        ).collect()
+        problems = [
+            f"{r.table_name}: {r.keyed - r.distinct_keys} surplus and {r.row_count - r.keyed} null keys"
+            for r in rows
+            if r.keyed != r.distinct_keys or r.row_count != r.keyed
+        ]
+        SIZE_CHECKS[memo] = ({r.table_name: r.row_count for r in rows}, problems)
+    counts, problems = SIZE_CHECKS[memo]
     if problems:
-        message = "lookup keys are not unique; labelled rows would be multiplied: " + "; ".join(problems)
+        message = "repeated or null lookup keys would multiply or lose labelled rows: " + "; ".join(problems)
         if on_repeat == "fail":
             raise LookupKeyError(message)
         warnings.warn(message, stacklevel=2)
         log.warning(message)
-    return {r.table_name: r.row_count for r in rows}
+    return dict(counts)
+
+
+def _memo_key(tables: dict[str, DataFrame]) -> tuple:
+    first = next(iter(tables.values()))
+    app = first.sparkSession.sparkContext.applicationId
+    return ("keys", app, tuple((name, df.semanticHash()) for name, df in tables.items()))
 
 
 def unused_codes(loans: DataFrame, sector_codes: DataFrame, group_codes: DataFrame, industry_codes: DataFrame) -> DataFrame:

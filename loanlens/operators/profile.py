@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.operators.aggregates import exact_amount
+from loanlens.operators.aggregates import dollars, exact_amount
 from loanlens.operators.dimensions import materialize_bounded
 
 _TYPE_NAMES = {
@@ -110,10 +110,17 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the distinct counts, in one pass and no shuffle
-    beyond one sketch per task. The estimate is carried as a double."""
-    agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
+def approx_distinct_counts(df: DataFrame, columns: list[str], lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of the distinct non-null counts, in one pass.
+
+    Uses Spark's DataSketches HLL aggregate: each task builds one small
+    sketch per column (2^lg_config_k buckets; relative standard error about
+    1.04 / sqrt(2^lg_config_k), 0.8% at the default) and only the sketches
+    are merged. The estimate is carried as a double.
+    """
+    agg = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(f"_d{i}") for i, c in enumerate(columns)]
+    )
     rows = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("double").alias("distinct_estimate"))
         for i, c in enumerate(columns)
@@ -231,8 +238,8 @@ def leader_share(df: DataFrame, group: str, member: str, amount: str = "LoanAmou
         F.sum("_amt").alias("_total"),
         F.count(member).alias("members"),
     )
-    lead_amount = (-F.col("_lead.neg")).cast("double")
-    total = F.col("_total").cast("double")
+    lead_amount = dollars(-F.col("_lead.neg"))
+    total = dollars("_total")
     return per_group.select(
         group,
         F.col("_lead.name").alias(f"top_{member.lower()}"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import round_half_even, safe_ratio, threshold_split
-from loanlens.operators.aggregates import MILLION, group_totals, whole
+from loanlens.operators.aggregates import MILLION, dollars, group_totals, whole
 from loanlens.operators.dimensions import bounded_broadcast
 
 
@@ -56,14 +56,12 @@ def scorecard(loans: DataFrame, counts: DataFrame, names: ScorecardNames) -> Dat
     at most one row per group and task), then inner-joined to the business
     counts by label, so groups without a count are dropped before the
     pooled average is taken. The pooled average comes from the exact
-    decimal sums over the joined groups.
+    sums in cents over the joined groups.
     """
     totals = group_totals(loans, [names.key], scaled=True, keep_exact=True)
     joined = totals.join(bounded_broadcast(counts), names.key, "inner")
     everything = whole()
-    overall = F.try_divide(
-        F.sum("_amount_exact").over(everything).cast("double"), F.sum("Loan_Count").over(everything).cast("double")
-    )
+    overall = F.try_divide(dollars(F.sum("_amount_exact").over(everything)), F.sum("Loan_Count").over(everything).cast("double"))
     jr_la = safe_ratio("Jobs_Retained", "Loan_Amount")
     if names.jr_la_digits is not None:
         jr_la = round_half_even(jr_la, names.jr_la_digits)

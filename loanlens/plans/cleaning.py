@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.text import strip_range_prefix
 from loanlens.operators import cleaning as C
 from loanlens.operators import hierarchy as H
-from loanlens.operators.aggregates import exact_amount, share_of_total
+from loanlens.operators.aggregates import dollars, exact_amount, share_of_total
 from loanlens.operators.dimensions import bounded_broadcast
 from loanlens.operators.profile import union_all
 from loanlens.plans.common import (
@@ -252,7 +252,7 @@ def denominator_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("lv"),
     ).select("lv.level", "lv.group_value", "_amt")
     totals = stacked.groupBy("level", "group_value").agg(
-        F.count(F.lit(1)).alias("Loan_Count"), F.sum("_amt").cast("double").alias("Loan_Amount")
+        F.count(F.lit(1)).alias("Loan_Count"), dollars(F.sum("_amt")).alias("Loan_Amount")
     )
     labels = union_all([counts.select(F.lit(level).alias("level"), F.col(key).alias("group_value")) for level, key, counts in levels])
     return totals.join(bounded_broadcast(labels), ["level", "group_value"], "left_anti")

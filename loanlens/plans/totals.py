@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import display_format
-from loanlens.operators.aggregates import MILLION, group_totals, running_sum, share_of_total
+from loanlens.operators.aggregates import MILLION, dollars, group_totals, running_sum, share_of_total
 from loanlens.operators.profile import approx_distinct_counts as approx_counts
 from loanlens.operators.profile import distinct_counts as exact_counts
 from loanlens.operators.profile import equal_width_histogram, leader_share
@@ -194,7 +194,7 @@ def approvals_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
         "Loan_Amount",
         "Jobs_Retained",
         running_sum("Loan_Count", order).cast("bigint").alias("cumulative_count"),
-        (running_sum("_amount_exact", order).cast("double") / F.lit(MILLION)).alias("cumulative_amount"),
+        (dollars(running_sum("_amount_exact", order)) / F.lit(MILLION)).alias("cumulative_amount"),
     )
 
 
@@ -265,9 +265,9 @@ DISTINCT_COUNTS_SQL = f"WITH {CLEANED_LOANS_CTE} " + " UNION ALL ".join(
 )
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog estimates of the same distinct counts, one pass, for use at large scale."""
-    return approx_counts(cleaned_small_loans(spark, data_dir), DISTINCT_COLUMNS, rsd)
+    return approx_counts(cleaned_small_loans(spark, data_dir), DISTINCT_COLUMNS, lg_config_k)
 
 
 def unanswered_rates(spark: SparkSession, data_dir: str) -> DataFrame:

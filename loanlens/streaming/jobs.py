@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens import schemas
-from loanlens.operators.aggregates import MILLION, THOUSAND, exact_amount
+from loanlens.operators.aggregates import MILLION, THOUSAND, dollars, exact_amount
 from loanlens.operators.cleaning import classify_loans
 from loanlens.schemas import HIERARCHY_COLUMNS
 from loanlens.sources.store import scratch_folder
@@ -110,7 +110,7 @@ def _clean_records(records: DataFrame, tables: LoanTables) -> DataFrame:
 
 
 def state_totals_stream(records: DataFrame, tables: LoanTables) -> DataFrame:
-    """Streaming per-state totals of cleaned records (exact money sums in the state)."""
+    """Streaming per-state totals of cleaned records (money summed exactly in cents in the state)."""
     return (
         _clean_records(records, tables)
         .groupBy("State")
@@ -126,7 +126,7 @@ def _scaled(df: DataFrame) -> DataFrame:
     return df.select(
         "State",
         "Loan_Count",
-        (F.col("_amount_exact").cast("double") / F.lit(MILLION)).alias("Loan_Amount"),
+        (dollars("_amount_exact") / F.lit(MILLION)).alias("Loan_Amount"),
         (F.col("_jobs").cast("double") / F.lit(THOUSAND)).alias("Jobs_Retained"),
     )
 
@@ -184,7 +184,7 @@ def daily_approvals_stream(records: DataFrame, tables: LoanTables, lateness: str
     return days.select(
         F.to_date(F.col("day.start")).alias("DateApproved"),
         "Loan_Count",
-        (F.col("_amount_exact").cast("double") / F.lit(MILLION)).alias("Loan_Amount"),
+        (dollars("_amount_exact") / F.lit(MILLION)).alias("Loan_Amount"),
         (F.col("_jobs").cast("double") / F.lit(THOUSAND)).alias("Jobs_Retained"),
     )
 
