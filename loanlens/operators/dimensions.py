@@ -18,15 +18,16 @@ from loanlens.sources.store import shared_folder
 MAX_BROADCAST_ROWS = 200_000
 
 
-# Results of size and key checks of lookups, per Spark application and plan,
-# so that a session running many reports checks each lookup once. A lookup
+# Results of size and key checks of lookups, and locations of materialized
+# tables, per Spark application and input plan, so that a session running
+# many reports checks each lookup and cleans each raw file once. A table
 # whose files are replaced keeps its plan: call forget_checks() afterwards.
-SIZE_CHECKS: dict[tuple, object] = {}
+SESSION_MEMO: dict[tuple, object] = {}
 
 
 def forget_checks() -> None:
-    """Check lookups again on their next use."""
-    SIZE_CHECKS.clear()
+    """Check lookups and re-derive materialized tables on their next use."""
+    SESSION_MEMO.clear()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -37,9 +38,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     for a derived table use :func:`materialize_bounded`.
     """
     key = ("rows", df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in SIZE_CHECKS:
-        SIZE_CHECKS[key] = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if SIZE_CHECKS[key] <= max_rows else df
+    if key not in SESSION_MEMO:
+        SESSION_MEMO[key] = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if SESSION_MEMO[key] <= max_rows else df
 
 
 def materialize_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

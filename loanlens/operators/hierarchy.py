@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.codes import industry_group_prefix, sector_prefix
-from loanlens.operators.dimensions import SIZE_CHECKS
+from loanlens.operators.dimensions import SESSION_MEMO
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ def check_lookup_keys(tables: dict[str, DataFrame], on_repeat: str = "warn") ->
     if on_repeat == "skip":
         return {}
     memo = _memo_key(tables)
-    if memo not in SIZE_CHECKS:
+    if memo not in SESSION_MEMO:
         keys = reduce(
             DataFrame.unionByName,
             [
@@ -109,8 +109,8 @@ def check_lookup_keys(tables: dict[str, DataFrame], on_repeat: str = "warn") ->
             for r in rows
             if r.keyed != r.distinct_keys or r.row_count != r.keyed
         ]
-        SIZE_CHECKS[memo] = ({r.table_name: r.row_count for r in rows}, problems)
-    counts, problems = SIZE_CHECKS[memo]
+        SESSION_MEMO[memo] = ({r.table_name: r.row_count for r in rows}, problems)
+    counts, problems = SESSION_MEMO[memo]
     if problems:
         message = "repeated or null lookup keys would multiply or lose labelled rows: " + "; ".join(problems)
         if on_repeat == "fail":

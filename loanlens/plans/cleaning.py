@@ -52,8 +52,14 @@ LOAD_LARGE_LOANS_SQL = "SELECT * FROM large_loans"
 
 
 def clean_loans(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Build and write the cleaned, industry-labelled loan table every report reads."""
-    return (store or TableStore(spark)).write(cleaned_small_loans(spark, data_dir), "clean_loans")
+    """Build and write the cleaned, industry-labelled loan table every report reads.
+
+    Without a ``store`` the table is the session's cleaned table in the shared
+    folder (written on first use); with one it is written there.
+    """
+    if store is None:
+        return cleaned_small_loans(spark, data_dir)
+    return store.write(cleaned_small_loans(spark, data_dir), "clean_loans")
 
 
 CLEAN_LOANS_SQL = f"WITH {CLEANED_LOANS_CTE} SELECT * FROM cleaned_loans"
@@ -61,7 +67,9 @@ CLEAN_LOANS_SQL = f"WITH {CLEANED_LOANS_CTE} SELECT * FROM cleaned_loans"
 
 def clean_large_loans(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Apply the same cleaning and labelling to the large-loan file and write it."""
-    return (store or TableStore(spark)).write(cleaned_large_loans(spark, data_dir), "clean_large_loans")
+    if store is None:
+        return cleaned_large_loans(spark, data_dir)
+    return store.write(cleaned_large_loans(spark, data_dir), "clean_large_loans")
 
 
 CLEAN_LARGE_LOANS_SQL = f"WITH {cleaned_cte('large_loans', 'cleaned_large')} SELECT * FROM cleaned_large"

@@ -6,19 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens import schemas
 from loanlens.operators.cleaning import clean_loans
+from loanlens.operators.dimensions import SESSION_MEMO
+from loanlens.sources.store import TableStore
 from loanlens.sources.tables import LoanTables
 
 
-def cleaned_small_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, labelled small-loan table, derived lazily from the raw file."""
+# Session setting: when "true" (the default), the cleaned tables are written
+# once per session to the shared folder and every report reads the written
+# table, so only the columns a report needs are decoded. "false" derives
+# them lazily from the raw files in every report.
+REUSE_CLEANED = "loanlens.reuseCleanedTables"
+
+
+def _cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     t = LoanTables(spark, data_dir)
-    return clean_loans(t.small_loans(), *t.code_lookups())
+    raw, lookups = t.read(table), t.code_lookups()
+    cleaned = clean_loans(raw, *lookups)
+    if spark.conf.get(REUSE_CLEANED, "true").lower() != "true":
+        return cleaned
+    key = ("cleaned", spark.sparkContext.applicationId, raw.semanticHash(), *(d.semanticHash() for d in lookups))
+    if key not in SESSION_MEMO:
+        SESSION_MEMO[key] = TableStore(spark).save(cleaned, f"cleaned_{table}")
+    return spark.read.schema(cleaned.schema).parquet(SESSION_MEMO[key])
+
+
+def cleaned_small_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned, labelled small-loan table of ``data_dir``."""
+    return _cleaned(spark, data_dir, "small_loans")
 
 
 def cleaned_large_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, labelled large-loan table, derived lazily from the raw file."""
-    t = LoanTables(spark, data_dir)
-    return clean_loans(t.large_loans(), *t.code_lookups())
+    """The cleaned, labelled large-loan table of ``data_dir``."""
+    return _cleaned(spark, data_dir, "large_loans")
 
 
 # ----------------------------------------------------------------------------

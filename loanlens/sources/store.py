@@ -52,17 +52,20 @@ class TableStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}/{self.run_id}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the written table."""
+    def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as table ``name``; return the folder written."""
         path = self.location(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return path
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` and return the written table."""
+        return self.spark.read.schema(df.schema).parquet(self.save(df, name, partition_by))
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder, for streaming checkpoints and sinks."""
     return os.path.join(shared_folder(spark), "loanlens-runs", f"{name}-{uuid.uuid4().hex[:12]}")
-

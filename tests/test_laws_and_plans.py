@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import cleaning as C
+from loanlens.operators.aggregates import group_totals
 from loanlens.plans import cleaning as PC
 from loanlens.plans import raw_files, scorecards, totals
 from loanlens.sources.tables import LoanTables
@@ -70,7 +71,8 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
 
 
 def test_labelling_is_one_broadcast_join_without_python(spark, odd_dir):
-    plan = plan_text(totals.state_totals(spark, odd_dir))
+    t = LoanTables(spark, odd_dir)
+    plan = plan_text(group_totals(C.clean_loans(t.small_loans(), *t.code_lookups()), ["State"]))
     tree = plan.split("\n\n")[0]
     # Two joins resolve the small hierarchy; the fact table meets it once.
     assert tree.count("BroadcastHashJoin") == 3
@@ -81,6 +83,23 @@ def test_labelling_is_one_broadcast_join_without_python(spark, odd_dir):
     assert "partial_count" in plan or "partial_sum" in plan
 
 
+def test_reports_read_only_their_columns_of_the_cleaned_table(spark, odd_dir):
+    plan = plan_text(totals.state_totals(spark, odd_dir))
+    assert "ReadSchema: struct<LoanAmount:double,State:string,JobsRetained:int>" in plan
+    assert "Join" not in plan.split("\n\n")[0]
+
+
+def test_lazy_cleaning_gives_the_same_reports(spark, odd_dir):
+    from loanlens.plans.common import REUSE_CLEANED
+
+    reused = totals.state_sector_totals(spark, odd_dir).toArrow()
+    spark.conf.set(REUSE_CLEANED, "false")
+    try:
+        assert_same_rows(totals.state_sector_totals(spark, odd_dir), reused, rel=0.0, abs_tol=0.0)
+    finally:
+        spark.conf.set(REUSE_CLEANED, "true")
+
+
 def test_raw_scans_read_only_the_columns_they_need(spark, odd_dir):
     plan = plan_text(raw_files.amount_jobs_density(spark, odd_dir))
     assert "ReadSchema: struct<LoanAmount:double,JobsRetained:int>" in plan
