@@ -175,6 +175,38 @@ def cleaning_funnel(classified: DataFrame) -> DataFrame:
     return totals.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
 
 
+def filter_states(df: DataFrame, states: list[str], column: str = "State") -> DataFrame:
+    """Rows whose place code is one of ``states`` (exact text); pushed to the scan."""
+    return df.where(F.col(column).isin(list(states)))
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select columns under report names, in the mapping's order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def add_hierarchy_codes(df: DataFrame, code: str = "NAICSCode") -> DataFrame:
+    """Add the sector and industry-group codes derived from the industry code."""
+    return df.withColumn("NAICS_Sector_Code", sector_prefix(code)).withColumn(
+        "NAICS_Industry_Group_Code", industry_group_prefix(code)
+    )
+
+
+def join_sector(df: DataFrame, sector_codes: DataFrame) -> DataFrame:
+    """Add the sector label on the two-digit code; loans without one are dropped."""
+    return df.join(F.broadcast(sector_codes), "NAICS_Sector_Code", "inner")
+
+
+def join_industry_group(df: DataFrame, group_codes: DataFrame) -> DataFrame:
+    """Add the industry-group label on the four-digit code; unmatched loans are dropped."""
+    return df.join(F.broadcast(group_codes), "NAICS_Industry_Group_Code", "inner")
+
+
+def join_industry(df: DataFrame, industry_codes: DataFrame) -> DataFrame:
+    """Add the industry label on the six-digit code; unmatched loans are dropped."""
+    return df.join(F.broadcast(industry_codes), "NAICSCode", "inner")
+
+
 def restrict_to(df: DataFrame, allowed: DataFrame, key: str, broadcast_allowed: bool = True) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``allowed`` (a left semi-join)."""
     side = allowed.select(key)

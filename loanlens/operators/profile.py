@@ -250,6 +250,11 @@ def leader_share(df: DataFrame, group: str, member: str, amount: str = "LoanAmou
     )
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column``, null included (a map-side de-duplication)."""
+    return df.select(column).distinct()
+
+
 def counts_by_value(df: DataFrame, column: str, name: str = "rows") -> DataFrame:
     """Rows per distinct value of ``column`` (exact text), null as its own value."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))

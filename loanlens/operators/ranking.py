@@ -36,6 +36,14 @@ def top_bottom(card: DataFrame, key: str, metric: str, k: int = 10, extra: tuple
     return top.select(*cols).unionByName(bottom.select(*cols))
 
 
+def sort_groups(df: DataFrame, by: list[str], ascending: bool = True, position_col: str = "position") -> DataFrame:
+    """A grouped table in the order of ``by`` (all columns break ties), with
+    its position exposed as a column so that the order survives any sink."""
+    ordered = [F.col(c).asc() if ascending else F.col(c).desc() for c in by]
+    ties = [F.col(c).asc() for c in df.columns if c not in by]
+    return ranked(df, ordered + ties, position_col)
+
+
 def cumulative_coverage(df: DataFrame, key: str, count_col: str, share_col: str) -> DataFrame:
     """Every group ranked by ``count_col`` descending (ties by key), with the
     running sum of its share."""

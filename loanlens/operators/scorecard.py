@@ -49,6 +49,32 @@ INDUSTRY = ScorecardNames(
 )
 
 
+def join_denominator(totals: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Add each group's business count by label; groups without one are dropped."""
+    return totals.join(bounded_broadcast(counts), key, "inner")
+
+
+def jobs_per_amount(jobs: str = "Jobs_Retained", amount: str = "Loan_Amount"):
+    """Thousand jobs kept per million dollars, a ratio of sums; null for no dollars."""
+    return safe_ratio(jobs, amount)
+
+
+def percent_funded(count_col: str, loans: str = "Loan_Count"):
+    """Loans per business, not capped at 1; null for a zero business count."""
+    return safe_ratio(loans, count_col)
+
+
+def group_average(amount: str = "Loan_Amount", loans: str = "Loan_Count"):
+    """The group's mean loan in dollars, from scaled totals."""
+    return F.try_divide(F.col(amount) * F.lit(MILLION), F.col(loans).cast("double"))
+
+
+def overall_average(exact_cents: str = "_amount_exact", loans: str = "Loan_Count"):
+    """The pooled mean loan over all grouped rows (exact sums in cents)."""
+    everything = whole()
+    return F.try_divide(dollars(F.sum(exact_cents).over(everything)), F.sum(loans).over(everything).cast("double"))
+
+
 def scorecard(loans: DataFrame, counts: DataFrame, names: ScorecardNames) -> DataFrame:
     """Scorecard of cleaned ``loans`` by ``names.key`` against ``counts``.
 
@@ -59,13 +85,12 @@ def scorecard(loans: DataFrame, counts: DataFrame, names: ScorecardNames) -> Dat
     sums in cents over the joined groups.
     """
     totals = group_totals(loans, [names.key], scaled=True, keep_exact=True)
-    joined = totals.join(bounded_broadcast(counts), names.key, "inner")
-    everything = whole()
-    overall = F.try_divide(dollars(F.sum("_amount_exact").over(everything)), F.sum("Loan_Count").over(everything).cast("double"))
-    jr_la = safe_ratio("Jobs_Retained", "Loan_Amount")
+    joined = join_denominator(totals, counts, names.key)
+    overall = overall_average()
+    jr_la = jobs_per_amount()
     if names.jr_la_digits is not None:
         jr_la = round_half_even(jr_la, names.jr_la_digits)
-    group_avg = F.try_divide(F.col("Loan_Amount") * F.lit(MILLION), F.col("Loan_Count").cast("double"))
+    group_avg = group_average()
     scored = joined.select(
         names.key,
         "Loan_Count",
@@ -73,7 +98,7 @@ def scorecard(loans: DataFrame, counts: DataFrame, names: ScorecardNames) -> Dat
         "Jobs_Retained",
         F.col(names.count_col).cast("bigint").alias(names.count_col),
         jr_la.alias("JR_LA"),
-        safe_ratio("Loan_Count", names.count_col).alias("Percent_Funded"),
+        percent_funded(names.count_col).alias("Percent_Funded"),
         overall.alias(names.overall_avg),
         group_avg.alias(names.group_avg),
     )

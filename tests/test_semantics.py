@@ -213,3 +213,21 @@ def test_csv_parts_are_stacked_without_header_rows(spark, scratch):
     assert [r.City for r in rows] == ["Alpha, North", "Beta"]
     assert rows[0].Zip == "01234" and rows[0].NonProfit is None and rows[1].JobsRetained == 1
     assert isinstance(df.schema["DateApproved"].dataType, T.DateType)
+
+
+def test_small_building_blocks(spark):
+    from loanlens.operators.ranking import sort_groups
+    from loanlens.sources.views import sql_over_view
+
+    raw = small_loans(spark, [loan(state="AA"), loan(state="BB", city=None), loan(state="CC")])
+    assert sorted(r.State for r in C.filter_states(raw, ["AA", "BB"]).collect()) == ["AA", "BB"]
+    assert C.project_columns(raw, {"State": "Place", "City": "Town"}).columns == ["Place", "Town"]
+    assert sorted(r.City for r in P.distinct_values(raw, "City").collect() if r.City) == ["Alpha"]
+    assert P.distinct_values(raw, "City").count() == 2
+    coded = C.add_hierarchy_codes(C.drop_incomplete(C.fill_null_flag(raw)))
+    sectors, groups, industries = lookups(spark)
+    labelled = C.join_industry(C.join_industry_group(C.join_sector(coded, sectors), groups), industries)
+    assert labelled.count() == 2
+    totals = sql_over_view(labelled, "labelled_loans", "SELECT State, count(*) AS n FROM labelled_loans GROUP BY State")
+    assert [r.position for r in sort_groups(totals, ["State"], ascending=False).orderBy("position").collect()] == [1, 2]
+    assert [r.State for r in sort_groups(totals, ["State"], ascending=False).orderBy("position").collect()] == ["CC", "AA"]
