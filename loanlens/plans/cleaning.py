@@ -310,3 +310,20 @@ SELECT NAICS_Sector, LoanRange, substr(LoanRange, 3) AS Adj_Loan_Range, count(*)
        count(*) / SUM(count(*)) OVER (PARTITION BY NAICS_Sector) AS share_of_sector
 FROM cleaned_large GROUP BY NAICS_Sector, LoanRange
 """
+
+# The named jobs of this module.
+JOBS = [
+    "load_small_loans",
+    "load_large_loans",
+    "clean_loans",
+    "clean_large_loans",
+    "rejected_loans",
+    "cleaning_funnel",
+    "lookup_key_audit",
+    "industry_hierarchy",
+    "business_count_rollup_check",
+    "unused_codes",
+    "loans_in_scope_states",
+    "denominator_misses",
+    "large_loans_by_sector_and_range",
+]

@@ -114,3 +114,13 @@ SELECT *, 100.0 * (1.0 - {normal_cdf_sql("z_score")}) AS upper_tail_pct FROM o W
 
 PERCENT_FUNDED_OUTLIERS_SQL = outliers_sql("Percent_Funded")
 JOBS_PER_DOLLAR_OUTLIERS_SQL = outliers_sql("JR_LA")
+
+# The named jobs of this module.
+JOBS = [
+    "state_metric_normal_fit",
+    "state_metric_normal_curve",
+    "state_metric_density",
+    "state_tail_probabilities",
+    "percent_funded_outliers",
+    "jobs_per_dollar_outliers",
+]

@@ -182,3 +182,19 @@ SELECT State, LoanRange, substr(LoanRange, 3) AS Adj_Loan_Range, count(*) AS loa
        count(JobsRetained) AS jobs_reported, CAST(SUM(JobsRetained) AS BIGINT) AS jobs_retained
 FROM large_loans WHERE State IS NOT NULL AND LoanRange IS NOT NULL GROUP BY State, LoanRange
 """
+
+# The named jobs of this module.
+JOBS = [
+    "table_shape",
+    "column_profile_small_loans",
+    "column_profile_large_loans",
+    "profile_compare",
+    "distinct_business_types",
+    "loan_range_counts",
+    "preview_large_loans",
+    "repeated_loan_rows",
+    "loan_amount_histogram",
+    "amount_jobs_density",
+    "combined_state_loan_counts",
+    "large_loans_by_range_and_state",
+]

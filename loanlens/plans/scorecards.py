@@ -175,3 +175,18 @@ FROM v
 
 STATE_JOBS_PER_DOLLAR_VS_MEAN_SQL = versus_mean_sql("JR_LA")
 STATE_PERCENT_FUNDED_VS_MEAN_SQL = versus_mean_sql("Percent_Funded", 4)
+
+# The named jobs of this module.
+JOBS = [
+    "state_scorecard",
+    "sector_scorecard",
+    "industry_group_scorecard",
+    "industry_scorecard",
+    "sector_index_split",
+    "top_bottom_industry_groups",
+    "top_bottom_industries",
+    "state_scatter_points",
+    "linear_relationship",
+    "state_jobs_per_dollar_vs_mean",
+    "state_percent_funded_vs_mean",
+]

@@ -320,3 +320,27 @@ STATE_AMOUNT_HISTOGRAMS_SQL = (
     f"WITH {CLEANED_LOANS_CTE}, src AS (SELECT State, LoanAmount AS x FROM cleaned_loans), "
     + histogram_sql("src", ["State"])
 )
+
+# The named jobs of this module.
+JOBS = [
+    "state_totals",
+    "city_totals",
+    "zip_totals",
+    "district_totals",
+    "state_sector_totals",
+    "race_totals",
+    "gender_totals",
+    "veteran_totals",
+    "lender_totals",
+    "nonprofit_split",
+    "business_type_report",
+    "top_business_types",
+    "top_business_types_coverage",
+    "approvals_by_date",
+    "state_daily_approvals",
+    "lender_concentration",
+    "distinct_counts",
+    "approx_distinct_counts",
+    "unanswered_rates",
+    "state_amount_histograms",
+]
