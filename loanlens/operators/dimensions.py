@@ -43,13 +43,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if SESSION_MEMO[key] <= max_rows else df
 
 
-def materialize_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def materialize_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, with_flag: bool = False):
     """Checkpoint a derived table to the shared folder, then broadcast it if small.
 
     Used for per-group statistics that are joined back to the fact table:
     the checkpoint computes them once and cuts their lineage, and the count
-    of the written table decides the join strategy.
+    of the written table decides the join strategy. ``with_flag`` also
+    returns whether it was small enough to broadcast.
     """
     shared_folder(df.sparkSession)
     written = df.checkpoint(eager=True)
-    return bounded_broadcast(written, max_rows)
+    n = written.limit(max_rows + 1).count()
+    out = F.broadcast(written) if n <= max_rows else written
+    return (out, n <= max_rows) if with_flag else out

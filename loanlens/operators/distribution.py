@@ -6,13 +6,13 @@ are ``mean +/- z * stddev``; the 95% band is rounded to 2 places before the
 strict outlier comparison, and the outlier itself stays in the fit.
 
 Group metrics are first reshaped into long form ``(key, metric, value)``;
-the fit has one row per metric, a size fixed by the caller's metric list,
-so it is broadcast and joined on ``metric``.
+a fit is attached to the rows of its metric with windows partitioned by
+metric, over grouped rows only (one per group and metric).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.normal import Z_0_975, Z_0_999, normal_density, upper_tail_percent
@@ -50,9 +50,21 @@ def normal_fit(long_df: DataFrame, digits: int | None = 2) -> DataFrame:
     )
 
 
-def with_fit(long_df: DataFrame, fit: DataFrame) -> DataFrame:
-    """Attach each metric's fit to its rows (the fit has one row per metric)."""
-    return long_df.join(F.broadcast(fit), "metric", "left")
+def with_fit(long_df: DataFrame, digits: int | None = 2) -> DataFrame:
+    """Attach each metric's fit (mean, stddev, rounded 95% band) to its rows.
+
+    Windows partitioned by metric over the grouped rows, so the rows are
+    computed once and never joined with themselves.
+    """
+    by_metric = Window.partitionBy("metric")
+    mean = F.avg("value").over(by_metric)
+    sd = F.stddev_samp("value").over(by_metric)
+    out = long_df.select("*", mean.alias("mean"), sd.alias("stddev"))
+    low95 = F.when(F.col("stddev").isNotNull(), F.col("mean") - F.lit(Z_0_975) * F.col("stddev"))
+    high95 = F.when(F.col("stddev").isNotNull(), F.col("mean") + F.lit(Z_0_975) * F.col("stddev"))
+    if digits is not None:
+        low95, high95 = round_half_even(low95, digits), round_half_even(high95, digits)
+    return out.withColumn("low95", low95).withColumn("high95", high95)
 
 
 def _valid_sd() -> Column:
@@ -63,16 +75,16 @@ def z_score() -> Column:
     return F.when(_valid_sd() & F.col("value").isNotNull(), (F.col("value") - F.col("mean")) / F.col("stddev"))
 
 
-def metric_density(long_df: DataFrame, fit: DataFrame, key: str) -> DataFrame:
+def metric_density(long_df: DataFrame, key: str) -> DataFrame:
     """Fitted density at each observed value."""
-    joined = with_fit(long_df, fit)
+    joined = with_fit(long_df)
     dens = F.when(F.col("value").isNotNull(), normal_density("value", "mean", "stddev"))
     return joined.select(key, "metric", "value", dens.alias("density"))
 
 
-def tail_probabilities(long_df: DataFrame, fit: DataFrame, key: str) -> DataFrame:
+def tail_probabilities(long_df: DataFrame, key: str) -> DataFrame:
     """z-score and upper-tail chance in percent of each observed value."""
-    joined = with_fit(long_df, fit).withColumn("z", z_score())
+    joined = with_fit(long_df).withColumn("z", z_score())
     return joined.select(key, "metric", "value", "z", upper_tail_percent("z").alias("upper_tail_pct"))
 
 
@@ -94,9 +106,7 @@ def normal_curve(fit: DataFrame, samples: int = 1000) -> DataFrame:
 
 def normal_outliers(df: DataFrame, key: str, metric: str, digits: int | None = 2) -> DataFrame:
     """Groups whose ``metric`` lies strictly outside the fitted 95% band."""
-    long_df = long_metrics(df, key, [metric])
-    fit = normal_fit(long_df, digits)
-    joined = with_fit(long_df, fit).where(_valid_sd() & F.col("value").isNotNull())
+    joined = with_fit(long_metrics(df, key, [metric]), digits).where(_valid_sd() & F.col("value").isNotNull())
     side = F.when(F.col("value") < F.col("low95"), F.lit("low")).when(F.col("value") > F.col("high95"), F.lit("high"))
     out = joined.withColumn("side", side).where(F.col("side").isNotNull()).withColumn("z_score", z_score())
     return out.select(

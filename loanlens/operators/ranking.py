@@ -28,12 +28,22 @@ def top_bottom(card: DataFrame, key: str, metric: str, k: int = 10, extra: tuple
     """The ``k`` highest and ``k`` lowest groups by ``metric``, ties by key ascending.
 
     Rows with a null metric are left out; a group may appear at both ends.
+    ``card`` is a grouped table (one row per group): both ends are ranked
+    with windows over its rows in one pass, so the fact table under it is
+    read once.
     """
     scored = card.where(F.col(metric).isNotNull())
-    top = top_k(scored, [F.col(metric).desc(), F.col(key).asc()], k).withColumn("end", F.lit("top"))
-    bottom = top_k(scored, [F.col(metric).asc(), F.col(key).asc()], k).withColumn("end", F.lit("bottom"))
-    cols = ["end", F.col("rank").cast("int").alias("rank"), key, metric, *extra]
-    return top.select(*cols).unionByName(bottom.select(*cols))
+    top_rank = F.row_number().over(Window.orderBy(F.col(metric).desc(), F.col(key).asc()))
+    bottom_rank = F.row_number().over(Window.orderBy(F.col(metric).asc(), F.col(key).asc()))
+    ranked_both = scored.select(key, metric, *extra, top_rank.alias("_top"), bottom_rank.alias("_bottom")).where(
+        (F.col("_top") <= k) | (F.col("_bottom") <= k)
+    )
+    ends = F.array(
+        F.struct(F.lit("top").alias("end"), F.col("_top").alias("rank")),
+        F.struct(F.lit("bottom").alias("end"), F.col("_bottom").alias("rank")),
+    )
+    exploded = ranked_both.select("*", F.explode(ends).alias("_e")).where(F.col("_e.rank") <= k)
+    return exploded.select(F.col("_e.end").alias("end"), F.col("_e.rank").cast("int").alias("rank"), key, metric, *extra)
 
 
 def sort_groups(df: DataFrame, by: list[str], ascending: bool = True, position_col: str = "position") -> DataFrame:

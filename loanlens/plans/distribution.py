@@ -28,14 +28,12 @@ def state_metric_normal_curve(spark: SparkSession, data_dir: str, samples: int =
 
 def state_metric_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted normal density at each state's observed ratio."""
-    long_df = _state_long(spark, data_dir)
-    return D.metric_density(long_df, D.normal_fit(long_df), "State")
+    return D.metric_density(_state_long(spark, data_dir), "State")
 
 
 def state_tail_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper-tail chance, in percent, of each state's ratio under the fitted normal."""
-    long_df = _state_long(spark, data_dir)
-    return D.tail_probabilities(long_df, D.normal_fit(long_df), "State")
+    return D.tail_probabilities(_state_long(spark, data_dir), "State")
 
 
 def percent_funded_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

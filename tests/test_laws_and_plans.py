@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import cleaning as C
 from loanlens.operators.aggregates import group_totals
 from loanlens.plans import cleaning as PC
-from loanlens.plans import raw_files, scorecards, totals
+from loanlens.plans import distribution, raw_files, scorecards, totals
 from loanlens.sources.tables import LoanTables
 from tests.oracle import assert_same_rows
 
@@ -109,3 +109,25 @@ def test_raw_scans_read_only_the_columns_they_need(spark, odd_dir):
 def test_lender_concentration_uses_no_window(spark, odd_dir):
     plan = plan_text(totals.lender_concentration(spark, odd_dir))
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scorecards.top_bottom_industries,
+        scorecards.top_bottom_industry_groups,
+        distribution.state_tail_probabilities,
+        distribution.state_metric_density,
+        distribution.jobs_per_dollar_outliers,
+    ],
+)
+def test_reports_on_scorecards_scan_the_loans_once(spark, odd_dir, job):
+    tree = plan_text(job(spark, odd_dir)).split("\n\n")[0]
+    scans = [line for line in tree.splitlines() if "Scan parquet" in line]
+    # One scan of the cleaned loans and one of the business counts.
+    assert len(scans) == 2
+
+
+def test_global_histogram_scans_the_raw_file_once_after_its_range(spark, odd_dir):
+    tree = plan_text(raw_files.loan_amount_histogram(spark, odd_dir)).split("\n\n")[0]
+    assert sum("Scan parquet" in line for line in tree.splitlines()) == 1
