@@ -170,11 +170,18 @@ def streaming_state_totals(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def daily_approvals_stream(records: DataFrame, tables: LoanTables, lateness: str = "7 days") -> DataFrame:
-    """Approval-day totals of cleaned records; a day closes when the watermark passes it."""
-    clean = _clean_records(records, tables).withColumn("_approved_at", F.col("DateApproved").cast("timestamp"))
+    """Approval-day totals of cleaned records; a day closes when the watermark passes it.
+
+    The event time is the approval day's midnight UTC as an instant, built
+    from the day number, so day boundaries do not depend on the session
+    time zone; grouping on that watermarked column lets Spark close and
+    emit each day once the watermark has passed it.
+    """
+    day_start = F.timestamp_seconds(F.unix_date("DateApproved").cast("bigint") * F.lit(86400))
+    clean = _clean_records(records, tables).withColumn("_day", day_start)
     days = (
-        clean.withWatermark("_approved_at", lateness)
-        .groupBy(F.window("_approved_at", "1 day").alias("day"))
+        clean.withWatermark("_day", lateness)
+        .groupBy("_day")
         .agg(
             F.count("LoanAmount").alias("Loan_Count"),
             F.sum(exact_amount()).alias("_amount_exact"),
@@ -182,7 +189,7 @@ def daily_approvals_stream(records: DataFrame, tables: LoanTables, lateness: str
         )
     )
     return days.select(
-        F.to_date(F.col("day.start")).alias("DateApproved"),
+        F.date_from_unix_date(F.floor(F.unix_seconds("_day") / F.lit(86400)).cast("int")).alias("DateApproved"),
         "Loan_Count",
         (dollars("_amount_exact") / F.lit(MILLION)).alias("Loan_Amount"),
         (F.col("_jobs").cast("double") / F.lit(THOUSAND)).alias("Jobs_Retained"),

@@ -82,3 +82,24 @@ def test_daily_approvals_close_days_and_drop_late_records(spark, odd_dir, scratc
     assert days[dt.date(2020, 4, 10)] == 1
     assert max(days) < dt.date(2020, 6, 26)
     assert all(n == 1 for n in days.values())
+
+
+def test_daily_approvals_do_not_depend_on_the_session_time_zone(spark, odd_dir, scratch):
+    source = os.path.join(scratch, "source")
+    code = LoanTables(spark, odd_dir).industry_codes().first().NAICSCode
+    # Made-up records on a few days, then a record far later to close them.
+    rows = [loan(code=code, day=dt.date(2020, 4, 3) + dt.timedelta(days=d)) for d in (0, 0, 1, 2)]
+    rows.append(loan(code=code, day=dt.date(2020, 6, 30)))
+    spark.createDataFrame(rows, schemas.SMALL_LOANS).coalesce(1).write.parquet(os.path.join(source, "a"))
+    results = []
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out = os.path.join(scratch, f"out-{zone.replace('/', '-')}")
+            S.start_daily_approvals_stream(spark, os.path.join(source, "*"), odd_dir, out, lateness="5 days").awaitTermination()
+            results.append(sorted((r.DateApproved, r.Loan_Count) for r in spark.read.parquet(os.path.join(out, "days")).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == [(dt.date(2020, 4, 3), 2), (dt.date(2020, 4, 4), 1), (dt.date(2020, 4, 5), 1)]
+    assert results[0] == results[1] == results[2]
