@@ -10,7 +10,7 @@ from loanlens.functions.normal import (
     standard_normal_cdf,
     upper_tail_percent,
 )
-from loanlens.functions.text import display_format, short_labels, strip_range_prefix
+from loanlens.functions.text import band_bounds, display_format, short_labels, strip_range_prefix
 
 __all__ = [
     "code_prefix",
@@ -25,6 +25,7 @@ __all__ = [
     "standard_normal_cdf",
     "upper_tail_percent",
     "strip_range_prefix",
+    "band_bounds",
     "short_labels",
     "display_format",
 ]

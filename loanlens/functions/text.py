@@ -16,6 +16,29 @@ def strip_range_prefix(c: Column | str, n: int = 2) -> Column:
     return F.substring(_col(c), n + 1, 1 << 30)
 
 
+# Band labels after the two-character prefix: "$5-10 million",
+# "$350,000-1 million", "$150,000-350,000".
+BAND_PATTERN = r"^\$([0-9][0-9,]*)-([0-9][0-9,]*)( million)?$"
+
+
+def band_bounds(c: Column | str, prefix: int = 2) -> tuple[Column, Column]:
+    """Lower and upper dollar bounds of a loan band label; null when it does not parse.
+
+    A bound written without thousands separators shares the band's
+    "million" unit ($5-10 million is 5,000,000 to 10,000,000); one written
+    with separators is in dollars ($350,000-1 million).
+    """
+    label = strip_range_prefix(c, prefix)
+    matches = label.rlike(BAND_PATTERN)
+    low_text = F.regexp_extract(label, BAND_PATTERN, 1)
+    high_text = F.regexp_extract(label, BAND_PATTERN, 2)
+    million = F.regexp_extract(label, BAND_PATTERN, 3) == F.lit(" million")
+    unit = F.when(million, F.lit(1_000_000.0)).otherwise(F.lit(1.0))
+    low = F.regexp_replace(low_text, ",", "").cast("double") * F.when(low_text.contains(","), F.lit(1.0)).otherwise(unit)
+    high = F.regexp_replace(high_text, ",", "").cast("double") * F.when(high_text.contains(","), F.lit(1.0)).otherwise(unit)
+    return F.when(matches, low), F.when(matches, high)
+
+
 def short_labels(c: Column | str, mapping: dict[str, str]) -> Column:
     """Swap labels found in ``mapping`` for their short form, by key; others pass."""
     if not mapping:

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.functions.normal import Z_0_975, Z_0_999
 from loanlens.operators import distribution as D
 from loanlens.plans.common import normal_cdf_sql, round_even_sql
-from loanlens.plans.scorecards import STATE_SCORECARD_SQL, state_scorecard_frame
+from loanlens.plans.scorecards import (
+    INDUSTRY_GROUP_SCORECARD_SQL,
+    STATE_SCORECARD_SQL,
+    industry_group_scorecard,
+    state_scorecard_frame,
+)
 
 STATE_METRICS = ["Percent_Funded", "JR_LA"]
 
@@ -46,6 +51,13 @@ def jobs_per_dollar_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.normal_outliers(state_scorecard_frame(spark, data_dir), "State", "JR_LA")
 
 
+
+def industry_group_jobs_per_dollar_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry groups whose jobs-per-dollar lies outside the 95% band of a normal
+    fitted to all scored groups (the state test, over industries)."""
+    card = industry_group_scorecard(spark, data_dir)
+    return D.normal_outliers(card, "NAICS_Industry_Group", "JR_LA")
+
 # ---------------------------------------------------------------------------
 # Reference SQL.
 
@@ -98,12 +110,12 @@ SELECT State, metric, value, z, 100.0 * (1.0 - {normal_cdf_sql("z")}) AS upper_t
 """
 
 
-def outliers_sql(metric: str) -> str:
+def outliers_sql(metric: str, card_sql: str = STATE_SCORECARD_SQL, key: str = "State") -> str:
     return f"""
-WITH card AS ({STATE_SCORECARD_SQL}),
-v AS (SELECT State, {metric} AS value, avg({metric}) OVER () AS mean, stddev_samp({metric}) OVER () AS stddev FROM card),
+WITH card AS ({card_sql}),
+v AS (SELECT {key}, {metric} AS value, avg({metric}) OVER () AS mean, stddev_samp({metric}) OVER () AS stddev FROM card),
 b AS (SELECT *, {_fit_columns()} FROM v WHERE value IS NOT NULL AND stddev IS NOT NULL AND stddev <> 0),
-o AS (SELECT State, value, mean, stddev, low95 AS low_bound, high95 AS high_bound,
+o AS (SELECT {key}, value, mean, stddev, low95 AS low_bound, high95 AS high_bound,
              CASE WHEN value < low95 THEN 'low' WHEN value > high95 THEN 'high' END AS side,
              (value - mean) / stddev AS z_score FROM b)
 SELECT *, 100.0 * (1.0 - {normal_cdf_sql("z_score")}) AS upper_tail_pct FROM o WHERE side IS NOT NULL
@@ -112,6 +124,7 @@ SELECT *, 100.0 * (1.0 - {normal_cdf_sql("z_score")}) AS upper_tail_pct FROM o W
 
 PERCENT_FUNDED_OUTLIERS_SQL = outliers_sql("Percent_Funded")
 JOBS_PER_DOLLAR_OUTLIERS_SQL = outliers_sql("JR_LA")
+INDUSTRY_GROUP_JOBS_PER_DOLLAR_OUTLIERS_SQL = outliers_sql("JR_LA", INDUSTRY_GROUP_SCORECARD_SQL, "NAICS_Industry_Group")
 
 # The named jobs of this module.
 JOBS = [
@@ -121,4 +134,5 @@ JOBS = [
     "state_tail_probabilities",
     "percent_funded_outliers",
     "jobs_per_dollar_outliers",
+    "industry_group_jobs_per_dollar_outliers",
 ]

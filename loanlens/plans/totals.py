@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.text import display_format
+from loanlens.functions.text import band_bounds, display_format
 from loanlens.operators.aggregates import MILLION, dollars, group_totals, running_sum, share_of_total
 from loanlens.operators.profile import approx_distinct_counts as approx_counts
 from loanlens.operators.profile import distinct_counts as exact_counts
 from loanlens.operators.profile import equal_width_histogram, leader_share
 from loanlens.operators.profile import unanswered_rates as unanswered
 from loanlens.operators.ranking import cumulative_coverage, top_k
-from loanlens.plans.common import CLEANED_LOANS_CTE, SCALED_TOTALS_SQL, UNSCALED_TOTALS_SQL, cleaned_small_loans
+from loanlens.plans.common import (
+    CLEANED_LOANS_CTE,
+    SCALED_TOTALS_SQL,
+    UNSCALED_TOTALS_SQL,
+    cleaned_cte,
+    cleaned_large_loans,
+    cleaned_small_loans,
+)
 from loanlens.schemas import DEMOGRAPHIC_COLUMNS, UNANSWERED
 
 # ---------------------------------------------------------------------------
@@ -321,6 +328,70 @@ STATE_AMOUNT_HISTOGRAMS_SQL = (
     + histogram_sql("src", ["State"])
 )
 
+
+# ---------------------------------------------------------------------------
+# Both files on one dollar scale.
+
+
+def large_loan_band_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: exact dollars of cleaned small loans, and the range of dollars
+    of cleaned large loans implied by their bands, with the large share of each.
+
+    Both files are reduced to per-state aggregates first; only those meet.
+    """
+    small = group_totals(cleaned_small_loans(spark, data_dir), ["State"], scaled=False).select(
+        "State", F.col("Loan_Count").alias("small_count"), F.col("Loan_Amount").alias("small_amount")
+    )
+    low, high = band_bounds("LoanRange")
+    large = (
+        cleaned_large_loans(spark, data_dir)
+        .select("State", low.alias("_low"), high.alias("_high"))
+        .groupBy("State")
+        .agg(F.count(F.lit(1)).alias("large_count"), F.sum("_low").alias("large_amount_low"), F.sum("_high").alias("large_amount_high"))
+    )
+    both = small.join(large, "State", "full")
+    sc = F.coalesce(F.col("small_count"), F.lit(0)).cast("bigint")
+    lc = F.coalesce(F.col("large_count"), F.lit(0)).cast("bigint")
+    sa = F.coalesce(F.col("small_amount"), F.lit(0.0))
+    la_low = F.coalesce(F.col("large_amount_low"), F.lit(0.0))
+    la_high = F.coalesce(F.col("large_amount_high"), F.lit(0.0))
+    return both.select(
+        "State",
+        sc.alias("small_count"),
+        sa.alias("small_amount"),
+        lc.alias("large_count"),
+        la_low.alias("large_amount_low"),
+        la_high.alias("large_amount_high"),
+        F.try_divide(la_low, sa + la_low).alias("large_share_low"),
+        F.try_divide(la_high, sa + la_high).alias("large_share_high"),
+    )
+
+
+_BAND_SQL = r"'^\$([0-9][0-9,]*)-([0-9][0-9,]*)( million)?$'"
+
+
+def _band_bound_sql(group: int) -> str:
+    label = "substr(LoanRange, 3)"
+    text = f"regexp_extract({label}, {_BAND_SQL}, {group})"
+    unit = f"(CASE WHEN regexp_extract({label}, {_BAND_SQL}, 3) = ' million' THEN 1000000.0 ELSE 1.0 END)"
+    return (
+        f"CASE WHEN regexp_matches({label}, {_BAND_SQL}) THEN CAST(replace({text}, ',', '') AS DOUBLE) * "
+        f"(CASE WHEN contains({text}, ',') THEN 1.0 ELSE {unit} END) END"
+    )
+
+
+LARGE_LOAN_BAND_ESTIMATES_SQL = f"""
+WITH {CLEANED_LOANS_CTE}, {cleaned_cte("large_loans", "cleaned_large")},
+s AS (SELECT State, count(*) AS n, CAST(SUM(CAST(LoanAmount AS DECIMAL(18,2))) AS DOUBLE) AS amt FROM cleaned_loans GROUP BY State),
+l AS (SELECT State, count(*) AS n, SUM({_band_bound_sql(1)}) AS lo, SUM({_band_bound_sql(2)}) AS hi FROM cleaned_large GROUP BY State),
+b AS (SELECT COALESCE(s.State, l.State) AS State, COALESCE(s.n, 0) AS small_count, COALESCE(s.amt, 0.0) AS small_amount,
+             COALESCE(l.n, 0) AS large_count, COALESCE(l.lo, 0.0) AS large_amount_low, COALESCE(l.hi, 0.0) AS large_amount_high
+      FROM s FULL OUTER JOIN l ON s.State = l.State)
+SELECT *, large_amount_low / NULLIF(small_amount + large_amount_low, 0) AS large_share_low,
+       large_amount_high / NULLIF(small_amount + large_amount_high, 0) AS large_share_high
+FROM b
+"""
+
 # The named jobs of this module.
 JOBS = [
     "state_totals",
@@ -343,4 +414,5 @@ JOBS = [
     "approx_distinct_counts",
     "unanswered_rates",
     "state_amount_histograms",
+    "large_loan_band_estimates",
 ]

@@ -70,6 +70,11 @@ CASES = {
     "state_tail_probabilities": (distribution.state_tail_probabilities, distribution.STATE_TAIL_PROBABILITIES_SQL),
     "percent_funded_outliers": (distribution.percent_funded_outliers, distribution.PERCENT_FUNDED_OUTLIERS_SQL),
     "jobs_per_dollar_outliers": (distribution.jobs_per_dollar_outliers, distribution.JOBS_PER_DOLLAR_OUTLIERS_SQL),
+    "industry_group_jobs_per_dollar_outliers": (
+        distribution.industry_group_jobs_per_dollar_outliers,
+        distribution.INDUSTRY_GROUP_JOBS_PER_DOLLAR_OUTLIERS_SQL,
+    ),
+    "large_loan_band_estimates": (totals.large_loan_band_estimates, totals.LARGE_LOAN_BAND_ESTIMATES_SQL),
 }
 
 

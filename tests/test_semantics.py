@@ -231,3 +231,13 @@ def test_small_building_blocks(spark):
     totals = sql_over_view(labelled, "labelled_loans", "SELECT State, count(*) AS n FROM labelled_loans GROUP BY State")
     assert [r.position for r in sort_groups(totals, ["State"], ascending=False).orderBy("position").collect()] == [1, 2]
     assert [r.State for r in sort_groups(totals, ["State"], ascending=False).orderBy("position").collect()] == ["CC", "AA"]
+
+
+def test_band_bounds_parse_the_published_labels(spark):
+    from loanlens.functions import band_bounds
+
+    labels = ["a $5-10 million", "d $350,000-1 million", "e $150,000-350,000", "LoanRange", None]
+    df = spark.createDataFrame([(x,) for x in labels], "LoanRange string")
+    low, high = band_bounds("LoanRange")
+    got = [(r.lo, r.hi) for r in df.select(low.alias("lo"), high.alias("hi")).collect()]
+    assert got == [(5e6, 10e6), (350_000.0, 1e6), (150_000.0, 350_000.0), (None, None), (None, None)]
