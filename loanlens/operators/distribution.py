@@ -25,28 +25,24 @@ def long_metrics(df: DataFrame, key: str, metrics: list[str]) -> DataFrame:
     return df.select(key, F.explode(F.array(*pairs)).alias("mv")).select(key, "mv.metric", "mv.value")
 
 
+def _quantile(z: float) -> Column:
+    return F.when(F.col("stddev").isNotNull(), F.col("mean") + F.lit(z) * F.col("stddev"))
+
+
+def _band(digits: int | None) -> tuple[Column, Column]:
+    low95, high95 = _quantile(-Z_0_975), _quantile(Z_0_975)
+    if digits is not None:
+        low95, high95 = round_half_even(low95, digits), round_half_even(high95, digits)
+    return low95.alias("low95"), high95.alias("high95")
+
+
 def normal_fit(long_df: DataFrame, digits: int | None = 2) -> DataFrame:
     """Per metric: n, mean, stddev, unrounded 0.001/0.999 quantiles, rounded 95% band."""
     fit = long_df.groupBy("metric").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev")
     )
-    mean, sd = F.col("mean"), F.col("stddev")
-
-    def q(z: float) -> Column:
-        return F.when(sd.isNotNull(), mean + F.lit(z) * sd)
-
-    low95, high95 = q(-Z_0_975), q(Z_0_975)
-    if digits is not None:
-        low95, high95 = round_half_even(low95, digits), round_half_even(high95, digits)
     return fit.select(
-        "metric",
-        "n",
-        "mean",
-        "stddev",
-        q(-Z_0_999).alias("q001"),
-        q(Z_0_999).alias("q999"),
-        low95.alias("low95"),
-        high95.alias("high95"),
+        "metric", "n", "mean", "stddev", _quantile(-Z_0_999).alias("q001"), _quantile(Z_0_999).alias("q999"), *_band(digits)
     )
 
 
@@ -57,14 +53,10 @@ def with_fit(long_df: DataFrame, digits: int | None = 2) -> DataFrame:
     computed once and never joined with themselves.
     """
     by_metric = Window.partitionBy("metric")
-    mean = F.avg("value").over(by_metric)
-    sd = F.stddev_samp("value").over(by_metric)
-    out = long_df.select("*", mean.alias("mean"), sd.alias("stddev"))
-    low95 = F.when(F.col("stddev").isNotNull(), F.col("mean") - F.lit(Z_0_975) * F.col("stddev"))
-    high95 = F.when(F.col("stddev").isNotNull(), F.col("mean") + F.lit(Z_0_975) * F.col("stddev"))
-    if digits is not None:
-        low95, high95 = round_half_even(low95, digits), round_half_even(high95, digits)
-    return out.withColumn("low95", low95).withColumn("high95", high95)
+    out = long_df.select(
+        "*", F.avg("value").over(by_metric).alias("mean"), F.stddev_samp("value").over(by_metric).alias("stddev")
+    )
+    return out.select("*", *_band(digits))
 
 
 def _valid_sd() -> Column:

@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens import schemas
@@ -43,13 +44,21 @@ def loan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schemas.SMALL_LOANS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.schema(schemas.SMALL_LOANS).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1]):
-        parent, name = path.rstrip("/").rsplit("/", 1)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if name.endswith(".parquet") and _is_single_file(spark, path):
+        parent = path.rstrip("/").rsplit("/", 1)[0]
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    try:
+        files = spark.read.schema(schemas.SMALL_LOANS).parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
+
+
 def classify_stream(records: DataFrame, tables: LoanTables) -> DataFrame:
     """Each record with its outcome: cleaned and labelled, or rejected with a reason."""
     classified = classify_loans(records, *tables.code_lookups(), with_labels=True)
