@@ -37,6 +37,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Spread a table produced by fewer tasks than the session has cores.
+
+    A small input (one file, one row group) is read by one task, and a table
+    written from it would again be read by one task in every later report.
+    Such a table is spread evenly (round-robin) over the default parallelism
+    before it is written; a table from a large, many-file input already has
+    more partitions than cores and is written as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class TableStore:
     """Writes named tables as Parquet and reads them back.
 
@@ -55,7 +68,7 @@ class TableStore:
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as table ``name``; return the folder written."""
         path = self.location(name)
-        writer = df.write.mode("errorifexists")
+        writer = spread_across_cores(df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
