@@ -30,17 +30,24 @@ def forget_checks() -> None:
     SESSION_MEMO.clear()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``).
 
-    Counts at most ``max_rows + 1`` rows, so the check itself is bounded.
     Meant for tables read from small files (lookups), whose count is cheap;
-    for a derived table use :func:`materialize_bounded`.
+    remembered per session and plan.
     """
     key = ("rows", df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     if key not in SESSION_MEMO:
         SESSION_MEMO[key] = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if SESSION_MEMO[key] <= max_rows else df
+    return SESSION_MEMO[key] <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    For a derived table use :func:`materialize_bounded`.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def materialize_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, with_flag: bool = False):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.codes import industry_group_prefix, sector_prefix
-from loanlens.operators.dimensions import SESSION_MEMO
+from loanlens.operators.dimensions import SESSION_MEMO, bounded_broadcast, is_small
 
 log = logging.getLogger(__name__)
 
@@ -174,12 +174,15 @@ def business_count_rollup_check(
     code's label. One row per sector of ``sector_counts``.
     """
     group_to_sector = (
-        group_counts.join(group_codes, "NAICS_Industry_Group", "inner")
+        group_counts.join(bounded_broadcast(group_codes), "NAICS_Industry_Group", "inner")
         .withColumn("NAICS_Sector_Code", sector_prefix("NAICS_Industry_Group_Code"))
-        .join(sector_codes, "NAICS_Sector_Code", "inner")
+        .join(bounded_broadcast(sector_codes), "NAICS_Sector_Code", "inner")
         .groupBy("NAICS_Sector")
         .agg(F.sum("NAICS_Industry_Group_Count").alias("group_count_sum"))
     )
+    # One row per sector label at most, so as small as the sector lookup.
+    if is_small(sector_codes):
+        group_to_sector = F.broadcast(group_to_sector)
     return sector_counts.join(group_to_sector, "NAICS_Sector", "left").select(
         "NAICS_Sector",
         F.col("NAICS_Sector_Count").alias("sector_count"),

@@ -73,18 +73,30 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def profile_compare(left: DataFrame, right: DataFrame, left_name: str = "small", right_name: str = "large") -> DataFrame:
-    """Two column profiles side by side, matched on exact column name (full outer)."""
+    """Two column profiles side by side, matched on exact column name.
+
+    The two profiles are stacked and grouped by column name, which matches
+    them like a full outer join without joining: a column one table lacks
+    gets nulls on that side.
+    """
 
     def side(profile: DataFrame, name: str) -> DataFrame:
-        return profile.select(
-            "column_name",
-            F.col("position").alias(f"{name}_position"),
-            F.col("data_type").alias(f"{name}_type"),
-            F.col("non_null").alias(f"{name}_non_null"),
-        )
+        return profile.select("column_name", F.lit(name).alias("_side"), "position", "data_type", "non_null")
 
-    joined = side(column_profile(left), left_name).join(side(column_profile(right), right_name), "column_name", "full")
-    return joined.withColumn(
+    stacked = side(column_profile(left), left_name).unionByName(side(column_profile(right), right_name))
+
+    def pick(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("_side") == F.lit(name), F.col(column)))
+
+    matched = stacked.groupBy("column_name").agg(
+        pick(left_name, "position").alias(f"{left_name}_position"),
+        pick(left_name, "data_type").alias(f"{left_name}_type"),
+        pick(left_name, "non_null").alias(f"{left_name}_non_null"),
+        pick(right_name, "position").alias(f"{right_name}_position"),
+        pick(right_name, "data_type").alias(f"{right_name}_type"),
+        pick(right_name, "non_null").alias(f"{right_name}_non_null"),
+    )
+    return matched.withColumn(
         "in_both", F.col(f"{left_name}_position").isNotNull() & F.col(f"{right_name}_position").isNotNull()
     )
 

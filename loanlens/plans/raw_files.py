@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.text import strip_range_prefix
 from loanlens.operators import profile as P
-from loanlens.operators.dimensions import bounded_broadcast
+from loanlens.operators.dimensions import bounded_broadcast, is_small
 from loanlens.operators.ranking import preview
 from loanlens.plans.common import LARGE_COLUMNS, SMALL_COLUMNS
 from loanlens.plans.totals import histogram_sql
@@ -135,14 +135,23 @@ GROUP BY 1, 2
 def combined_state_loan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans per state in both files together, and the share over $150k.
 
-    Both files are reduced to per-state counts first (partial aggregation),
-    so only small aggregates meet the state list.
+    Both files are stacked, kept to the listed states with a broadcast
+    semi-join, and counted per state in one aggregation; the per-state
+    counts then meet the state list in a broadcast join.
     """
     t = LoanTables(spark, data_dir)
-    small = t.small_loans().groupBy("State").agg(F.count(F.lit(1)).alias("small_count"))
-    large = t.large_loans().groupBy("State").agg(F.count(F.lit(1)).alias("large_count"))
-    states = bounded_broadcast(t.state_business_counts().select("State"))
-    out = states.join(small, "State", "left").join(large, "State", "left")
+    states_table = t.state_business_counts().select("State")
+    listed = bounded_broadcast(states_table)
+    tagged = (
+        t.small_loans().select("State", F.lit(1).alias("_small"), F.lit(0).alias("_large"))
+        .unionByName(t.large_loans().select("State", F.lit(0).alias("_small"), F.lit(1).alias("_large")))
+        .join(listed, "State", "left_semi")
+    )
+    counts = tagged.groupBy("State").agg(F.sum("_small").alias("small_count"), F.sum("_large").alias("large_count"))
+    # Only listed states remain, so the counts are as small as the state list.
+    if is_small(states_table):
+        counts = F.broadcast(counts)
+    out = states_table.join(counts, "State", "left")
     sc = F.coalesce(F.col("small_count"), F.lit(0)).cast("bigint")
     lc = F.coalesce(F.col("large_count"), F.lit(0)).cast("bigint")
     return out.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import band_bounds, display_format
-from loanlens.operators.aggregates import MILLION, dollars, group_totals, running_sum, share_of_total
+from loanlens.operators.aggregates import MILLION, dollars, exact_amount, group_totals, running_sum, share_of_total
 from loanlens.operators.profile import approx_distinct_counts as approx_counts
 from loanlens.operators.profile import distinct_counts as exact_counts
 from loanlens.operators.profile import equal_width_histogram, leader_share
@@ -337,29 +337,46 @@ def large_loan_band_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: exact dollars of cleaned small loans, and the range of dollars
     of cleaned large loans implied by their bands, with the large share of each.
 
-    Both files are reduced to per-state aggregates first; only those meet.
+    Both cleaned files are stacked and aggregated per state in one pass
+    (partial aggregation on every task), with no join.
     """
-    small = group_totals(cleaned_small_loans(spark, data_dir), ["State"], scaled=False).select(
-        "State", F.col("Loan_Count").alias("small_count"), F.col("Loan_Amount").alias("small_amount")
-    )
     low, high = band_bounds("LoanRange")
-    large = (
-        cleaned_large_loans(spark, data_dir)
-        .select("State", low.alias("_low"), high.alias("_high"))
-        .groupBy("State")
-        .agg(F.count(F.lit(1)).alias("large_count"), F.sum("_low").alias("large_amount_low"), F.sum("_high").alias("large_amount_high"))
+    stacked = (
+        cleaned_small_loans(spark, data_dir)
+        .select(
+            "State",
+            F.lit(1).alias("_small"),
+            exact_amount().alias("_cents"),
+            F.lit(0).alias("_large"),
+            F.lit(None).cast("double").alias("_low"),
+            F.lit(None).cast("double").alias("_high"),
+        )
+        .unionByName(
+            cleaned_large_loans(spark, data_dir).select(
+                "State",
+                F.lit(0).alias("_small"),
+                F.lit(None).cast("bigint").alias("_cents"),
+                F.lit(1).alias("_large"),
+                low.alias("_low"),
+                high.alias("_high"),
+            )
+        )
+    )
+    per_state = stacked.groupBy("State").agg(
+        F.sum("_small").alias("_sc"),
+        F.sum("_cents").alias("_cents"),
+        F.sum("_large").alias("_lc"),
+        F.sum("_low").alias("_low"),
+        F.sum("_high").alias("_high"),
     )
-    both = small.join(large, "State", "full")
-    sc = F.coalesce(F.col("small_count"), F.lit(0)).cast("bigint")
-    lc = F.coalesce(F.col("large_count"), F.lit(0)).cast("bigint")
-    sa = F.coalesce(F.col("small_amount"), F.lit(0.0))
-    la_low = F.coalesce(F.col("large_amount_low"), F.lit(0.0))
-    la_high = F.coalesce(F.col("large_amount_high"), F.lit(0.0))
-    return both.select(
+    sa = F.coalesce(dollars("_cents"), F.lit(0.0))
+    la_low = F.coalesce(F.col("_low"), F.lit(0.0))
+    la_high = F.coalesce(F.col("_high"), F.lit(0.0))
+    return per_state.select(
         "State",
-        sc.alias("small_count"),
+        F.col("_sc").cast("bigint").alias("small_count"),
         sa.alias("small_amount"),
-        lc.alias("large_count"),
+        F.col("_lc").cast("bigint").alias("large_count"),
         la_low.alias("large_amount_low"),
         la_high.alias("large_amount_high"),
         F.try_divide(la_low, sa + la_low).alias("large_share_low"),
