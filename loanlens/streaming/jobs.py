@@ -143,13 +143,21 @@ def _scaled(df: DataFrame) -> DataFrame:
 def start_state_totals_stream(
     spark: SparkSession, source: str, lookups_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Start the running-totals stream; each micro-batch publishes a snapshot folder
-    ``<out_dir>/snapshots/batch=<id>/<attempt>`` of the complete totals."""
+    """Start the running-totals stream.
+
+    The totals live in the checkpointed state store, so each record counts
+    once across stops and restarts. After each micro-batch the complete
+    totals (at most one row per state) are published as a new folder
+    ``<out_dir>/snapshots/batch=<id>/attempt=<random>``. A micro-batch run
+    again after a failure publishes the same totals under a new attempt;
+    nothing is overwritten.
+    """
     totals = state_totals_stream(loan_stream(spark, source, max_files_per_trigger), LoanTables(spark, lookups_dir))
     snapshots = os.path.join(out_dir, "snapshots")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _scaled(batch).coalesce(1).write.parquet(os.path.join(snapshots, f"batch={batch_id:012d}", uuid.uuid4().hex[:12]))
+        folder = os.path.join(snapshots, f"batch={batch_id:012d}", f"attempt=a{uuid.uuid4().hex[:12]}")
+        _scaled(batch).coalesce(1).write.parquet(folder)
 
     return (
         totals.writeStream.outputMode("complete")
@@ -161,10 +169,14 @@ def start_state_totals_stream(
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The most recent published totals (a few rows per state: read the newest batch folder)."""
+    """The most recently published totals: one attempt of the newest micro-batch.
+
+    Only attempts whose write completed hold rows; any complete attempt of a
+    micro-batch holds the same totals, so the first one by name is taken.
+    """
     snapshots = spark.read.parquet(os.path.join(out_dir, "snapshots"))
-    newest = snapshots.agg(F.max("batch").alias("batch"))
-    return snapshots.join(newest, "batch", "left_semi").drop("batch")
+    newest = snapshots.groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(F.desc("batch")).limit(1)
+    return snapshots.join(F.broadcast(newest), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
 
 
 def streaming_state_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -103,3 +103,19 @@ def test_daily_approvals_do_not_depend_on_the_session_time_zone(spark, odd_dir,
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == [(dt.date(2020, 4, 3), 2), (dt.date(2020, 4, 4), 1), (dt.date(2020, 4, 5), 1)]
     assert results[0] == results[1] == results[2]
+
+
+def test_a_replayed_totals_batch_is_read_once(spark, odd_dir, scratch):
+    raw = LoanTables(spark, odd_dir).small_loans()
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    _stage(spark, _split_into_files(spark, raw, os.path.join(scratch, "parts"), 1), source)
+    S.start_state_totals_stream(spark, source, odd_dir, out).awaitTermination()
+    # A second complete attempt of the same micro-batch, as after a crash
+    # between publishing and committing it.
+    newest = sorted(os.listdir(os.path.join(out, "snapshots")))[-1]
+    first_attempt = os.listdir(os.path.join(out, "snapshots", newest))[0]
+    again = spark.read.parquet(os.path.join(out, "snapshots", newest, first_attempt))
+    again.write.parquet(os.path.join(out, "snapshots", newest, "attempt=zzzzzzzzzzzz"))
+    t = LoanTables(spark, odd_dir)
+    expected = group_totals(C.clean_loans(raw, *t.code_lookups()), ["State"])
+    assert_same_rows(S.latest_snapshot(spark, out), expected.toArrow())
