@@ -409,6 +409,72 @@ SELECT *, large_amount_low / NULLIF(small_amount + large_amount_low, 0) AS large
 FROM b
 """
 
+
+# ---------------------------------------------------------------------------
+# Lender reach and borrower mix.
+
+
+def lender_state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lender: the states it lent in, its loans, its largest state and the
+    share of its loans outside that state (ties of states by name).
+
+    Two aggregations with partial aggregation: (lender, state) counts, then
+    per lender a ``max`` over ``(count, -state)`` picks the largest state.
+    """
+    per_state = cleaned_small_loans(spark, data_dir).groupBy("Lender", "State").agg(F.count(F.lit(1)).alias("_n"))
+    per_lender = per_state.groupBy("Lender").agg(
+        F.count("State").alias("states"),
+        F.sum("_n").alias("Loan_Count"),
+        F.min(F.struct((-F.col("_n")).alias("neg"), F.col("State").alias("state"))).alias("_top"),
+    )
+    top_count = -F.col("_top.neg")
+    return per_lender.select(
+        "Lender",
+        F.col("states").cast("bigint").alias("states"),
+        F.col("Loan_Count").cast("bigint").alias("Loan_Count"),
+        F.col("_top.state").alias("main_state"),
+        top_count.cast("bigint").alias("main_state_count"),
+        (F.lit(1.0) - F.try_divide(top_count.cast("double"), F.col("Loan_Count").cast("double"))).alias("share_outside_main"),
+    )
+
+
+LENDER_STATE_COVERAGE_SQL = f"""
+WITH {CLEANED_LOANS_CTE},
+ls AS (SELECT Lender, State, count(*) AS n FROM cleaned_loans GROUP BY Lender, State),
+r AS (SELECT *, row_number() OVER (PARTITION BY Lender ORDER BY n DESC, State ASC) AS rn,
+             count(*) OVER (PARTITION BY Lender) AS states, SUM(n) OVER (PARTITION BY Lender) AS total FROM ls)
+SELECT Lender, CAST(states AS BIGINT) AS states, CAST(total AS BIGINT) AS Loan_Count, State AS main_state,
+       CAST(n AS BIGINT) AS main_state_count, 1.0 - n / CAST(total AS DOUBLE) AS share_outside_main
+FROM r WHERE rn = 1
+"""
+
+
+def state_business_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's loans per legal form against the national mix.
+
+    state_share = the form's share of the state's loans; national_share =
+    the form's share of all loans; mix_index = state_share / national_share
+    (1.0 means the state borrows like the nation). Windows run over the
+    (state, form) grouped rows only.
+    """
+    pairs = cleaned_small_loans(spark, data_dir).groupBy("State", "BusinessType").agg(F.count(F.lit(1)).alias("Loan_Count"))
+    state_share = share_of_total("Loan_Count", "State")
+    national_share = F.try_divide(
+        F.sum("Loan_Count").over(Window.partitionBy("BusinessType")).cast("double"),
+        F.sum("Loan_Count").over(Window.partitionBy()).cast("double"),
+    )
+    shares = pairs.select("State", "BusinessType", "Loan_Count", state_share.alias("state_share"), national_share.alias("national_share"))
+    return shares.withColumn("mix_index", F.try_divide(F.col("state_share"), F.col("national_share")))
+
+
+STATE_BUSINESS_TYPE_MIX_SQL = f"""
+WITH {CLEANED_LOANS_CTE},
+p AS (SELECT State, BusinessType, count(*) AS Loan_Count FROM cleaned_loans GROUP BY State, BusinessType),
+s AS (SELECT *, Loan_Count / CAST(SUM(Loan_Count) OVER (PARTITION BY State) AS DOUBLE) AS state_share,
+             SUM(Loan_Count) OVER (PARTITION BY BusinessType) / CAST(SUM(Loan_Count) OVER () AS DOUBLE) AS national_share FROM p)
+SELECT *, state_share / national_share AS mix_index FROM s
+"""
+
 # The named jobs of this module.
 JOBS = [
     "state_totals",
@@ -432,4 +498,6 @@ JOBS = [
     "unanswered_rates",
     "state_amount_histograms",
     "large_loan_band_estimates",
+    "lender_state_coverage",
+    "state_business_type_mix",
 ]

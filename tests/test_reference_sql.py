@@ -75,6 +75,8 @@ CASES = {
         distribution.INDUSTRY_GROUP_JOBS_PER_DOLLAR_OUTLIERS_SQL,
     ),
     "large_loan_band_estimates": (totals.large_loan_band_estimates, totals.LARGE_LOAN_BAND_ESTIMATES_SQL),
+    "lender_state_coverage": (totals.lender_state_coverage, totals.LENDER_STATE_COVERAGE_SQL),
+    "state_business_type_mix": (totals.state_business_type_mix, totals.STATE_BUSINESS_TYPE_MIX_SQL),
 }
 
 
