@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import strip_range_prefix
+from loanlens.operators import histograms as Hg
 from loanlens.operators import profile as P
 from loanlens.operators.dimensions import bounded_broadcast, is_small
 from loanlens.operators.ranking import preview
@@ -112,7 +113,7 @@ GROUP BY {", ".join(SMALL_COLUMNS)} HAVING count(*) > 1
 
 def loan_amount_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of raw loan amounts under $150k (null and NaN left out)."""
-    return P.equal_width_histogram(LoanTables(spark, data_dir).small_loans(), "LoanAmount", bins)
+    return Hg.equal_width_histogram(LoanTables(spark, data_dir).small_loans(), "LoanAmount", bins)
 
 
 LOAN_AMOUNT_HISTOGRAM_SQL = "WITH src AS (SELECT LoanAmount AS x FROM small_loans), " + histogram_sql("src", [])
@@ -120,7 +121,7 @@ LOAN_AMOUNT_HISTOGRAM_SQL = "WITH src AS (SELECT LoanAmount AS x FROM small_loan
 
 def amount_jobs_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans per cell of a 5,000-dollar by 5-job grid: the amount-against-jobs scatter at scale."""
-    return P.grid_density(LoanTables(spark, data_dir).small_loans(), "LoanAmount", "JobsRetained", 5000.0, 5)
+    return Hg.grid_density(LoanTables(spark, data_dir).small_loans(), "LoanAmount", "JobsRetained", 5000.0, 5)
 
 
 AMOUNT_JOBS_DENSITY_SQL = """

@@ -9,7 +9,8 @@ from loanlens.functions.text import band_bounds, display_format
 from loanlens.operators.aggregates import MILLION, dollars, exact_amount, group_totals, running_sum, share_of_total
 from loanlens.operators.profile import approx_distinct_counts as approx_counts
 from loanlens.operators.profile import distinct_counts as exact_counts
-from loanlens.operators.profile import equal_width_histogram, leader_share
+from loanlens.operators.aggregates import leader_share
+from loanlens.operators.histograms import equal_width_histogram
 from loanlens.operators.profile import unanswered_rates as unanswered
 from loanlens.operators.ranking import cumulative_coverage, top_k
 from loanlens.plans.common import (

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from loanlens.functions import round_half_even, standard_normal_cdf
-from loanlens.operators import profile as P
+from loanlens.operators import histograms as Hg
 
 SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 finite = st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False)
@@ -40,7 +40,7 @@ def test_distribution_function_equals_erfc(spark, zs):
 )
 def test_histogram_counts_equal_numpy(spark, values, bins):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = [r.loan_count for r in P.equal_width_histogram(df, "x", bins).orderBy("bin").collect()]
+    got = [r.loan_count for r in Hg.equal_width_histogram(df, "x", bins).orderBy("bin").collect()]
     want, _ = np.histogram(np.array(values), bins=bins)
     assert sum(got) == len(values)
     # NumPy corrects bins against its own edges the same way; edges agree to rounding.

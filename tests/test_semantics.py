@@ -20,9 +20,11 @@ from loanlens.functions import (
     threshold_split,
     upper_tail_percent,
 )
+from loanlens.operators import aggregates as A
 from loanlens.operators import cleaning as C
 from loanlens.operators import distribution as D
 from loanlens.operators import hierarchy as H
+from loanlens.operators import histograms as Hg
 from loanlens.operators import profile as P
 from loanlens.operators import ranking as R
 from loanlens.operators import scorecard as S
@@ -109,13 +111,13 @@ def test_ties_at_the_cut_are_broken_by_key(spark):
 
 def test_histogram_last_bin_holds_the_maximum(spark):
     df = spark.createDataFrame([(float(i),) for i in range(11)], "x double")
-    bins = [r.loan_count for r in P.equal_width_histogram(df, "x", 10).orderBy("bin").collect()]
+    bins = [r.loan_count for r in Hg.equal_width_histogram(df, "x", 10).orderBy("bin").collect()]
     assert bins == [1] * 9 + [2]
 
 
 def test_histogram_of_a_constant_is_widened(spark):
     df = spark.createDataFrame([("s", 5.0), ("s", 5.0), ("t", 1.0), ("t", 3.0)], "g string, x double")
-    out = P.equal_width_histogram(df, "x", 10, ["g"]).where("g = 's'").orderBy("bin").collect()
+    out = Hg.equal_width_histogram(df, "x", 10, ["g"]).where("g = 's'").orderBy("bin").collect()
     assert out[0].bin_low == pytest.approx(4.5) and out[-1].bin_high == pytest.approx(5.5)
     assert [r.loan_count for r in out] == [0] * 5 + [2] + [0] * 4
 
@@ -185,7 +187,7 @@ def test_distinct_and_approximate_counts_agree(spark):
 
 def test_leader_share_breaks_ties_by_name(spark):
     rows = [loan(lender="Bravo", amount=50.0), loan(lender="Alpha", amount=50.0), loan(lender="Charlie", amount=10.0)]
-    got = P.leader_share(small_loans(spark, rows), "State", "Lender").collect()[0]
+    got = A.leader_share(small_loans(spark, rows), "State", "Lender").collect()[0]
     assert (got.top_lender, got.lender_amount, got.state_amount, got.lenders) == ("Alpha", 50.0, 110.0, 3)
 
 
@@ -241,3 +243,21 @@ def test_band_bounds_parse_the_published_labels(spark):
     low, high = band_bounds("LoanRange")
     got = [(r.lo, r.hi) for r in df.select(low.alias("lo"), high.alias("hi")).collect()]
     assert got == [(5e6, 10e6), (350_000.0, 1e6), (150_000.0, 350_000.0), (None, None), (None, None)]
+
+
+def test_labels_and_display_text(spark):
+    from loanlens.functions import short_labels, strip_range_prefix
+
+    df = spark.createDataFrame([("Long Sector Name", 1234.5, 0.1235), ("Other", 12.0, 1.0), (None, None, None)], "s string, x double, p double")
+    out = df.select(
+        short_labels("s", {"Long Sector Name": "Long"}).alias("short"),
+        display_format("x", "count").alias("n"),
+        display_format("x", "thousands").alias("k"),
+        display_format("p", "percent").alias("pct"),
+        strip_range_prefix(F.lit("d $350,000-1 million")).alias("band"),
+    ).collect()
+    assert [r.short for r in out] == ["Long", "Other", None]
+    # Grouped digits round half to even, as Python's "{:,.0f}" does.
+    assert out[0].n == f"{1234.5:,.0f}" == "1,234"
+    assert (out[0].k, out[0].pct, out[0].band) == ("1,234.50k", "12.35%", "$350,000-1 million")
+    assert out[2].n is None

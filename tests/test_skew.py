@@ -10,11 +10,13 @@ import datetime as dt
 
 import pytest
 
+from loanlens import schemas
+from loanlens.operators import aggregates as A
 from loanlens.operators import cleaning as C
+from loanlens.operators import histograms as Hg
 from loanlens.operators import profile as P
 from loanlens.operators import scorecard as S
 from loanlens.operators.aggregates import group_totals
-from loanlens import schemas
 from tests.builders import loan, lookups, small_loans
 from tests.oracle import assert_same_rows
 
@@ -41,11 +43,11 @@ def _reports(raw, dims, counts):
     clean = C.clean_loans(raw, *dims)
     return {
         "totals": group_totals(clean, ["State"]),
-        "lenders": P.leader_share(clean, "State", "Lender"),
+        "lenders": A.leader_share(clean, "State", "Lender"),
         "repeats": P.repeated_rows(raw),
         "distinct": P.distinct_counts(clean, ["Lender", "State"]),
         "card": S.scorecard(clean, counts, S.STATE),
-        "hist": P.equal_width_histogram(clean, "LoanAmount", 10, ["State"]),
+        "hist": Hg.equal_width_histogram(clean, "LoanAmount", 10, ["State"]),
     }
 
 
