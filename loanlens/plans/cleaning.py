@@ -17,6 +17,7 @@ from loanlens.plans.common import (
     cleaned_cte,
     cleaned_large_loans,
     cleaned_small_loans,
+    write_cleaned,
 )
 from loanlens.sources.store import TableStore
 from loanlens.sources.tables import LoanTables
@@ -54,12 +55,9 @@ LOAD_LARGE_LOANS_SQL = "SELECT * FROM large_loans"
 def clean_loans(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build and write the cleaned, industry-labelled loan table every report reads.
 
-    Without a ``store`` the table is the session's cleaned table in the shared
-    folder (written on first use); with one it is written there.
+    Reports run later in the same session read the written table.
     """
-    if store is None:
-        return cleaned_small_loans(spark, data_dir)
-    return store.write(cleaned_small_loans(spark, data_dir), "clean_loans")
+    return write_cleaned(spark, data_dir, "small_loans", store)
 
 
 CLEAN_LOANS_SQL = f"WITH {CLEANED_LOANS_CTE} SELECT * FROM cleaned_loans"
@@ -67,9 +65,7 @@ CLEAN_LOANS_SQL = f"WITH {CLEANED_LOANS_CTE} SELECT * FROM cleaned_loans"
 
 def clean_large_loans(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Apply the same cleaning and labelling to the large-loan file and write it."""
-    if store is None:
-        return cleaned_large_loans(spark, data_dir)
-    return store.write(cleaned_large_loans(spark, data_dir), "clean_large_loans")
+    return write_cleaned(spark, data_dir, "large_loans", store)
 
 
 CLEAN_LARGE_LOANS_SQL = f"WITH {cleaned_cte('large_loans', 'cleaned_large')} SELECT * FROM cleaned_large"

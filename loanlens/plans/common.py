@@ -11,23 +11,42 @@ from loanlens.sources.store import TableStore
 from loanlens.sources.tables import LoanTables
 
 
-# Session setting: when "true" (the default), the cleaned tables are written
-# once per session to the shared folder and every report reads the written
-# table, so only the columns a report needs are decoded. "false" derives
-# them lazily from the raw files in every report.
+# Session setting: when "true" (the default), a report reads the cleaned
+# table that clean_loans (or clean_large_loans) wrote in this session, when
+# there is one, so it decodes only the columns it needs; otherwise, or when
+# "false", it derives the cleaned rows lazily from the raw file. A single
+# report therefore never pays for writing the whole cleaned table.
 REUSE_CLEANED = "loanlens.reuseCleanedTables"
 
 
-def _cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _inputs(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, tuple, tuple]:
     t = LoanTables(spark, data_dir)
     raw, lookups = t.read(table), t.code_lookups()
-    cleaned = clean_loans(raw, *lookups)
-    if spark.conf.get(REUSE_CLEANED, "true").lower() != "true":
-        return cleaned
     key = ("cleaned", spark.sparkContext.applicationId, raw.semanticHash(), *(d.semanticHash() for d in lookups))
-    if key not in SESSION_MEMO:
-        SESSION_MEMO[key] = TableStore(spark).save(cleaned, f"cleaned_{table}")
-    return spark.read.schema(cleaned.schema).parquet(SESSION_MEMO[key])
+    return raw, lookups, key
+
+
+def _cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    raw, lookups, key = _inputs(spark, data_dir, table)
+    cleaned = clean_loans(raw, *lookups)
+    if spark.conf.get(REUSE_CLEANED, "true").lower() == "true" and key in SESSION_MEMO:
+        return spark.read.schema(cleaned.schema).parquet(SESSION_MEMO[key])
+    return cleaned
+
+
+def write_cleaned(spark: SparkSession, data_dir: str, table: str, store: TableStore | None = None) -> DataFrame:
+    """Write the cleaned ``table`` once and return the written table.
+
+    Without a ``store`` a table already written in this session is returned
+    as it is; the written location is remembered for later reports.
+    """
+    raw, lookups, key = _inputs(spark, data_dir, table)
+    cleaned = clean_loans(raw, *lookups)
+    if store is None and key in SESSION_MEMO:
+        return spark.read.schema(cleaned.schema).parquet(SESSION_MEMO[key])
+    path = (store or TableStore(spark)).save(cleaned, f"clean_{table}")
+    SESSION_MEMO[key] = path
+    return spark.read.schema(cleaned.schema).parquet(path)
 
 
 def cleaned_small_loans(spark: SparkSession, data_dir: str) -> DataFrame:

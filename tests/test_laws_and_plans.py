@@ -84,6 +84,7 @@ def test_labelling_is_one_broadcast_join_without_python(spark, odd_dir):
 
 
 def test_reports_read_only_their_columns_of_the_cleaned_table(spark, odd_dir):
+    PC.clean_loans(spark, odd_dir)
     plan = plan_text(totals.state_totals(spark, odd_dir))
     assert "ReadSchema: struct<LoanAmount:double,State:string,JobsRetained:int>" in plan
     assert "Join" not in plan.split("\n\n")[0]
