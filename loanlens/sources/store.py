@@ -65,10 +65,14 @@ class TableStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}/{self.run_id}"
 
-    def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as table ``name``; return the folder written."""
+    def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None, spread: bool = False) -> str:
+        """Write ``df`` as table ``name``; return the folder written.
+
+        ``spread`` applies :func:`spread_across_cores` first, for tables that
+        many later jobs will scan.
+        """
         path = self.location(name)
-        writer = spread_across_cores(df).write.mode("errorifexists")
+        writer = (spread_across_cores(df) if spread else df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
