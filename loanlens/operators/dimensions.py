@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.sources.store import shared_folder
+from loanlens.sources.store import TableStore
 
 # Rows up to which a dimension is broadcast. A lookup row is well under
 # 200 bytes, so the broadcast table stays below about 40 MB.
@@ -50,16 +50,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def materialize_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, with_flag: bool = False):
-    """Checkpoint a derived table to the shared folder, then broadcast it if small.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute a small derived table once: write it to the shared folder and
+    return the written table (one pass, and its lineage is cut)."""
+    store = TableStore(df.sparkSession)
+    return df.sparkSession.read.schema(df.schema).parquet(store.save(df, name))
+
+
+def materialize_bounded(df: DataFrame, name: str, max_rows: int = MAX_BROADCAST_ROWS, with_flag: bool = False):
+    """Write a derived table to the shared folder, then broadcast it if small.
 
     Used for per-group statistics that are joined back to the fact table:
-    the checkpoint computes them once and cuts their lineage, and the count
-    of the written table decides the join strategy. ``with_flag`` also
-    returns whether it was small enough to broadcast.
+    they are computed once, their lineage is cut, and the row count of the
+    written table decides the join strategy. ``with_flag`` also returns
+    whether it was small enough to broadcast.
     """
-    shared_folder(df.sparkSession)
-    written = df.checkpoint(eager=True)
+    written = materialize(df, name)
     n = written.limit(max_rows + 1).count()
     out = F.broadcast(written) if n <= max_rows else written
     return (out, n <= max_rows) if with_flag else out

@@ -1,7 +1,7 @@
 """Equal-width histograms and grid counts: the data of histogram and scatter charts.
 
 Bins are computed with built-in expressions; the value ranges they need are
-small aggregates, computed once (checkpointed to the shared folder) and
+small aggregates, computed once (written to the shared folder) and
 broadcast when their row count is small.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.dimensions import materialize_bounded
+from loanlens.operators.dimensions import materialize, materialize_bounded
 
 
 def _bin_of(x: Column, lo: Column, w: Column, bins: int) -> Column:
@@ -39,17 +39,17 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 10, group_cols:
     Null and NaN values are left out. With ``group_cols`` each group gets
     its own range. Empty bins appear with count 0; a constant column is
     widened by 0.5 each way. Two passes over the data: the ranges (a small
-    aggregate, checkpointed and broadcast when small), then the counts.
+    aggregate, written once and broadcast when small), then the counts.
     """
     group_cols = group_cols or []
     vals = df.select(*group_cols, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
     stats = _range_columns(vals.groupBy(*group_cols).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")), bins)
     if group_cols:
-        ranges, small = materialize_bounded(stats, with_flag=True)
+        ranges, small = materialize_bounded(stats, "histogram_ranges", with_flag=True)
         binned = vals.join(ranges, group_cols, "inner")
     else:
         # A global range is one row: computed once, then read as a scalar.
-        ranges, small = stats.checkpoint(eager=True), True
+        ranges, small = materialize(stats, "histogram_range"), True
         rng = ranges.select(F.struct("_lo", "_w").alias("r")).scalar()
         binned = vals.withColumn("_r", rng).select("_x", "_r._lo", "_r._w")
     counts = binned.groupBy(*group_cols, _bin_of(F.col("_x"), F.col("_lo"), F.col("_w"), bins).alias("bin")).agg(

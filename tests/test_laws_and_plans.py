@@ -130,5 +130,6 @@ def test_reports_on_scorecards_scan_the_loans_once(spark, odd_dir, job):
 
 
 def test_global_histogram_scans_the_raw_file_once_after_its_range(spark, odd_dir):
-    tree = plan_text(raw_files.loan_amount_histogram(spark, odd_dir)).split("\n\n")[0]
-    assert sum("Scan parquet" in line for line in tree.splitlines()) == 1
+    plan = plan_text(raw_files.loan_amount_histogram(spark, odd_dir))
+    # The range was computed and written before; the plan reads the raw file once.
+    assert plan.count("small_loans.parquet]") == 1
