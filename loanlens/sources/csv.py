@@ -35,6 +35,8 @@ def read_csv(
         .option("escape", '"')
         .option("multiLine", False)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
     )
     if schema is not None:

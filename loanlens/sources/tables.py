@@ -7,25 +7,39 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens import schemas
+from loanlens.sources.csv import read_csv
+
+
+# Session setting naming the format of the input tables: "parquet" (the
+# default; <name>.parquet) or "csv" (<name>.csv: one file, a folder of part
+# files or a glob, each part with a header line, as published).
+INPUT_FORMAT = "loanlens.inputFormat"
 
 
 class LoanTables:
-    """The loan files and lookups of one folder of Parquet tables.
+    """The loan files and lookups of one folder of tables.
 
     Each table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of
-    part files). Reads are lazy and apply the declared schema, so Catalyst
-    prunes columns and pushes filters into the Parquet scan.
+    part files), or ``<data_dir>/<name>.csv`` when the session setting
+    ``loanlens.inputFormat`` is ``csv``. Reads are lazy and apply the
+    declared schema, so Catalyst prunes columns and pushes filters into the
+    scan.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, input_format: str | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self.input_format = (input_format or spark.conf.get(INPUT_FORMAT, "parquet")).lower()
+        if self.input_format not in ("parquet", "csv"):
+            raise ValueError(f"unknown input format {self.input_format!r}")
 
     def path(self, name: str) -> str:
-        return os.path.join(self.data_dir, f"{name}.parquet")
+        return os.path.join(self.data_dir, f"{name}.{self.input_format}")
 
     def read(self, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
+        if self.input_format == "csv":
+            return read_csv(self.spark, self.path(name), schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     # Convenience accessors, one per table.
