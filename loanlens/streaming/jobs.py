@@ -30,30 +30,34 @@ from loanlens.operators.aggregates import MILLION, THOUSAND, dollars, exact_amou
 from loanlens.operators.cleaning import classify_loans
 from loanlens.schemas import HIERARCHY_COLUMNS
 from loanlens.sources.store import scratch_folder
-from loanlens.sources.tables import LoanTables
+from loanlens.sources.tables import INPUT_FORMAT, LoanTables
 
 RAW_COLUMNS = [f.name for f in schemas.SMALL_LOANS.fields]
 
 
 def loan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of raw small-loan records from the Parquet files at ``path``.
+    """A stream of raw small-loan records from the files at ``path``.
 
     ``path`` is a folder that receives new files, or a single file (then its
-    folder is watched for files of that name).
+    folder is watched for files of that name). Files are Parquet, or CSV
+    with a header line when the session's ``loanlens.inputFormat`` is csv.
     """
+    fmt = spark.conf.get(INPUT_FORMAT, "parquet").lower()
     reader = spark.readStream.schema(schemas.SMALL_LOANS)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     name = path.rstrip("/").rsplit("/", 1)[-1]
-    if name.endswith(".parquet") and _is_single_file(spark, path):
+    if name.endswith(f".{fmt}") and _is_single_file(spark, path, fmt):
         parent = path.rstrip("/").rsplit("/", 1)[0]
-        return reader.option("pathGlobFilter", name).parquet(parent)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).format(fmt).load(parent)
+    return reader.format(fmt).load(path)
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
+def _is_single_file(spark: SparkSession, path: str, fmt: str) -> bool:
     try:
-        files = spark.read.schema(schemas.SMALL_LOANS).parquet(path).inputFiles()
+        files = spark.read.schema(schemas.SMALL_LOANS).format(fmt).load(path).inputFiles()
     except AnalysisException:
         return False
     return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
@@ -106,7 +110,7 @@ def quarantine_output(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_clean_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the small-loan records as a stream until all have arrived; return the cleaned table."""
     out_dir = out_dir or scratch_folder(spark, "streaming_clean_loans")
-    start_clean_stream(spark, os.path.join(data_dir, "small_loans.parquet"), data_dir, out_dir).awaitTermination()
+    start_clean_stream(spark, LoanTables(spark, data_dir).path("small_loans"), data_dir, out_dir).awaitTermination()
     return cleaned_output(spark, out_dir)
 
 
@@ -182,7 +186,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_state_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-state loan totals kept current as records arrive; returns the latest totals."""
     out_dir = out_dir or scratch_folder(spark, "streaming_state_totals")
-    start_state_totals_stream(spark, os.path.join(data_dir, "small_loans.parquet"), data_dir, out_dir).awaitTermination()
+    start_state_totals_stream(spark, LoanTables(spark, data_dir).path("small_loans"), data_dir, out_dir).awaitTermination()
     return latest_snapshot(spark, out_dir)
 
 
@@ -240,5 +244,6 @@ def start_daily_approvals_stream(
 def streaming_daily_approvals(spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "7 days") -> DataFrame:
     """Daily approval totals from a stream; returns the days closed so far."""
     out_dir = out_dir or scratch_folder(spark, "streaming_daily_approvals")
-    start_daily_approvals_stream(spark, os.path.join(data_dir, "small_loans.parquet"), data_dir, out_dir, lateness).awaitTermination()
+    source = LoanTables(spark, data_dir).path("small_loans")
+    start_daily_approvals_stream(spark, source, data_dir, out_dir, lateness).awaitTermination()
     return spark.read.parquet(os.path.join(out_dir, "days"))
