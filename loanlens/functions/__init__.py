@@ -10,7 +10,7 @@ from loanlens.functions.normal import (
     standard_normal_cdf,
     upper_tail_percent,
 )
-from loanlens.functions.text import band_bounds, display_format, short_labels, strip_range_prefix
+from loanlens.functions.text import band_bounds, display_format, five_digit_zip, short_labels, strip_range_prefix
 
 __all__ = [
     "code_prefix",
@@ -26,6 +26,7 @@ __all__ = [
     "upper_tail_percent",
     "strip_range_prefix",
     "band_bounds",
+    "five_digit_zip",
     "short_labels",
     "display_format",
 ]

@@ -39,6 +39,18 @@ def band_bounds(c: Column | str, prefix: int = 2) -> tuple[Column, Column]:
     return F.when(matches, low), F.when(matches, high)
 
 
+# Postal codes as typed: five digits, five digits with a four-digit suffix,
+# or fewer digits when leading zeros were lost.
+ZIP_PATTERN = r"^([0-9]{1,5})(-[0-9]{4})?$"
+
+
+def five_digit_zip(c: Column | str) -> Column:
+    """The five-digit postal code: leading zeros restored, suffix dropped; null
+    when the text is not a postal code."""
+    z = _col(c)
+    return F.when(z.rlike(ZIP_PATTERN), F.lpad(F.regexp_extract(z, ZIP_PATTERN, 1), 5, "0"))
+
+
 def short_labels(c: Column | str, mapping: dict[str, str]) -> Column:
     """Swap labels found in ``mapping`` for their short form, by key; others pass."""
     if not mapping:

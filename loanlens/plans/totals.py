@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.text import band_bounds, display_format
-from loanlens.operators.aggregates import MILLION, dollars, exact_amount, group_totals, running_sum, share_of_total
+from loanlens.functions.text import band_bounds, display_format, five_digit_zip
+from loanlens.operators.aggregates import MILLION, THOUSAND, dollars, exact_amount, group_totals, running_sum, share_of_total
 from loanlens.operators.profile import approx_distinct_counts as approx_counts
 from loanlens.operators.profile import distinct_counts as exact_counts
 from loanlens.operators.aggregates import leader_share
@@ -476,6 +476,74 @@ s AS (SELECT *, Loan_Count / CAST(SUM(Loan_Count) OVER (PARTITION BY State) AS D
 SELECT *, state_share / national_share AS mix_index FROM s
 """
 
+
+# ---------------------------------------------------------------------------
+# Spelling variants of places and lenders.
+
+
+def zip5_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled totals per five-digit postal code (leading zeros restored, suffix
+    dropped), with the number of spellings found for it; beside the
+    exact-text zip_totals."""
+    loans = cleaned_small_loans(spark, data_dir).withColumn("Zip5", five_digit_zip("Zip")).where(F.col("Zip5").isNotNull())
+    # One pass: totals per (five-digit code, spelling), then per code.
+    per_spelling = loans.groupBy("Zip5", "Zip").agg(
+        F.count("LoanAmount").alias("_n"), F.sum(exact_amount()).alias("_cents"), F.sum("JobsRetained").alias("_jobs")
+    )
+    per_code = per_spelling.groupBy("Zip5").agg(
+        F.sum("_n").alias("_n"), F.sum("_cents").alias("_cents"), F.sum("_jobs").alias("_jobs"), F.count(F.lit(1)).alias("_s")
+    )
+    return per_code.select(
+        "Zip5",
+        F.col("_n").cast("bigint").alias("Loan_Count"),
+        (dollars("_cents") / F.lit(MILLION)).alias("Loan_Amount"),
+        (F.col("_jobs").cast("double") / F.lit(THOUSAND)).alias("Jobs_Retained"),
+        F.col("_s").cast("bigint").alias("spellings"),
+    )
+
+
+ZIP5_TOTALS_SQL = f"""
+WITH {CLEANED_LOANS_CTE},
+z AS (SELECT *, CASE WHEN regexp_matches(Zip, '^([0-9]{{1,5}})(-[0-9]{{4}})?$')
+                     THEN lpad(regexp_extract(Zip, '^([0-9]{{1,5}})(-[0-9]{{4}})?$', 1), 5, '0') END AS Zip5
+      FROM cleaned_loans)
+SELECT Zip5, {SCALED_TOTALS_SQL}, count(DISTINCT Zip) AS spellings FROM z WHERE Zip5 IS NOT NULL GROUP BY Zip5
+"""
+
+
+def lender_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lender names written in more than one letter case: one row per spelling,
+    with its loans and dollars, the number of spellings of the name and the
+    spelling's share of the name's loans.
+
+    Loans are aggregated per exact spelling first; the windows run over those
+    grouped rows, partitioned by the case-folded name.
+    """
+    per_spelling = group_totals(cleaned_small_loans(spark, data_dir), ["Lender"], scaled=False).withColumn(
+        "name_key", F.upper("Lender")
+    )
+    by_name = Window.partitionBy("name_key")
+    out = per_spelling.select(
+        "name_key",
+        "Lender",
+        "Loan_Count",
+        "Loan_Amount",
+        F.count(F.lit(1)).over(by_name).alias("spellings"),
+        share_of_total("Loan_Count", "name_key").alias("share_of_name"),
+    )
+    return out.where(F.col("spellings") > 1)
+
+
+LENDER_NAME_VARIANTS_SQL = f"""
+WITH {CLEANED_LOANS_CTE},
+l AS (SELECT upper(Lender) AS name_key, Lender, count(*) AS Loan_Count,
+             CAST(SUM(CAST(LoanAmount AS DECIMAL(18,2))) AS DOUBLE) AS Loan_Amount
+      FROM cleaned_loans GROUP BY Lender),
+w AS (SELECT *, count(*) OVER (PARTITION BY name_key) AS spellings,
+             Loan_Count / CAST(SUM(Loan_Count) OVER (PARTITION BY name_key) AS DOUBLE) AS share_of_name FROM l)
+SELECT * FROM w WHERE spellings > 1
+"""
+
 # The named jobs of this module.
 JOBS = [
     "state_totals",
@@ -501,4 +569,6 @@ JOBS = [
     "large_loan_band_estimates",
     "lender_state_coverage",
     "state_business_type_mix",
+    "zip5_totals",
+    "lender_name_variants",
 ]

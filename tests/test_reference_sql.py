@@ -77,6 +77,8 @@ CASES = {
     "large_loan_band_estimates": (totals.large_loan_band_estimates, totals.LARGE_LOAN_BAND_ESTIMATES_SQL),
     "lender_state_coverage": (totals.lender_state_coverage, totals.LENDER_STATE_COVERAGE_SQL),
     "state_business_type_mix": (totals.state_business_type_mix, totals.STATE_BUSINESS_TYPE_MIX_SQL),
+    "zip5_totals": (totals.zip5_totals, totals.ZIP5_TOTALS_SQL),
+    "lender_name_variants": (totals.lender_name_variants, totals.LENDER_NAME_VARIANTS_SQL),
 }
 
 

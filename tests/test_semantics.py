@@ -261,3 +261,12 @@ def test_labels_and_display_text(spark):
     assert out[0].n == f"{1234.5:,.0f}" == "1,234"
     assert (out[0].k, out[0].pct, out[0].band) == ("1,234.50k", "12.35%", "$350,000-1 million")
     assert out[2].n is None
+
+
+def test_five_digit_zip(spark):
+    from loanlens.functions import five_digit_zip
+
+    zips = ["07291", "7291", "501", "12345-6789", "Zip", None, "123456"]
+    df = spark.createDataFrame([(z,) for z in zips], "Zip string")
+    got = [r.z for r in df.select(five_digit_zip("Zip").alias("z")).collect()]
+    assert got == ["07291", "07291", "00501", "12345", None, None, None]
