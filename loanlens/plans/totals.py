@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import band_bounds, display_format, five_digit_zip
-from loanlens.operators.aggregates import MILLION, THOUSAND, dollars, exact_amount, group_totals, running_sum, share_of_total
+from loanlens.operators.aggregates import (
+    MILLION,
+    THOUSAND,
+    dollars,
+    exact_amount,
+    group_totals,
+    leader_share,
+    running_sum,
+    share_of_total,
+)
+from loanlens.operators.histograms import equal_width_histogram
 from loanlens.operators.profile import approx_distinct_counts as approx_counts
 from loanlens.operators.profile import distinct_counts as exact_counts
-from loanlens.operators.aggregates import leader_share
-from loanlens.operators.histograms import equal_width_histogram
 from loanlens.operators.profile import unanswered_rates as unanswered
 from loanlens.operators.ranking import cumulative_coverage, top_k
 from loanlens.plans.common import (
@@ -124,8 +132,8 @@ FROM cleaned_loans GROUP BY NonProfit
 """
 
 
-def business_type_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled totals per legal form with the share of all loans and display columns."""
+def business_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled totals per legal form with the share of all loans and display text."""
     totals = _totals(spark, data_dir, ["BusinessType"]).withColumn("Percent_of_Loans", share_of_total("Loan_Count"))
     return totals.select(
         "*",
@@ -137,11 +145,6 @@ def business_type_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def business_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legal forms with totals, share of loans and display text."""
-    return business_type_report_frame(spark, data_dir)
-
-
 BUSINESS_TYPE_REPORT_SQL = f"""
 WITH {CLEANED_LOANS_CTE},
 t AS (SELECT BusinessType, {SCALED_TOTALS_SQL}, count(*) / SUM(count(*)) OVER () AS Percent_of_Loans
@@ -155,7 +158,7 @@ FROM t
 
 def top_business_types(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The legal forms with the most cleaned loans; shares stay relative to all forms."""
-    report = business_type_report_frame(spark, data_dir)
+    report = business_type_report(spark, data_dir)
     best = top_k(report, [F.col("Loan_Count").desc(), F.col("BusinessType").asc()], k)
     return best.select(F.col("rank").cast("int").alias("rank"), "BusinessType", "Loan_Count", "Percent_of_Loans")
 
@@ -171,7 +174,7 @@ SELECT rank, BusinessType, Loan_Count, Percent_of_Loans FROM r WHERE rank <= 10
 
 def top_business_types_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative share of all cleaned loans held by the leading legal forms, rank by rank."""
-    report = business_type_report_frame(spark, data_dir)
+    report = business_type_report(spark, data_dir)
     return cumulative_coverage(report, "BusinessType", "Loan_Count", "Percent_of_Loans")
 
 
