@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.sources.store import TableStore
+from loanlens.sources.store import TableStore, application_id
 
 # Rows up to which a dimension is broadcast. A lookup row is well under
 # 200 bytes, so the broadcast table stays below about 40 MB.
@@ -36,7 +36,7 @@ def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     Meant for tables read from small files (lookups), whose count is cheap;
     remembered per session and plan.
     """
-    key = ("rows", df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    key = ("rows", application_id(df.sparkSession), df.semanticHash(), max_rows)
     if key not in SESSION_MEMO:
         SESSION_MEMO[key] = df.limit(max_rows + 1).count()
     return SESSION_MEMO[key] <= max_rows

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.codes import industry_group_prefix, sector_prefix
 from loanlens.operators.dimensions import SESSION_MEMO, bounded_broadcast, is_small
+from loanlens.sources.store import application_id
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +123,7 @@ def check_lookup_keys(tables: dict[str, DataFrame], on_repeat: str = "warn") ->
 
 def _memo_key(tables: dict[str, DataFrame]) -> tuple:
     first = next(iter(tables.values()))
-    app = first.sparkSession.sparkContext.applicationId
+    app = application_id(first.sparkSession)
     return ("keys", app, tuple((name, df.semanticHash()) for name, df in tables.items()))
 
 

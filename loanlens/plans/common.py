@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens import schemas
 from loanlens.operators.cleaning import clean_loans
 from loanlens.operators.dimensions import SESSION_MEMO
-from loanlens.sources.store import TableStore
+from loanlens.sources.store import TableStore, application_id
 from loanlens.sources.tables import LoanTables
 
 
@@ -22,7 +22,7 @@ REUSE_CLEANED = "loanlens.reuseCleanedTables"
 def _inputs(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, tuple, tuple]:
     t = LoanTables(spark, data_dir)
     raw, lookups = t.read(table), t.code_lookups()
-    key = ("cleaned", spark.sparkContext.applicationId, raw.semanticHash(), *(d.semanticHash() for d in lookups))
+    key = ("cleaned", application_id(spark), raw.semanticHash(), *(d.semanticHash() for d in lookups))
     return raw, lookups, key
 
 

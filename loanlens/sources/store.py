@@ -16,24 +16,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def application_id(spark: SparkSession) -> str:
+    """The running application's id, from the session configuration."""
+    return spark.conf.get("spark.app.id")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local session without the
+    Read from ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``). Only a local session without the
     setting gets a fresh folder of its own; a cluster session must name one,
     because a machine-local folder is not visible to other executors.
     """
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(folder)
         return folder
-    if not sc.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="loanlens-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
+    spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
