@@ -44,7 +44,7 @@ def write_cleaned(spark: SparkSession, data_dir: str, table: str, store: TableSt
     cleaned = clean_loans(raw, *lookups)
     if store is None and key in SESSION_MEMO:
         return spark.read.schema(cleaned.schema).parquet(SESSION_MEMO[key])
-    path = (store or TableStore(spark)).save(cleaned, f"clean_{table}", spread=True)
+    path = (store or TableStore(spark)).save(cleaned, f"clean_{table}", spread=True, cluster_by=["State", "NAICSCode"])
     SESSION_MEMO[key] = path
     return spark.read.schema(cleaned.schema).parquet(path)
 

@@ -68,14 +68,27 @@ class TableStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}/{self.run_id}"
 
-    def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None, spread: bool = False) -> str:
+    def save(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: list[str] | None = None,
+        spread: bool = False,
+        cluster_by: list[str] | None = None,
+    ) -> str:
         """Write ``df`` as table ``name``; return the folder written.
 
-        ``spread`` applies :func:`spread_across_cores` first, for tables that
-        many later jobs will scan.
+        For tables that many later jobs scan: ``spread`` applies
+        :func:`spread_across_cores` first, and ``cluster_by`` sorts each
+        task's rows by those columns (a local sort, no shuffle), which makes
+        the files smaller and gives their row groups narrow value ranges, so
+        filters on those columns skip most of them.
         """
         path = self.location(name)
-        writer = (spread_across_cores(df) if spread else df).write.mode("errorifexists")
+        out = spread_across_cores(df) if spread else df
+        if cluster_by:
+            out = out.sortWithinPartitions(*cluster_by)
+        writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
