@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import strip_range_prefix
+from loanlens.operators.arrival import CHUNK_ROWS, arrival_lateness, lateness_bands
 from loanlens.operators import histograms as Hg
 from loanlens.operators import profile as P
 from loanlens.operators.dimensions import bounded_broadcast, is_small
@@ -193,6 +194,20 @@ SELECT State, LoanRange, substr(LoanRange, 3) AS Adj_Loan_Range, count(*) AS loa
 FROM large_loans WHERE State IS NOT NULL AND LoanRange IS NOT NULL GROUP BY State, LoanRange
 """
 
+
+def approval_lateness(spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """How late small-loan records arrive in the published file: rows per band of
+    days behind the newest approval date already seen, with the share of rows
+    a lateness allowance of each band would keep (for choosing the streaming
+    allowance). Row order comes from the Parquet file's row positions."""
+    tables = LoanTables(spark, data_dir)
+    if tables.input_format != "parquet":
+        raise ValueError("arrival order is read from Parquet row positions; convert the file first")
+    rows = tables.small_loans().select(
+        "DateApproved", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos")
+    )
+    return lateness_bands(arrival_lateness(rows, chunk_rows=chunk_rows))
+
 # The named jobs of this module.
 JOBS = [
     "table_shape",
@@ -207,4 +222,5 @@ JOBS = [
     "amount_jobs_density",
     "combined_state_loan_counts",
     "large_loans_by_range_and_state",
+    "approval_lateness",
 ]
