@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loanlens.operators.dimensions import materialize_bounded
 
 # Rows per chunk of a file: bounds the rows any one window sorts.
-CHUNK_ROWS = 4_000_000
+CHUNK_ROWS = 1_000_000
 
 # Lateness bands in days: (order, label, lowest day, highest day).
 LATENESS_BANDS = [
