@@ -10,7 +10,14 @@ from loanlens.functions.normal import (
     standard_normal_cdf,
     upper_tail_percent,
 )
-from loanlens.functions.text import band_bounds, display_format, five_digit_zip, short_labels, strip_range_prefix
+from loanlens.functions.text import (
+    band_bounds,
+    display_format,
+    five_digit_zip,
+    short_labels,
+    spelling_key,
+    strip_range_prefix,
+)
 
 __all__ = [
     "code_prefix",
@@ -27,6 +34,7 @@ __all__ = [
     "strip_range_prefix",
     "band_bounds",
     "five_digit_zip",
+    "spelling_key",
     "short_labels",
     "display_format",
 ]

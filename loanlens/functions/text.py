@@ -51,6 +51,17 @@ def five_digit_zip(c: Column | str) -> Column:
     return F.when(z.rlike(ZIP_PATTERN), F.lpad(F.regexp_extract(z, ZIP_PATTERN, 1), 5, "0"))
 
 
+# Latin-1 accented letters and their plain letters, position by position.
+ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖòóôõöÙÚÛÜùúûüÝýÿ"
+PLAIN = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOoooooUUUUuuuuYyy"
+
+
+def spelling_key(c: Column | str) -> Column:
+    """A key under which spellings differing only in case, surrounding blanks
+    or accents coincide: accents folded, trimmed, upper-cased."""
+    return F.upper(F.trim(F.translate(_col(c), ACCENTED, PLAIN)))
+
+
 def short_labels(c: Column | str, mapping: dict[str, str]) -> Column:
     """Swap labels found in ``mapping`` for their short form, by key; others pass."""
     if not mapping:

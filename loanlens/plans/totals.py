@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.text import band_bounds, display_format, five_digit_zip
+from loanlens.functions.text import ACCENTED, PLAIN, band_bounds, display_format, five_digit_zip, spelling_key
 from loanlens.operators.aggregates import (
     MILLION,
     THOUSAND,
@@ -547,6 +547,41 @@ w AS (SELECT *, count(*) OVER (PARTITION BY name_key) AS spellings,
 SELECT * FROM w WHERE spellings > 1
 """
 
+
+def city_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities of one state written in more than one way (case, surrounding
+    blanks, accents): one row per spelling, with its loans and dollars, the
+    number of spellings of the city and the spelling's share of its loans.
+
+    Loans are aggregated per exact (state, city) first; the windows run over
+    those grouped rows, partitioned by state and spelling key.
+    """
+    per_spelling = group_totals(cleaned_small_loans(spark, data_dir), ["State", "City"], scaled=False).withColumn(
+        "city_key", spelling_key("City")
+    )
+    by_city = Window.partitionBy("State", "city_key")
+    out = per_spelling.select(
+        "State",
+        "city_key",
+        "City",
+        "Loan_Count",
+        "Loan_Amount",
+        F.count(F.lit(1)).over(by_city).alias("spellings"),
+        share_of_total("Loan_Count", "State", "city_key").alias("share_of_city"),
+    )
+    return out.where(F.col("spellings") > 1)
+
+
+CITY_SPELLING_GROUPS_SQL = f"""
+WITH {CLEANED_LOANS_CTE},
+c AS (SELECT State, upper(trim(translate(City, '{ACCENTED}', '{PLAIN}'))) AS city_key, City, count(*) AS Loan_Count,
+             CAST(SUM(CAST(LoanAmount AS DECIMAL(18,2))) AS DOUBLE) AS Loan_Amount
+      FROM cleaned_loans GROUP BY State, City),
+w AS (SELECT *, count(*) OVER (PARTITION BY State, city_key) AS spellings,
+             Loan_Count / CAST(SUM(Loan_Count) OVER (PARTITION BY State, city_key) AS DOUBLE) AS share_of_city FROM c)
+SELECT * FROM w WHERE spellings > 1
+"""
+
 # The named jobs of this module.
 JOBS = [
     "state_totals",
@@ -574,4 +609,5 @@ JOBS = [
     "state_business_type_mix",
     "zip5_totals",
     "lender_name_variants",
+    "city_spelling_groups",
 ]

@@ -79,6 +79,7 @@ CASES = {
     "state_business_type_mix": (totals.state_business_type_mix, totals.STATE_BUSINESS_TYPE_MIX_SQL),
     "zip5_totals": (totals.zip5_totals, totals.ZIP5_TOTALS_SQL),
     "lender_name_variants": (totals.lender_name_variants, totals.LENDER_NAME_VARIANTS_SQL),
+    "city_spelling_groups": (totals.city_spelling_groups, totals.CITY_SPELLING_GROUPS_SQL),
 }
 
 

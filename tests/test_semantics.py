@@ -270,3 +270,18 @@ def test_five_digit_zip(spark):
     df = spark.createDataFrame([(z,) for z in zips], "Zip string")
     got = [r.z for r in df.select(five_digit_zip("Zip").alias("z")).collect()]
     assert got == ["07291", "07291", "00501", "12345", None, None, None]
+
+
+def test_spelling_key_folds_case_blanks_and_accents(spark):
+    from loanlens.functions import spelling_key
+
+    names = ["São Paulo", "SAO PAULO ", " sao paulo", "Cañon City", "CANON CITY", None]
+    df = spark.createDataFrame([(n,) for n in names], "City string")
+    got = [r.k for r in df.select(spelling_key("City").alias("k")).collect()]
+    assert got == ["SAO PAULO"] * 3 + ["CANON CITY"] * 2 + [None]
+
+
+def test_accent_mapping_is_position_by_position():
+    from loanlens.functions.text import ACCENTED, PLAIN
+
+    assert len(ACCENTED) == len(PLAIN) and len(set(ACCENTED)) == len(ACCENTED)
