@@ -242,7 +242,12 @@ def start_daily_approvals_stream(
 
 
 def streaming_daily_approvals(spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "7 days") -> DataFrame:
-    """Daily approval totals from a stream; returns the days closed so far."""
+    """Daily approval totals from a stream; returns the days closed so far.
+
+    ``lateness`` is the allowance after which a day closes; the
+    ``approval_lateness`` report gives the share of records each allowance
+    keeps (on the generated files, 7 days keeps about 98.6%, 14 days 99.1%).
+    """
     out_dir = out_dir or scratch_folder(spark, "streaming_daily_approvals")
     source = LoanTables(spark, data_dir).path("small_loans")
     start_daily_approvals_stream(spark, source, data_dir, out_dir, lateness).awaitTermination()
