@@ -246,7 +246,7 @@ def streaming_daily_approvals(spark: SparkSession, data_dir: str, out_dir: str |
 
     ``lateness`` is the allowance after which a day closes; the
     ``approval_lateness`` report gives the share of records each allowance
-    keeps (on the generated files, 7 days keeps about 98.6%, 14 days 99.1%).
+    keeps, so the allowance can be chosen from the data.
     """
     out_dir = out_dir or scratch_folder(spark, "streaming_daily_approvals")
     source = LoanTables(spark, data_dir).path("small_loans")
