@@ -41,24 +41,24 @@ def fingerprint(text: Column, gram_words: int = GRAM_WORDS, window_grams: int =
     so the smallest value of a window is its smallest hash and, among equal
     hashes, the rightmost.
     """
-    words = F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
+    words = F.array_remove(F.split(text, r"\s+"), "")
 
     def picked(w: Column) -> Column:
         grams = F.transform(
             F.slice(w, 1, F.greatest(F.size(w) - gram_words + 1, F.lit(1))),
-            lambda _, i: F.xxhash64(F.slice(w, i + 1, gram_words)).bitwiseAND(HASH_MASK).bitwiseOR(F.lit(POSITION_MASK) - i),
+            lambda word, i: F.xxhash64(word, *[F.get(w, i + k) for k in range(1, gram_words)])
+            .bitwiseAND(HASH_MASK)
+            .bitwiseOR(F.lit(POSITION_MASK) - i),
         )
-        return F.get(
+        return F.get(F.transform(F.array(grams), smallest), F.lit(0))
+
+    def smallest(g: Column) -> Column:
+        # least() passes over the missing hashes of a text shorter than a window.
+        return F.array_distinct(
             F.transform(
-                F.array(grams),
-                lambda g: F.array_distinct(
-                    F.transform(
-                        F.slice(g, 1, F.greatest(F.size(g) - window_grams + 1, F.lit(1))),
-                        lambda _, i: F.array_min(F.slice(g, i + 1, window_grams)),
-                    )
-                ),
-            ),
-            F.lit(0),
+                F.slice(g, 1, F.greatest(F.size(g) - window_grams + 1, F.lit(1))),
+                lambda first, i: F.least(first, *[F.get(g, i + k) for k in range(1, window_grams)]),
+            )
         )
 
     # One-element arrays bind the words and the hashes to a name, so neither
