@@ -85,16 +85,21 @@ class LetterModels:
         return at, known[at] == codes
 
     def cross_entropy(self, text: str | None) -> tuple[np.ndarray, int]:
-        """Bits per character under each language, and the number of characters."""
+        """Bits per character under each language, and the number of characters.
+
+        A repeated trigram counts with the root of its occurrences, so that a
+        line repeated many times does not decide alone.
+        """
         s = self.symbols(text).astype(np.int64)
         if len(s) < 3:
             return np.zeros(len(self.languages)), 0
         trigrams = (s[:-2] << 2 * CODE_BITS) | (s[1:-1] << CODE_BITS) | s[2:]
-        total = np.zeros(len(self.languages))
+        total, weight = np.zeros(len(self.languages)), 0.0
         for at in range(0, len(trigrams), 1 << 18):
             code, times = np.unique(trigrams[at : at + (1 << 18)], return_counts=True)
-            total += times @ self._log_chances(code)
-        return -total / len(trigrams), len(trigrams)
+            total += np.sqrt(times) @ self._log_chances(code)
+            weight += np.sqrt(times).sum()
+        return -total / weight, len(trigrams)
 
     def _log_chances(self, trigrams: np.ndarray) -> np.ndarray:
         """log2 chance of the last character given the two before; one column per language."""
