@@ -53,7 +53,7 @@ BASE = 1.2
 ESTIMATE_MARGIN = 0.16
 # Shingles compared in one task (8 bytes each); larger families are cut up.
 MAX_BLOCK_SHINGLES = 8_000_000
-# Band keys held by two or more documents, up to which they are broadcast.
+# Rows of 24 bytes up to which a written table of keys is broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
@@ -224,6 +224,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     known = sketched.where("set_key is not null and doc_id is not null")
     first = known.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     copied = store.write(first.where("n > 1").select("set_key", "first"), "copied_sets")
+    if copied.count() <= MAX_BROADCAST_KEYS:
+        copied = F.broadcast(copied)
     # Later copies of a set leave; classes without copies need no look-up.
     classes = known.join(copied, "set_key", "left").where("first is null or first = doc_id").select("doc_id", "n_shingles", "registers", "bands")
     links = _confirmed_links(documents, classes, _families(classes), shingle_words)
