@@ -17,6 +17,18 @@ from pyspark.sql import types as T
 from loanlens import schemas
 
 
+# How the published files are written; batch and streaming readers share it.
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -29,16 +41,7 @@ def read_csv(
     true (an extra pass over the files); otherwise every column is text.
     Columns are matched to the schema by position, as in the files.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-    )
+    reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

@@ -18,20 +18,27 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanlens import schemas
-from loanlens.operators.aggregates import MILLION, THOUSAND, dollars, exact_amount
+from loanlens.operators.aggregates import MILLION, THOUSAND, dollars, exact_sum
 from loanlens.operators.cleaning import classify_loans
-from loanlens.schemas import HIERARCHY_COLUMNS
+from loanlens.schemas import HIERARCHY_COLUMNS, HIERARCHY_FIELDS
+from loanlens.sources.csv import CSV_OPTIONS
 from loanlens.sources.store import scratch_folder
 from loanlens.sources.tables import INPUT_FORMAT, LoanTables
 
+# Files are taken however old they are: by default a stream skips those that
+# are a week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
+
 RAW_COLUMNS = [f.name for f in schemas.SMALL_LOANS.fields]
 
 
@@ -43,9 +50,9 @@ def loan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     with a header line when the session's ``loanlens.inputFormat`` is csv.
     """
     fmt = spark.conf.get(INPUT_FORMAT, "parquet").lower()
-    reader = spark.readStream.schema(schemas.SMALL_LOANS)
+    reader = spark.readStream.schema(schemas.SMALL_LOANS).option("maxFileAge", MAX_FILE_AGE)
     if fmt == "csv":
-        reader = reader.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        reader = reader.options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     name = path.rstrip("/").rsplit("/", 1)[-1]
@@ -75,6 +82,11 @@ def classify_stream(records: DataFrame, tables: LoanTables) -> DataFrame:
     )
 
 
+def _triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    """Stop when the present files are done, or keep running."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+
+
 def start_clean_stream(
     spark: SparkSession, source: str, lookups_dir: str, out_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
@@ -91,19 +103,25 @@ def start_clean_stream(
         .partitionBy("outcome")
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.queryName(f"clean_loans_{uuid.uuid4().hex[:8]}").start()
+    return _triggered(writer, available_now).queryName(f"clean_loans_{uuid.uuid4().hex[:8]}").start()
+
+
+def _written(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Everything the cleaning stream has written; its schema is declared, so that
+    a stream without any record gives an empty table."""
+    columns = [*schemas.SMALL_LOANS.fields, *HIERARCHY_FIELDS, T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())]
+    return spark.read.schema(T.StructType(columns)).parquet(os.path.join(out_dir, "loans"))
 
 
 def cleaned_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The cleaned rows written so far by the cleaning stream."""
-    rows = spark.read.parquet(os.path.join(out_dir, "loans"))
+    rows = _written(spark, out_dir)
     return rows.where(F.col("outcome") == "clean").select(*RAW_COLUMNS, *HIERARCHY_COLUMNS)
 
 
 def quarantine_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected records written so far, with their reasons."""
-    rows = spark.read.parquet(os.path.join(out_dir, "loans"))
+    rows = _written(spark, out_dir)
     return rows.where(F.col("outcome") == "rejected").select(*RAW_COLUMNS, "reject_reason")
 
 
@@ -129,7 +147,7 @@ def state_totals_stream(records: DataFrame, tables: LoanTables) -> DataFrame:
         .groupBy("State")
         .agg(
             F.count("LoanAmount").alias("Loan_Count"),
-            F.sum(exact_amount()).alias("_amount_exact"),
+            exact_sum().alias("_amount_exact"),
             F.sum("JobsRetained").alias("_jobs"),
         )
     )
@@ -145,7 +163,7 @@ def _scaled(df: DataFrame) -> DataFrame:
 
 
 def start_state_totals_stream(
-    spark: SparkSession, source: str, lookups_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, lookups_dir: str, out_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Start the running-totals stream.
 
@@ -163,24 +181,20 @@ def start_state_totals_stream(
         folder = os.path.join(snapshots, f"batch={batch_id:012d}", f"attempt=a{uuid.uuid4().hex[:12]}")
         _scaled(batch).coalesce(1).write.parquet(folder)
 
-    return (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", os.path.join(out_dir, "checkpoint")).foreachBatch(publish)
+    return _triggered(writer, available_now).start()
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The most recently published totals: one attempt of the newest micro-batch.
 
     Only attempts whose write completed hold rows; any complete attempt of a
-    micro-batch holds the same totals, so the first one by name is taken.
+    micro-batch holds the same totals, so the last one by name is taken.
     """
     snapshots = spark.read.parquet(os.path.join(out_dir, "snapshots"))
-    newest = snapshots.groupBy("batch").agg(F.min("attempt").alias("attempt")).orderBy(F.desc("batch")).limit(1)
-    return snapshots.join(F.broadcast(newest), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+    # Folder names alone tell the newest one; filtering by them prunes the scan.
+    newest = max(re.findall(r"/batch=(\d+)/attempt=(\w+)/", "\n".join(snapshots.inputFiles())), key=lambda f: (int(f[0]), f[1]))
+    return snapshots.where((F.col("batch") == int(newest[0])) & (F.col("attempt") == newest[1])).drop("batch", "attempt")
 
 
 def streaming_state_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -209,7 +223,7 @@ def daily_approvals_stream(records: DataFrame, tables: LoanTables, lateness: str
         .groupBy("_day")
         .agg(
             F.count("LoanAmount").alias("Loan_Count"),
-            F.sum(exact_amount()).alias("_amount_exact"),
+            exact_sum().alias("_amount_exact"),
             F.sum("JobsRetained").alias("_jobs"),
         )
     )
@@ -228,17 +242,17 @@ def start_daily_approvals_stream(
     out_dir: str,
     lateness: str = "7 days",
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Start the daily-approvals stream into an exactly-once Parquet sink."""
     days = daily_approvals_stream(loan_stream(spark, source, max_files_per_trigger), LoanTables(spark, lookups_dir), lateness)
-    return (
+    writer = (
         days.writeStream.format("parquet")
         .option("path", os.path.join(out_dir, "days"))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+    return _triggered(writer, available_now).start()
 
 
 def streaming_daily_approvals(spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "7 days") -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from loanlens import schemas
 from loanlens.operators import cleaning as C
 from loanlens.operators.aggregates import group_totals
-from loanlens.sources.tables import LoanTables
+from loanlens.sources.csv import CSV_OPTIONS
+from loanlens.sources.tables import INPUT_FORMAT, LoanTables
 from loanlens.streaming import jobs as S
 from tests.builders import loan
 from tests.oracle import assert_same_rows
@@ -119,3 +121,33 @@ def test_a_replayed_totals_batch_is_read_once(spark, odd_dir, scratch):
     t = LoanTables(spark, odd_dir)
     expected = group_totals(C.clean_loans(raw, *t.code_lookups()), ["State"])
     assert_same_rows(S.latest_snapshot(spark, out), expected.toArrow())
+
+
+def test_streams_take_old_files_and_quoted_text(spark, odd_dir, tmp_path):
+    """A file dated a month before the newest one still counts."""
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    lender = 'The "First", Bank'
+
+    def add(n, age_days):
+        before = set(os.listdir(source)) if os.path.isdir(source) else set()
+        rows = spark.createDataFrame([loan(lender=lender)] * n, schemas.SMALL_LOANS).coalesce(1)
+        rows.write.mode("append").options(**CSV_OPTIONS).csv(source)
+        for name in set(os.listdir(source)) - before:
+            then = time.time() - age_days * 86400
+            os.utime(os.path.join(source, name), (then, then))
+
+    spark.conf.set(INPUT_FORMAT, "csv")
+    try:
+        seen = []
+        for n, age in ((2, 0), (3, 30)):
+            add(n, age)
+            records = S.loan_stream(spark, source)
+            query = (
+                records.select("Lender", "CD").writeStream.format("parquet").option("path", out)
+                .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+            )
+            query.awaitTermination()
+            seen.append(spark.read.parquet(out).where((F.col("Lender") == lender) & (F.col("CD") == "AA-01")).count())
+        assert seen == [2, 5]
+    finally:
+        spark.conf.set(INPUT_FORMAT, "parquet")
