@@ -1,12 +1,11 @@
 """Group totals, shares and running totals.
 
-Money is summed exactly, as whole cents in a 64-bit integer, and turned into
-dollars only after the sum, so totals do not depend on the order in which
-partitions are combined, and the hot aggregation stays on primitive
-arithmetic inside generated code. (Amounts carry two decimals, so
-``rint(amount * 100)`` recovers the cents exactly; 2^63 cents is about
-9e16 dollars, and an overflow raises an error under ANSI mode rather than
-wrapping.) Every aggregation runs as a partial (map-side) and a final hash
+Money is summed exactly and turned into floating dollars only after the sum, so
+totals do not depend on the order in which partitions are combined. Amounts
+carry two decimals, so ``rint(amount * 100)`` recovers the cents; whole dollars
+and leftover cents are summed as two 64-bit integers, which keeps the hot
+aggregation on primitive arithmetic and holds up to 9e18 dollars, and are put
+together as a decimal afterwards. Every aggregation runs as a partial (map-side) and a final hash
 aggregate, so a key holding a large share of the rows is collapsed on each
 task before the shuffle.
 """
@@ -27,6 +26,14 @@ def exact_amount(column: str = "LoanAmount") -> Column:
     return F.when(~F.isnan(c), F.rint(c * F.lit(CENTS_PER_DOLLAR)).cast("bigint"))
 
 
+def exact_sum(column: str = "LoanAmount") -> Column:
+    """The summed amount in whole cents, as a decimal (null without any amount)."""
+    cents = exact_amount(column)
+    left_over = cents % F.lit(100)
+    whole_dollars = F.sum(((cents - left_over) / F.lit(CENTS_PER_DOLLAR)).cast("bigint"))
+    return (whole_dollars.cast("decimal(19,0)") * F.lit(100).cast("decimal(3,0)") + F.sum(left_over).cast("decimal(19,0)")).cast("decimal(24,0)")
+
+
 def dollars(cents: Column | str) -> Column:
     """Whole cents back to dollars, as a double."""
     c = F.col(cents) if isinstance(cents, str) else cents
@@ -50,7 +57,7 @@ def group_totals(
     """
     agg = df.groupBy(*keys).agg(
         F.count(amount).alias("Loan_Count"),
-        F.sum(exact_amount(amount)).alias("_amount_exact"),
+        exact_sum(amount).alias("_amount_exact"),
         F.sum(jobs).alias("_jobs"),
     )
     amount_dollars = dollars("_amount_exact")
@@ -94,7 +101,7 @@ def leader_share(df: DataFrame, group: str, member: str, amount: str = "LoanAmou
     group a ``min`` over ``(-sum, member)`` structs picks the leader, so a
     group holding a third of all rows is still reduced on every task.
     """
-    per_member = df.groupBy(group, member).agg(F.sum(exact_amount(amount)).alias("_amt"))
+    per_member = df.groupBy(group, member).agg(exact_sum(amount).alias("_amt"))
     per_group = per_member.groupBy(group).agg(
         F.min(F.struct((-F.col("_amt")).alias("neg"), F.col(member).alias("name"))).alias("_lead"),
         F.sum("_amt").alias("_total"),

@@ -1,12 +1,12 @@
 """How late records arrive, measured from the order of a file's rows.
 
 A row is late by the number of days between the latest approval date seen
-in any earlier row and its own date (0 when no earlier row is newer). That
-is a running maximum over the whole file, computed as a distributed prefix
-scan: rows are cut into fixed-size chunks by their position in the file; a
-window inside each chunk gives the maximum of the earlier rows of the chunk,
-and a small window over the per-chunk maxima gives the maximum of all
-earlier chunks. No window ever holds more than one chunk of rows.
+in any earlier row and its own date (0 when no earlier row is newer).
+
+The newest date seen before a row only depends on where each date first occurs.
+One aggregation finds those places, one per date; a running maximum over them
+gives the stretches of rows with the same newest date, and each row looks up its
+stretch in that small table. Rows are never shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.dimensions import materialize_bounded
 
-# Rows per chunk of a file: bounds the rows any one window sorts.
-CHUNK_ROWS = 1_000_000
-
 # Lateness bands in days: (order, label, lowest day, highest day).
 LATENESS_BANDS = [
     (1, "on time", 0, 0),
@@ -30,23 +27,24 @@ LATENESS_BANDS = [
 ]
 
 
-def arrival_lateness(rows: DataFrame, date_col: str = "DateApproved", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Each row's lateness in days against the rows before it in its file.
+def arrival_lateness(rows: DataFrame, date_col: str = "DateApproved") -> DataFrame:
+    """Each row's lateness in days against the rows before it.
 
     ``rows`` must carry ``_file`` and ``_pos`` (file path and position of the
     row in the file); files are taken in path order. Rows with a null date
     get a null lateness and do not count as seen.
     """
-    chunked = rows.withColumn("_chunk", F.floor(F.col("_pos") / F.lit(chunk_rows)))
-    in_chunk = Window.partitionBy("_file", "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = chunked.withColumn("_prior_in_chunk", F.max(date_col).over(in_chunk))
-    chunks = chunked.groupBy("_file", "_chunk").agg(F.max(date_col).alias("_chunk_max"))
-    earlier = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunks.select("_file", "_chunk", F.max("_chunk_max").over(earlier).alias("_prior_chunks"))
-    joined = with_prior.join(materialize_bounded(prefix, "arrival_chunks"), ["_file", "_chunk"], "left")
-    seen = F.greatest(F.col("_prior_in_chunk"), F.col("_prior_chunks"))
-    late = F.when(F.col(date_col).isNotNull(), F.greatest(F.coalesce(F.datediff(seen, F.col(date_col)), F.lit(0)), F.lit(0)))
-    return joined.withColumn("lateness_days", late).drop("_chunk", "_prior_in_chunk", "_prior_chunks")
+    place = F.struct("_file", "_pos")
+    firsts = rows.where(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("_date")).agg(F.min(place).alias("_from"))
+    order = Window.orderBy("_from")
+    stretches = materialize_bounded(
+        firsts.select("_from", F.lead("_from").over(order).alias("_until"), F.max("_date").over(order).alias("_newest")), "arrival_stretches"
+    )
+    within = (F.col("_from") < F.col("_place")) & (F.col("_until").isNull() | (F.col("_place") <= F.col("_until")))
+    joined = rows.withColumn("_place", place).join(stretches, within, "left")
+    behind = F.greatest(F.coalesce(F.datediff("_newest", date_col), F.lit(0)), F.lit(0))
+    late = F.when(F.col(date_col).isNotNull(), behind)
+    return joined.withColumn("lateness_days", late).drop("_place", "_from", "_until", "_newest")
 
 
 def lateness_bands(late: DataFrame) -> DataFrame:

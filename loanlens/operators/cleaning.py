@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.codes import industry_group_prefix, sector_prefix
-from loanlens.operators.dimensions import MAX_BROADCAST_ROWS
+from loanlens.operators.dimensions import MAX_BROADCAST_ROWS, bounded_broadcast
 from loanlens.operators.hierarchy import check_lookup_keys, industry_hierarchy
 from loanlens.schemas import HIERARCHY_COLUMNS
 
@@ -60,7 +60,7 @@ def _code_lookups(sector_codes: DataFrame, group_codes: DataFrame, industry_code
         {"sector_codes": sector_codes, "industry_group_codes": group_codes, "industry_codes": industry_codes},
         on_repeat,
     )
-    small = all(n <= MAX_BROADCAST_ROWS for n in counts.values()) if counts else True
+    small = bool(counts) and all(n <= MAX_BROADCAST_ROWS for n in counts.values())
     return counts, small
 
 
@@ -194,22 +194,22 @@ def add_hierarchy_codes(df: DataFrame, code: str = "NAICSCode") -> DataFrame:
 
 def join_sector(df: DataFrame, sector_codes: DataFrame) -> DataFrame:
     """Add the sector label on the two-digit code; loans without one are dropped."""
-    return df.join(F.broadcast(sector_codes), "NAICS_Sector_Code", "inner")
+    return df.join(bounded_broadcast(sector_codes), "NAICS_Sector_Code", "inner")
 
 
 def join_industry_group(df: DataFrame, group_codes: DataFrame) -> DataFrame:
     """Add the industry-group label on the four-digit code; unmatched loans are dropped."""
-    return df.join(F.broadcast(group_codes), "NAICS_Industry_Group_Code", "inner")
+    return df.join(bounded_broadcast(group_codes), "NAICS_Industry_Group_Code", "inner")
 
 
 def join_industry(df: DataFrame, industry_codes: DataFrame) -> DataFrame:
     """Add the industry label on the six-digit code; unmatched loans are dropped."""
-    return df.join(F.broadcast(industry_codes), "NAICSCode", "inner")
+    return df.join(bounded_broadcast(industry_codes), "NAICSCode", "inner")
 
 
 def restrict_to(df: DataFrame, allowed: DataFrame, key: str, broadcast_allowed: bool = True) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``allowed`` (a left semi-join)."""
     side = allowed.select(key)
     if broadcast_allowed:
-        side = F.broadcast(side)
+        side = bounded_broadcast(side)
     return df.join(side, key, "left_semi").select(*df.columns)

@@ -11,35 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.sources.store import TableStore, application_id
+from loanlens.sources.store import TableStore
 
 # Rows up to which a dimension is broadcast. A lookup row is well under
 # 200 bytes, so the broadcast table stays below about 40 MB.
 MAX_BROADCAST_ROWS = 200_000
 
 
-# Results of size and key checks of lookups, and locations of materialized
-# tables, per Spark application and input plan, so that a session running
-# many reports checks each lookup and cleans each raw file once. A table
-# whose files are replaced keeps its plan: call forget_checks() afterwards.
-SESSION_MEMO: dict[tuple, object] = {}
-
-
-def forget_checks() -> None:
-    """Check lookups and re-derive materialized tables on their next use."""
-    SESSION_MEMO.clear()
-
-
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``).
 
-    Meant for tables read from small files (lookups), whose count is cheap;
-    remembered per session and plan.
+    Meant for tables read from small files (lookups), whose count is cheap.
     """
-    key = ("rows", application_id(df.sparkSession), df.semanticHash(), max_rows)
-    if key not in SESSION_MEMO:
-        SESSION_MEMO[key] = df.limit(max_rows + 1).count()
-    return SESSION_MEMO[key] <= max_rows
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -36,9 +36,16 @@ def _band(digits: int | None) -> tuple[Column, Column]:
     return low95.alias("low95"), high95.alias("high95")
 
 
-def normal_fit(long_df: DataFrame, digits: int | None = 2) -> DataFrame:
-    """Per metric: n, mean, stddev, unrounded 0.001/0.999 quantiles, rounded 95% band."""
-    fit = long_df.groupBy("metric").agg(
+def normal_fit(long_df: DataFrame, digits: int | None = 2, metrics: list[str] | None = None) -> DataFrame:
+    """Per metric: n, mean, stddev, unrounded 0.001/0.999 quantiles, rounded 95% band.
+
+    Each of ``metrics`` gets a row even when it has no value (n is 0).
+    """
+    rows = long_df.select("metric", "value")
+    if metrics:
+        none = F.lit(None).cast("double").alias("value")
+        rows = rows.union(long_df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in metrics])), none))
+    fit = rows.groupBy("metric").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev")
     )
     return fit.select(

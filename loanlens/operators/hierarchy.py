@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.codes import industry_group_prefix, sector_prefix
-from loanlens.operators.dimensions import SESSION_MEMO, bounded_broadcast, is_small
-from loanlens.sources.store import application_id
+from loanlens.operators.dimensions import bounded_broadcast, is_small
 
 log = logging.getLogger(__name__)
 
@@ -86,56 +85,46 @@ class LookupKeyError(ValueError):
 def check_lookup_keys(tables: dict[str, DataFrame], on_repeat: str = "warn") -> dict[str, int]:
     """Check lookups before they label facts; warn or raise on repeated or null keys.
 
-    Returns the row count of each table. Each set of lookups is checked
-    once per Spark application (see ``dimensions.forget_checks``). One small job: the key columns of
+    Returns the row count of each table. One small job: the key columns of
     all tables are stacked and counted per table, and one row per table
     reaches the driver. ``on_repeat`` is ``"warn"``, ``"fail"`` or ``"skip"``.
     """
     if on_repeat == "skip":
         return {}
-    memo = _memo_key(tables)
-    if memo not in SESSION_MEMO:
-        keys = reduce(
-            DataFrame.unionByName,
-            [
-                df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("string").alias("key"))
-                for name, df in tables.items()
-            ],
-        )
-        rows = keys.groupBy("table_name").agg(
-            F.count(F.lit(1)).alias("row_count"), F.count("key").alias("keyed"), F.count_distinct("key").alias("distinct_keys")
-        ).collect()
-        problems = [
-            f"{r.table_name}: {r.keyed - r.distinct_keys} surplus and {r.row_count - r.keyed} null keys"
-            for r in rows
-            if r.keyed != r.distinct_keys or r.row_count != r.keyed
-        ]
-        SESSION_MEMO[memo] = ({r.table_name: r.row_count for r in rows}, problems)
-    counts, problems = SESSION_MEMO[memo]
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("string").alias("key"))
+            for name, df in tables.items()
+        ],
+    )
+    rows = keys.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("key").alias("keyed"), F.count_distinct("key").alias("distinct_keys")
+    ).collect()
+    problems = [
+        f"{r.table_name}: {r.keyed - r.distinct_keys} surplus and {r.row_count - r.keyed} null keys"
+        for r in rows
+        if r.keyed != r.distinct_keys or r.row_count != r.keyed
+    ]
     if problems:
         message = "repeated or null lookup keys would multiply or lose labelled rows: " + "; ".join(problems)
         if on_repeat == "fail":
             raise LookupKeyError(message)
         warnings.warn(message, stacklevel=2)
         log.warning(message)
-    return dict(counts)
-
-
-def _memo_key(tables: dict[str, DataFrame]) -> tuple:
-    first = next(iter(tables.values()))
-    app = application_id(first.sparkSession)
-    return ("keys", app, tuple((name, df.semanticHash()) for name, df in tables.items()))
+    return {r.table_name: r.row_count for r in rows}
 
 
 def unused_codes(loans: DataFrame, sector_codes: DataFrame, group_codes: DataFrame, industry_codes: DataFrame) -> DataFrame:
     """Lookup codes that no labelled loan carries: level, code, label.
 
-    The loans are reduced to their distinct (level, code) pairs first, a
-    map-side aggregation whose output is bounded by the number of codes,
-    so the anti-join only sees small inputs.
+    The loans are reduced to their distinct code triples first, which the number
+    of codes bounds, and only those are stacked by level.
     """
     used = (
-        loans.select(
+        loans.select("NAICS_Sector_Code", "NAICS_Industry_Group_Code", "NAICSCode")
+        .distinct()
+        .select(
             F.explode(
                 F.array(
                     F.struct(F.lit("sector").alias("level"), F.col("NAICS_Sector_Code").alias("code")),

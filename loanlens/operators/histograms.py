@@ -45,20 +45,18 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 10, group_cols:
     vals = df.select(*group_cols, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
     stats = _range_columns(vals.groupBy(*group_cols).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi")), bins)
     if group_cols:
-        ranges, small = materialize_bounded(stats, "histogram_ranges", with_flag=True)
+        ranges = materialize_bounded(stats, "histogram_ranges")
         binned = vals.join(ranges, group_cols, "inner")
     else:
         # A global range is one row: computed once, then read as a scalar.
-        ranges, small = materialize(stats, "histogram_range"), True
+        ranges = materialize(stats, "histogram_range")
         rng = ranges.select(F.struct("_lo", "_w").alias("r")).scalar()
         binned = vals.withColumn("_r", rng).select("_x", "_r._lo", "_r._w")
     counts = binned.groupBy(*group_cols, _bin_of(F.col("_x"), F.col("_lo"), F.col("_w"), bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("loan_count")
     )
     ranges_all = ranges.select(*group_cols, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    # The counts have at most ``bins`` rows per range row, so they are as
-    # bounded as the ranges.
-    out = ranges_all.join(F.broadcast(counts) if small else counts, [*group_cols, "bin"], "left")
+    out = ranges_all.join(counts, [*group_cols, "bin"], "left")
     return out.select(
         *group_cols,
         F.col("bin").cast("int").alias("bin"),

@@ -111,12 +111,17 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     de-duplicated with a partial aggregation, so each task ships at most
     one row per distinct value, whatever the skew of the data.
     """
+    # One missing value per column keeps the row of a column without any value.
+    none = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"), F.lit(None).cast("string").alias("value")
+    )
     return (
         _long_values(df, columns)
         .where(F.col("value").isNotNull())
+        .union(none)
         .distinct()
         .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
+        .agg(F.count("value").alias("distinct_values"))
     )
 
 
@@ -127,9 +132,10 @@ def approx_distinct_counts(df: DataFrame, columns: list[str], lg_config_k: int =
     sketch per column (2^lg_config_k buckets; relative standard error about
     1.04 / sqrt(2^lg_config_k), 0.8% at the default) and only the sketches
     are merged. The estimate is carried as a double.
+    Sketches pass over empty text, so every value gets a prefix.
     """
     agg = df.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)).alias(f"_d{i}") for i, c in enumerate(columns)]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_config_k)).alias(f"_d{i}") for i, c in enumerate(columns)]
     )
     rows = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("double").alias("distinct_estimate"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.text import strip_range_prefix
 from loanlens.operators import cleaning as C
 from loanlens.operators import hierarchy as H
-from loanlens.operators.aggregates import dollars, exact_amount, share_of_total
+from loanlens.operators.aggregates import dollars, exact_sum, share_of_total
 from loanlens.operators.dimensions import bounded_broadcast
 from loanlens.operators.profile import union_all
 from loanlens.plans.common import (
@@ -237,9 +237,9 @@ SELECT * FROM cleaned_loans WHERE State IN (SELECT State FROM state_business_cou
 def denominator_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of cleaned loans that the business-count join drops, per level, with their loans.
 
-    One pass over the loans: each loan is stacked once per level as
-    ``(level, group_value)``, aggregated with partial aggregation, and the
-    small aggregate is anti-joined with the stacked count labels.
+    One pass over the loans adds them up per state and industry; these few
+    groups are stacked once per level, added up again and anti-joined with the
+    stacked count labels.
     """
     t = LoanTables(spark, data_dir)
     loans = cleaned_small_loans(spark, data_dir)
@@ -249,14 +249,16 @@ def denominator_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         ("industry_group", "NAICS_Industry_Group", t.industry_group_business_counts()),
         ("industry", "NAICS_Industry", t.industry_business_counts()),
     ]
-    stacked = loans.select(
-        exact_amount().alias("_amt"),
+    grouped = loans.groupBy(*[key for _, key, _ in levels]).agg(F.count(F.lit(1)).alias("_n"), exact_sum().alias("_amt"))
+    stacked = grouped.select(
+        "_n",
+        "_amt",
         F.explode(
             F.array(*[F.struct(F.lit(level).alias("level"), F.col(key).alias("group_value")) for level, key, _ in levels])
         ).alias("lv"),
-    ).select("lv.level", "lv.group_value", "_amt")
+    ).select("lv.level", "lv.group_value", "_n", "_amt")
     totals = stacked.groupBy("level", "group_value").agg(
-        F.count(F.lit(1)).alias("Loan_Count"), dollars(F.sum("_amt")).alias("Loan_Amount")
+        F.sum("_n").alias("Loan_Count"), dollars(F.sum("_amt")).alias("Loan_Amount")
     )
     labels = union_all([counts.select(F.lit(level).alias("level"), F.col(key).alias("group_value")) for level, key, counts in levels])
     return totals.join(bounded_broadcast(labels), ["level", "group_value"], "left_anti")

@@ -6,46 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens import schemas
 from loanlens.operators.cleaning import clean_loans
-from loanlens.operators.dimensions import SESSION_MEMO
-from loanlens.sources.store import TableStore, application_id
+from loanlens.sources.store import TableStore
 from loanlens.sources.tables import LoanTables
 
 
-# Session setting: when "true" (the default), a report reads the cleaned
-# table that clean_loans (or clean_large_loans) wrote in this session, when
-# there is one, so it decodes only the columns it needs; otherwise, or when
-# "false", it derives the cleaned rows lazily from the raw file. A single
-# report therefore never pays for writing the whole cleaned table.
-REUSE_CLEANED = "loanlens.reuseCleanedTables"
-
-
-def _inputs(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, tuple, tuple]:
-    t = LoanTables(spark, data_dir)
-    raw, lookups = t.read(table), t.code_lookups()
-    key = ("cleaned", application_id(spark), raw.semanticHash(), *(d.semanticHash() for d in lookups))
-    return raw, lookups, key
-
-
 def _cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    raw, lookups, key = _inputs(spark, data_dir, table)
-    cleaned = clean_loans(raw, *lookups)
-    if spark.conf.get(REUSE_CLEANED, "true").lower() == "true" and key in SESSION_MEMO:
-        return spark.read.schema(cleaned.schema).parquet(SESSION_MEMO[key])
-    return cleaned
+    t = LoanTables(spark, data_dir)
+    return clean_loans(t.read(table), *t.code_lookups())
 
 
 def write_cleaned(spark: SparkSession, data_dir: str, table: str, store: TableStore | None = None) -> DataFrame:
-    """Write the cleaned ``table`` once and return the written table.
+    """Clean the raw ``table``, write the result and return the written table.
 
-    Without a ``store`` a table already written in this session is returned
-    as it is; the written location is remembered for later reports.
+    Each write task sorts its rows by state and industry code, so filters on
+    those columns skip most of a file.
     """
-    raw, lookups, key = _inputs(spark, data_dir, table)
-    cleaned = clean_loans(raw, *lookups)
-    if store is None and key in SESSION_MEMO:
-        return spark.read.schema(cleaned.schema).parquet(SESSION_MEMO[key])
-    path = (store or TableStore(spark)).save(cleaned, f"clean_{table}", spread=True, cluster_by=["State", "NAICSCode"])
-    SESSION_MEMO[key] = path
+    cleaned = _cleaned(spark, data_dir, table)
+    path = (store or TableStore(spark)).save(cleaned, f"clean_{table}", cluster_by=["State", "NAICSCode"])
     return spark.read.schema(cleaned.schema).parquet(path)
 
 

@@ -23,7 +23,7 @@ def _state_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_metric_normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal fit of each state ratio: mean, sample deviation, quantile bounds."""
-    return D.normal_fit(_state_long(spark, data_dir))
+    return D.normal_fit(_state_long(spark, data_dir), metrics=STATE_METRICS)
 
 
 def state_metric_normal_curve(spark: SparkSession, data_dir: str, samples: int = 1000) -> DataFrame:

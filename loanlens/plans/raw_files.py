@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.text import strip_range_prefix
-from loanlens.operators.arrival import CHUNK_ROWS, arrival_lateness, lateness_bands
+from loanlens.operators.arrival import arrival_lateness, lateness_bands
 from loanlens.operators import histograms as Hg
 from loanlens.operators import profile as P
 from loanlens.operators.dimensions import bounded_broadcast, is_small
@@ -195,7 +195,7 @@ FROM large_loans WHERE State IS NOT NULL AND LoanRange IS NOT NULL GROUP BY Stat
 """
 
 
-def approval_lateness(spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def approval_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late small-loan records arrive in the published file: rows per band of
     days behind the newest approval date already seen, with the share of rows
     a lateness allowance of each band would keep (for choosing the streaming
@@ -206,7 +206,7 @@ def approval_lateness(spark: SparkSession, data_dir: str, chunk_rows: int = CHUN
     rows = tables.small_loans().select(
         "DateApproved", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos")
     )
-    return lateness_bands(arrival_lateness(rows, chunk_rows=chunk_rows))
+    return lateness_bands(arrival_lateness(rows))
 
 # The named jobs of this module.
 JOBS = [

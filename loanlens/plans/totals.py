@@ -10,7 +10,7 @@ from loanlens.operators.aggregates import (
     MILLION,
     THOUSAND,
     dollars,
-    exact_amount,
+    exact_sum,
     group_totals,
     leader_share,
     running_sum,
@@ -341,6 +341,9 @@ def large_loan_band_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: exact dollars of cleaned small loans, and the range of dollars
     of cleaned large loans implied by their bands, with the large share of each.
 
+    ``large_without_band`` counts the large loans whose band cannot be read;
+    they are missing from the dollar bounds.
+
     Both cleaned files are stacked and aggregated per state in one pass
     (partial aggregation on every task), with no join.
     """
@@ -350,7 +353,7 @@ def large_loan_band_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "State",
             F.lit(1).alias("_small"),
-            exact_amount().alias("_cents"),
+            F.col("LoanAmount"),
             F.lit(0).alias("_large"),
             F.lit(None).cast("double").alias("_low"),
             F.lit(None).cast("double").alias("_high"),
@@ -359,7 +362,7 @@ def large_loan_band_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
             cleaned_large_loans(spark, data_dir).select(
                 "State",
                 F.lit(0).alias("_small"),
-                F.lit(None).cast("bigint").alias("_cents"),
+                F.lit(None).cast("double").alias("LoanAmount"),
                 F.lit(1).alias("_large"),
                 low.alias("_low"),
                 high.alias("_high"),
@@ -368,8 +371,9 @@ def large_loan_band_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_state = stacked.groupBy("State").agg(
         F.sum("_small").alias("_sc"),
-        F.sum("_cents").alias("_cents"),
+        exact_sum().alias("_cents"),
         F.sum("_large").alias("_lc"),
+        F.count_if((F.col("_large") == 1) & F.col("_low").isNull()).alias("_unread"),
         F.sum("_low").alias("_low"),
         F.sum("_high").alias("_high"),
     )
@@ -385,6 +389,7 @@ def large_loan_band_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         la_high.alias("large_amount_high"),
         F.try_divide(la_low, sa + la_low).alias("large_share_low"),
         F.try_divide(la_high, sa + la_high).alias("large_share_high"),
+        F.col("_unread").alias("large_without_band"),
     )
 
 
@@ -404,12 +409,12 @@ def _band_bound_sql(group: int) -> str:
 LARGE_LOAN_BAND_ESTIMATES_SQL = f"""
 WITH {CLEANED_LOANS_CTE}, {cleaned_cte("large_loans", "cleaned_large")},
 s AS (SELECT State, count(*) AS n, CAST(SUM(CAST(LoanAmount AS DECIMAL(18,2))) AS DOUBLE) AS amt FROM cleaned_loans GROUP BY State),
-l AS (SELECT State, count(*) AS n, SUM({_band_bound_sql(1)}) AS lo, SUM({_band_bound_sql(2)}) AS hi FROM cleaned_large GROUP BY State),
+l AS (SELECT State, count(*) AS n, SUM({_band_bound_sql(1)}) AS lo, SUM({_band_bound_sql(2)}) AS hi, count(*) FILTER (WHERE ({_band_bound_sql(1)}) IS NULL) AS unread FROM cleaned_large GROUP BY State),
 b AS (SELECT COALESCE(s.State, l.State) AS State, COALESCE(s.n, 0) AS small_count, COALESCE(s.amt, 0.0) AS small_amount,
-             COALESCE(l.n, 0) AS large_count, COALESCE(l.lo, 0.0) AS large_amount_low, COALESCE(l.hi, 0.0) AS large_amount_high
+             COALESCE(l.n, 0) AS large_count, COALESCE(l.lo, 0.0) AS large_amount_low, COALESCE(l.hi, 0.0) AS large_amount_high, COALESCE(l.unread, 0) AS unread
       FROM s FULL OUTER JOIN l ON s.State = l.State)
-SELECT *, large_amount_low / NULLIF(small_amount + large_amount_low, 0) AS large_share_low,
-       large_amount_high / NULLIF(small_amount + large_amount_high, 0) AS large_share_high
+SELECT * EXCLUDE (unread), large_amount_low / NULLIF(small_amount + large_amount_low, 0) AS large_share_low,
+       large_amount_high / NULLIF(small_amount + large_amount_high, 0) AS large_share_high, unread AS large_without_band
 FROM b
 """
 
@@ -487,11 +492,12 @@ SELECT *, state_share / national_share AS mix_index FROM s
 def zip5_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled totals per five-digit postal code (leading zeros restored, suffix
     dropped), with the number of spellings found for it; beside the
-    exact-text zip_totals."""
-    loans = cleaned_small_loans(spark, data_dir).withColumn("Zip5", five_digit_zip("Zip")).where(F.col("Zip5").isNotNull())
+    exact-text zip_totals. Loans whose code cannot be read share a row without
+    code, so all cleaned loans are counted."""
+    loans = cleaned_small_loans(spark, data_dir).withColumn("Zip5", five_digit_zip("Zip"))
     # One pass: totals per (five-digit code, spelling), then per code.
     per_spelling = loans.groupBy("Zip5", "Zip").agg(
-        F.count("LoanAmount").alias("_n"), F.sum(exact_amount()).alias("_cents"), F.sum("JobsRetained").alias("_jobs")
+        F.count("LoanAmount").alias("_n"), exact_sum().alias("_cents"), F.sum("JobsRetained").alias("_jobs")
     )
     per_code = per_spelling.groupBy("Zip5").agg(
         F.sum("_n").alias("_n"), F.sum("_cents").alias("_cents"), F.sum("_jobs").alias("_jobs"), F.count(F.lit(1)).alias("_s")
@@ -510,7 +516,7 @@ WITH {CLEANED_LOANS_CTE},
 z AS (SELECT *, CASE WHEN regexp_matches(Zip, '^([0-9]{{1,5}})(-[0-9]{{4}})?$')
                      THEN lpad(regexp_extract(Zip, '^([0-9]{{1,5}})(-[0-9]{{4}})?$', 1), 5, '0') END AS Zip5
       FROM cleaned_loans)
-SELECT Zip5, {SCALED_TOTALS_SQL}, count(DISTINCT Zip) AS spellings FROM z WHERE Zip5 IS NOT NULL GROUP BY Zip5
+SELECT Zip5, {SCALED_TOTALS_SQL}, count(DISTINCT Zip) AS spellings FROM z GROUP BY Zip5
 """
 
 

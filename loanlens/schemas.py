@@ -64,6 +64,15 @@ INDUSTRY_BUSINESS_COUNTS = T.StructType(
     [T.StructField("NAICS_Industry", T.StringType()), T.StructField("NAICS_Industry_Count", T.LongType())]
 )
 
+STATE_SECTOR_BUSINESS_COUNTS = T.StructType(
+    [
+        T.StructField("State", T.StringType()),
+        T.StructField("NAICS_Sector", T.StringType()),
+        T.StructField("NAICS_State_Sector_Count", T.LongType()),
+    ]
+)
+STATE_POPULATION = T.StructType([T.StructField("State", T.StringType()), T.StructField("Population", T.LongType())])
+
 # Every table a data folder may hold, by file stem.
 TABLES: dict[str, T.StructType] = {
     "small_loans": SMALL_LOANS,
@@ -75,16 +84,19 @@ TABLES: dict[str, T.StructType] = {
     "sector_business_counts": SECTOR_BUSINESS_COUNTS,
     "industry_group_business_counts": INDUSTRY_GROUP_BUSINESS_COUNTS,
     "industry_business_counts": INDUSTRY_BUSINESS_COUNTS,
+    "state_sector_business_counts": STATE_SECTOR_BUSINESS_COUNTS,
+    "state_population": STATE_POPULATION,
 }
 
 # Columns added by labelling, in output order.
-HIERARCHY_COLUMNS = [
-    "NAICS_Sector_Code",
-    "NAICS_Sector",
-    "NAICS_Industry_Group_Code",
-    "NAICS_Industry_Group",
-    "NAICS_Industry",
+HIERARCHY_FIELDS = [
+    T.StructField("NAICS_Sector_Code", T.IntegerType()),
+    T.StructField("NAICS_Sector", T.StringType()),
+    T.StructField("NAICS_Industry_Group_Code", T.IntegerType()),
+    T.StructField("NAICS_Industry_Group", T.StringType()),
+    T.StructField("NAICS_Industry", T.StringType()),
 ]
+HIERARCHY_COLUMNS = [f.name for f in HIERARCHY_FIELDS]
 
 # Demographic columns whose non-response is the literal answer below.
 DEMOGRAPHIC_COLUMNS = ["RaceEthnicity", "Gender", "Veteran"]

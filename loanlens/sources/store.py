@@ -16,11 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def application_id(spark: SparkSession) -> str:
-    """The running application's id, from the session configuration."""
-    return spark.conf.get("spark.app.id")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
@@ -40,19 +35,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Spread a table produced by fewer tasks than the session has cores.
-
-    A small input (one file, one row group) is read by one task, and a table
-    written from it would again be read by one task in every later report.
-    Such a table is spread evenly (round-robin) over the default parallelism
-    before it is written; a table from a large, many-file input already has
-    more partitions than cores and is written as it is, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 class TableStore:
     """Writes named tables as Parquet and reads them back.
 
@@ -73,21 +55,17 @@ class TableStore:
         df: DataFrame,
         name: str,
         partition_by: list[str] | None = None,
-        spread: bool = False,
         cluster_by: list[str] | None = None,
     ) -> str:
         """Write ``df`` as table ``name``; return the folder written.
 
-        For tables that many later jobs scan: ``spread`` applies
-        :func:`spread_across_cores` first, and ``cluster_by`` sorts each
+        For tables that many later jobs scan, ``cluster_by`` sorts each
         task's rows by those columns (a local sort, no shuffle), which makes
         the files smaller and gives their row groups narrow value ranges, so
         filters on those columns skip most of them.
         """
         path = self.location(name)
-        out = spread_across_cores(df) if spread else df
-        if cluster_by:
-            out = out.sortWithinPartitions(*cluster_by)
+        out = df.sortWithinPartitions(*cluster_by) if cluster_by else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -43,20 +43,19 @@ def _brute_force(days):
     return out
 
 
-@pytest.mark.parametrize("chunk_rows", [7, 64, 1_000_000])
-def test_lateness_equals_a_running_maximum(spark, ordered_file, chunk_rows):
+def test_lateness_equals_a_running_maximum(spark, ordered_file):
     folder, days = ordered_file
     rows = spark.read.schema(schemas.SMALL_LOANS).parquet(os.path.join(folder, "small_loans.parquet")).select(
         "DateApproved", "LoanAmount", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos")
     )
-    got = arrival_lateness(rows, chunk_rows=chunk_rows).orderBy("_pos").select("lateness_days").toPandas()["lateness_days"]
+    got = arrival_lateness(rows).orderBy("_pos").select("lateness_days").toPandas()["lateness_days"]
     want = _brute_force(days)
     assert [None if pd.isna(x) else int(x) for x in got] == want
 
 
 def test_bands_add_up(spark, ordered_file):
     folder, days = ordered_file
-    bands = approval_lateness(spark, folder, chunk_rows=16).orderBy("band_order").collect()
+    bands = approval_lateness(spark, folder).orderBy("band_order").collect()
     want = _brute_force(days)
     dated = [x for x in want if x is not None]
     assert sum(b.loans for b in bands) == len(dated)

@@ -50,14 +50,11 @@ def test_csv_tables_give_the_parquet_results(spark, odd_dir, csv_dir, job):
 
 
 def test_csv_stream_gives_the_cleaned_table(spark, odd_dir, csv_dir):
-    from loanlens.plans.common import REUSE_CLEANED
     from loanlens.streaming import jobs as S
 
-    spark.conf.set(REUSE_CLEANED, "false")
     expected = cleaning.clean_loans(spark, odd_dir).toArrow()
     spark.conf.set(INPUT_FORMAT, "csv")
     try:
         assert_same_rows(S.streaming_clean_loans(spark, csv_dir), expected)
     finally:
         spark.conf.set(INPUT_FORMAT, "parquet")
-        spark.conf.set(REUSE_CLEANED, "true")

@@ -8,13 +8,22 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens import schemas
 from loanlens.operators import cleaning as C
 from loanlens.operators.aggregates import group_totals
 from loanlens.plans import cleaning as PC
 from loanlens.plans import distribution, raw_files, scorecards, totals
 from loanlens.sources.tables import LoanTables
+from tests.builders import loan
 from tests.oracle import assert_same_rows
 
+# Made-up code lookups with one industry.
+LOOKUPS = {
+    "sector_codes": [(54, "Professional")],
+    "industry_group_codes": [(5411, "Legal")],
+    "industry_codes": [(541110, "Lawyers")],
+}
+
 
 def plan_text(df) -> str:
     buf = io.StringIO()
@@ -28,10 +37,9 @@ def test_clean_and_rejected_rows_are_exactly_the_raw_rows(spark, odd_dir):
     raw = t.small_loans()
     clean = C.clean_loans(raw, *t.code_lookups()).select(*raw.columns)
     rejects = C.rejected_loans(C.classify_loans(raw, *t.code_lookups())).drop("reject_reason")
-    # The cleaned rows carry the filled flag; compare with the raw rows filled the same way.
-    both = clean.unionByName(rejects.where(F.col("NonProfit").isNotNull() | F.lit(True)))
-    raw_filled_for_clean = raw.count()
-    assert both.count() == raw_filled_for_clean
+    # The cleaned rows carry the filled flag, so all rows are compared filled.
+    filled = {"NonProfit": "N"}
+    assert_same_rows(clean.unionByName(rejects).fillna(filled), raw.fillna(filled).toArrow(), rel=0.0, abs_tol=0.0)
     funnel = {r.stage: r for r in PC.cleaning_funnel(spark, odd_dir).collect()}
     assert sum(r.rows_lost for r in funnel.values()) == funnel["raw"].rows_kept - funnel["final_null_drop"].rows_kept
     assert funnel["final_null_drop"].rows_kept == clean.count()
@@ -83,22 +91,26 @@ def test_labelling_is_one_broadcast_join_without_python(spark, odd_dir):
     assert "partial_count" in plan or "partial_sum" in plan
 
 
-def test_reports_read_only_their_columns_of_the_cleaned_table(spark, odd_dir):
-    PC.clean_loans(spark, odd_dir)
-    plan = plan_text(totals.state_totals(spark, odd_dir))
-    assert "ReadSchema: struct<LoanAmount:double,State:string,JobsRetained:int>" in plan
-    assert "Join" not in plan.split("\n\n")[0]
+def test_cleaning_and_reports_see_files_added_to_the_input(spark, tmp_path):
+    folder = str(tmp_path)
+    for name, rows in LOOKUPS.items():
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
 
+    def add(n):
+        rows = spark.createDataFrame([loan(amount=100.25)] * n, schemas.SMALL_LOANS)
+        rows.write.mode("append").parquet(f"{folder}/small_loans.parquet")
 
-def test_lazy_cleaning_gives_the_same_reports(spark, odd_dir):
-    from loanlens.plans.common import REUSE_CLEANED
+    add(2)
+    assert PC.clean_loans(spark, folder).count() == 2
+    add(3)
+    assert PC.clean_loans(spark, folder).count() == 5
+    assert [r.Loan_Count for r in totals.state_totals(spark, folder).collect()] == [5]
 
-    reused = totals.state_sector_totals(spark, odd_dir).toArrow()
-    spark.conf.set(REUSE_CLEANED, "false")
-    try:
-        assert_same_rows(totals.state_sector_totals(spark, odd_dir), reused, rel=0.0, abs_tol=0.0)
-    finally:
-        spark.conf.set(REUSE_CLEANED, "true")
+
+def test_writing_the_cleaned_table_moves_no_loan_rows(spark, odd_dir):
+    t = LoanTables(spark, odd_dir)
+    tree = plan_text(C.clean_loans(t.small_loans(), *t.code_lookups())).split("\n\n")[0]
+    assert "Exchange hashpartitioning" not in tree and "RoundRobin" not in tree
 
 
 def test_raw_scans_read_only_the_columns_they_need(spark, odd_dir):
@@ -123,10 +135,8 @@ def test_lender_concentration_uses_no_window(spark, odd_dir):
     ],
 )
 def test_reports_on_scorecards_scan_the_loans_once(spark, odd_dir, job):
-    tree = plan_text(job(spark, odd_dir)).split("\n\n")[0]
-    scans = [line for line in tree.splitlines() if "Scan parquet" in line]
-    # One scan of the cleaned loans and one of the business counts.
-    assert len(scans) == 2
+    plan = plan_text(job(spark, odd_dir))
+    assert plan.count("small_loans.parquet]") == 1
 
 
 def test_global_histogram_scans_the_raw_file_once_after_its_range(spark, odd_dir):

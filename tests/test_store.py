@@ -13,7 +13,7 @@ def test_each_store_writes_a_new_folder_and_keeps_the_rows(spark, odd_dir, scrat
     raw = LoanTables(spark, odd_dir).small_loans()
     first, second = TableStore(spark, root=scratch), TableStore(spark, root=scratch)
     a = first.save(raw, "loans")
-    b = second.save(raw, "loans", spread=True, cluster_by=["State", "NAICSCode"])
+    b = second.save(raw, "loans", cluster_by=["State", "NAICSCode"])
     assert a != b and os.path.isdir(a) and os.path.isdir(b)
     expected = raw.toArrow()
     assert_same_rows(spark.read.parquet(a), expected, rel=0.0, abs_tol=0.0)
