@@ -80,7 +80,8 @@ def exchange_clusters(pairs: np.ndarray, n_words: int, classes: int, rounds: int
             k = np.arange(classes)
             same = table[k, k]
             gain += f(same + after[k] + before[k] + twice) - f(same + after[k]) - f(same + before[k]) + f(same)
-            rows, columns = table.sum(1)[:classes], table.sum(0)[:classes]
+            # Class totals count what leads to and follows the word, wherever it goes.
+            rows, columns = (table.sum(1) + before)[:classes], (table.sum(0) + after)[:classes]
             gain -= f(rows + after.sum() + twice) - f(rows) + f(columns + before.sum() + twice) - f(columns)
             new = int(gain.argmax())
             moved += new != old
