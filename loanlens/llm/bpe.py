@@ -27,7 +27,7 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 # How byte-level vocabularies cut text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Entries a worker remembers, of pieces and of token pairs.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
+# Documents handed back to Spark at a time.
+RETURNED_ROWS = 200
 # Longer pieces are encoded anew each time.
 LONGEST_REMEMBERED = 64
 
@@ -185,37 +187,24 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def encoder(spark: SparkSession, content: str):
-    """A function from a text column to a column of token ids (array<int>)."""
-    shared = spark.sparkContext.broadcast(content)
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _vocabulary(shared.value)
-        for batch in texts:
-            yield pd.Series([vocabulary.encode(t or "") for t in batch], dtype=object)
-
-    return encode
-
-
-def decoder(spark: SparkSession, content: str):
-    """A function from a column of token ids to the text they spell."""
-    shared = spark.sparkContext.broadcast(content)
+def encode_documents(documents: DataFrame, content: str) -> DataFrame:
+    """``doc_id``, ``token_ids`` and the text ``decoded`` from them, by the
+    vocabulary in ``content``."""
+    shared = documents.sparkSession.sparkContext.broadcast(content)
 
-    @F.pandas_udf("string")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
-        for batch in ids:
-            yield pd.Series([vocabulary.decode(i.tolist() if i is not None else ()) for i in batch], dtype=object)
-
-    return decode
-
-
-def encode_documents(documents: DataFrame, content: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and the text ``decoded`` from them."""
-    spark = documents.sparkSession
-    encoded = documents.select("doc_id", encoder(spark, content)("text").alias("token_ids"))
-    return encoded.select("doc_id", "token_ids", decoder(spark, content)("token_ids").alias("decoded"))
+        for batch in batches:
+            # Results go back in small parts, as ids take more room than text.
+            for at in range(0, len(batch), RETURNED_ROWS):
+                part = batch.slice(at, RETURNED_ROWS)
+                ids = [vocabulary.encode(t.as_py() or "") for t in part.column("text")]
+                decoded = [vocabulary.decode(i) for i in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], ["doc_id", "token_ids", "decoded"]
+                )
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, token_ids array<int>, decoded string")
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:
