@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding <table>.parquet files")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
-    every = sub.add_parser("run-all", help="clean once, then write every report")
+    every = sub.add_parser("run-all", help="write every report")
     every.add_argument("data_dir")
     every.add_argument("out_dir", help="new folder; each report goes to <out_dir>/<job>")
     args = parser.parse_args(argv)
@@ -39,8 +39,6 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "run-all":
         spark = SparkSession.builder.appName("loanlens run-all").getOrCreate()
-        # Cleaning first: every later report in this session reads the
-        # written cleaned tables.
         order = ["clean_loans", "clean_large_loans"] + sorted(n for n in catalog if n not in ("clean_loans", "clean_large_loans"))
         for name in order:
             if name.startswith("streaming_"):
