@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import cleaning, comparisons, distribution, raw_files, scorecards, totals
+from loanlens.plans import borrowers, cleaning, comparisons, distribution, raw_files, scorecards, totals
 from loanlens.streaming import jobs as streaming
 
-_MODULES = [raw_files, cleaning, totals, scorecards, comparisons, distribution]
+_MODULES = [raw_files, cleaning, totals, scorecards, comparisons, borrowers, distribution]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -53,10 +53,7 @@ LOAD_LARGE_LOANS_SQL = "SELECT * FROM large_loans"
 
 
 def clean_loans(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Build and write the cleaned, industry-labelled loan table every report reads.
-
-    Reports run later in the same session read the written table.
-    """
+    """Build, write and return the cleaned, industry-labelled loan table."""
     return write_cleaned(spark, data_dir, "small_loans", store)
 
 
