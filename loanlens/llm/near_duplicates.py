@@ -8,15 +8,18 @@ similarity of at least 0.8; linked documents form groups.
    a register's hashes over the set. Registers of two parts of a set merge by
    taking the larger value, and those of similar sets tend to be equal.
 2. Documents with equal sets are one class; only its smallest id goes on.
-3. The registers are cut into bands. Documents that agree in a band are linked
-   to the smallest id there, and the components of these links are families:
-   whatever is similar enough lies in one family (a link at exactly 0.8 is
-   missed with a probability of about one in a million).
-4. Each family's texts meet once. Sketches give the likeliest similarity of a
-   pair, and pairs that may reach the threshold are compared on full sets,
-   walking from document to document so that members already linked are not
-   compared again. A family beyond a task's memory is cut into blocks, and
-   each pair of blocks is compared in its own task.
+3. The registers are cut into bands. Documents similar enough agree in a band (a
+   link at exactly 0.8 is missed with a probability of about one in a million).
+   The smallest document of each band value is a centre, and every other document
+   first meets the centre that it shares most bands with. A group of very many
+   copies is dealt over many tasks this way, each with the same centre, and
+   becomes one component without comparing its members in pairs.
+4. Only bands whose documents are not yet in one component are left. These make
+   up families, whose texts meet in blocks that fit into a task. Blocks of the same
+   component never meet each other.
+5. In a task, sketches give the likeliest similarity of a pair, and pairs that
+   may reach the threshold are compared on full sets, walking from document to
+   document so that members already linked are not compared again.
 
 Words are runs of characters other than white space; A-Z count as a-z.
 
@@ -51,8 +54,11 @@ BASE = 1.2
 # Pairs whose likeliest similarity is this far below the threshold are not
 # compared in full: six standard errors of the estimate.
 ESTIMATE_MARGIN = 0.16
-# Shingles compared in one task (8 bytes each); larger families are cut up.
-MAX_BLOCK_SHINGLES = 8_000_000
+# Shingles (8 bytes each) that meet a centre in one task, beside its own.
+STAR_SHINGLES = 50_000
+# Shingles of one block; larger families are cut up. At this size comparing two
+# blocks takes about as long as moving and hashing their texts.
+MAX_BLOCK_SHINGLES = 100_000
 # Rows of 24 bytes up to which a written table of keys is broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -144,16 +150,68 @@ def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """(``id``, ``component``) of the documents that agree with another in a band."""
-    store = TableStore(classes.sparkSession)
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a written table, to be broadcast if it is small."""
+    table = TableStore(df.sparkSession).write(df, name)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table
+
+
+def _band_members(classes: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` and the smallest document there (``first``) for every
+    band value that several documents have."""
     banded = classes.select("doc_id", F.explode("bands").alias("key"))
-    shared = store.write(
-        banded.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first"), "shared_bands"
+    shared = banded.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return banded.join(_written(shared.select("key", "first"), "shared_bands"), "key")
+
+
+def _stars(classes: DataFrame, members: DataFrame) -> DataFrame:
+    """Every document beside the one that it shares most bands with, of the
+    smallest in each: ``id``, ``registers`` and the ``part`` in which they are
+    compared."""
+    common = members.where("doc_id != first").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
+    centres = common.groupBy("doc_id").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("centre"))
+    around = TableStore(classes.sparkSession).write(classes.select("doc_id", "n_shingles", "registers").join(centres, "doc_id"), "star_members")
+    blocks = F.least(F.count("*"), F.ceil(F.sum("n_shingles") / STAR_SHINGLES)).alias("blocks")
+    stars = _written(around.groupBy("centre").agg(blocks), "stars")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    outer = around.join(stars, "centre").select(F.col("doc_id").alias("id"), "registers", F.concat_ws(":", "centre", block).alias("part"))
+    inner = classes.join(stars, F.col("doc_id") == F.col("centre")).select(
+        F.col("doc_id").alias("id"), "registers", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "centre"
+    )
+    return outer.union(inner.select("id", "registers", F.concat_ws(":", "centre", "block").alias("part")))
+
+
+def _families(classes: DataFrame, members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Documents that may still be similar to one outside their component in
+    ``linked``: ``id``, ``registers`` and each ``part`` in which it is compared."""
+    component = F.coalesce("component", "doc_id").alias("known")
+    placed = members.join(linked, F.col("doc_id") == F.col("id"), "left").select("doc_id", "key", "first", component)
+    unsettled = placed.groupBy("key").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low != high").select("key")
+    pairs = members.join(_written(unsettled, "unsettled_bands"), "key").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    families = connected_components(pairs).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+    open_ = (
+        classes.select("doc_id", "n_shingles", "registers")
+        .join(families, "doc_id")
+        .join(linked, F.col("doc_id") == F.col("id"), "left")
+        .select("doc_id", "n_shingles", "registers", "family", component)
+    )
+    open_ = TableStore(classes.sparkSession).write(open_, "family_members")
+
+    # A component that fills a block has blocks of its own; the others share some.
+    sizes = open_.groupBy("family", "known").agg(F.sum("n_shingles").alias("size"))
+    large = F.when(F.col("size") > MAX_BLOCK_SHINGLES, F.col("known").cast("string")).otherwise("")
+    homes = _written(sizes.select("family", "known", "size", large.alias("home")), "family_components")
+    blocks = _written(homes.groupBy("family", "home").agg(F.ceil(F.sum("size") / MAX_BLOCK_SHINGLES).alias("blocks")), "family_blocks")
+    others = blocks.select("family", F.col("home").alias("other_home"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    own = F.concat_ws(":", "home", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    other = F.concat_ws(":", "other_home", "block")
+    return (
+        open_.join(homes.drop("size"), ["family", "known"])
+        .join(blocks, ["family", "home"])
+        .join(F.broadcast(others) if others.count() <= MAX_BROADCAST_KEYS else others, "family")
+        .where("home = '' or home != other_home")
+        .select(F.col("doc_id").alias("id"), "registers", F.concat_ws("|", "family", F.least(own, other), F.greatest(own, other)).alias("part"))
     )
-    if shared.count() <= MAX_BROADCAST_KEYS:
-        shared = F.broadcast(shared)
-    return connected_components(banded.join(shared, "key").where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
 def spanning_links(sets: list[np.ndarray], registers: np.ndarray, percent: int = MIN_SIMILARITY_PERCENT) -> list[tuple[int, int]]:
@@ -185,18 +243,10 @@ def spanning_links(sets: list[np.ndarray], registers: np.ndarray, percent: int =
     return links
 
 
-def _confirmed_links(documents: DataFrame, classes: DataFrame, families: DataFrame, shingle_words: int) -> DataFrame:
-    """Links (``a``, ``b``) between similar documents of the same family."""
-    members = classes.select("doc_id", "n_shingles", "registers").join(families, F.col("doc_id") == F.col("id"))
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / MAX_BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    placed = (
-        members.select("id", "component", "registers")
-        .join(blocks, "component")
-        .select("id", "component", "registers", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("id", "component", "registers", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
-    )
-    placed = TableStore(documents.sparkSession).write(placed, "family_members")
+def _confirmed_links(documents: DataFrame, placed: DataFrame, shingle_words: int) -> DataFrame:
+    """Written links (``a``, ``b``) between similar documents of the same part."""
+    store = TableStore(documents.sparkSession)
+    placed = store.write(placed, "compared_documents")
     if placed.count() <= MAX_BROADCAST_KEYS // 10:
         placed = F.broadcast(placed)
 
@@ -207,13 +257,8 @@ def _confirmed_links(documents: DataFrame, classes: DataFrame, families: DataFra
         links = spanning_links([shingles(t, shingle_words) for t in group["text"]], registers)
         return pd.DataFrame({"a": [ids[x] for x, _ in links], "b": [ids[y] for _, y in links]}, dtype="int64")
 
-    return (
-        documents.select("doc_id", "text")
-        .join(placed, F.col("doc_id") == F.col("id"))
-        .select("id", "component", "block_a", "block_b", "registers", "text")
-        .groupBy("component", "block_a", "block_b")
-        .applyInPandas(compare, "a long, b long")
-    )
+    texts = documents.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("id")).select("id", "part", "registers", "text")
+    return store.write(texts.groupBy("part").applyInPandas(compare, "a long, b long"), "confirmed_links")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -228,8 +273,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         copied = F.broadcast(copied)
     # Later copies of a set leave; classes without copies need no look-up.
     classes = known.join(copied, "set_key", "left").where("first is null or first = doc_id").select("doc_id", "n_shingles", "registers", "bands")
-    links = _confirmed_links(documents, classes, _families(classes), shingle_words)
-    groups = connected_components(links)
+    members = _band_members(classes)
+    linked = connected_components(_confirmed_links(documents, _stars(classes, members), shingle_words))
+    further = _confirmed_links(documents, _families(classes, members, linked), shingle_words)
+    groups = connected_components(linked.select(F.col("id").alias("a"), F.col("component").alias("b")).union(further))
     of_class = F.coalesce("first", "doc_id")
     found = (
         sketched.join(copied, "set_key", "left")
