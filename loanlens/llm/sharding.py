@@ -1,9 +1,11 @@
 """Cut a corpus into shards that all hold the same mixture of sources.
 
 Rows are shuffled within their source by a seeded hash. A row's fractional rank
-is its place there over the size of the source, so sorting all rows by it
-interleaves the sources in proportion, and equal cuts of that order give every
-shard the corpus's mixture. Shards differ by one row at most.
+is its place there, plus an offset from 0 to 1 that is the source's own, over the
+size of the source. Sorting all rows by it interleaves the sources in proportion,
+and equal cuts of that order give every shard the corpus's mixture. The offset, a
+seeded hash of the source, spreads sources of few rows over all shards. Shards
+differ by one row at most.
 
 Both orders are found without ordering a whole source, or the table, in one task:
 rows fall into many small bins by hash (then by fractional rank), bins are
@@ -65,7 +67,9 @@ def interleave(documents: DataFrame, shards: int = SHARDS, seed: int = SEED) ->
     # The hash as a number from 0 to 1, in the hash's own order.
     spread = (F.col("shuffled") / 2.0**64 + 0.5) * bins
     within = _ranked(rows, ["source"], F.floor(spread), ["shuffled", "row"], "rank")
-    fraction = (F.col("rank") + 0.5) / F.col("in_source")
+    # 52 bits, so that the offset and the fraction stay below 1.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 12) / 2.0**52
+    fraction = F.least((F.col("rank") + offset) / F.col("in_source"), F.lit(1 - 2.0**-53))
     placed = within.join(sizes, "source").withColumn("fraction", fraction).withColumn("all", F.lit(0))
     ordered = _ranked(placed, ["all"], F.floor(F.col("fraction") * bins), ["fraction", "shuffled", "row"], "position")
     # Shard s takes the positions from ceil(s * total / shards) on.

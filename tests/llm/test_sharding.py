@@ -42,3 +42,12 @@ def test_bins_do_not_change_the_result(spark, monkeypatch):
         monkeypatch.setattr(sharding, "BIN_ROWS", bin_rows)
         found.append({r["doc_id"]: (r["shard"], r["slot"]) for r in sharding.interleave(docs).collect()})
     assert found[0] == found[1]
+
+
+@pytest.mark.parametrize("rows_each", [1, 2])
+def test_small_sources_spread_over_all_shards(spark, rows_each):
+    # Half of the rows are of one large source, the others of many small ones.
+    small = F.concat(F.lit("site"), F.floor(F.col("id") / (2 * rows_each)))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") % 2 == 0, "large").otherwise(small).alias("source"))
+    large = Counter(r["shard"] for r in sharding.interleave(docs).collect() if r["source"] == "large")
+    assert all(abs(large[k] - 250) < 50 for k in range(sharding.SHARDS))
