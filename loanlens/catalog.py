@@ -6,10 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.plans import borrowers, cleaning, comparisons, distribution, raw_files, scorecards, totals
+from loanlens.plans import borrowers, cleaning, comparisons, distribution, lenders, patterns, raw_files, scorecards, sizes, totals
+from loanlens.streaming import feed
 from loanlens.streaming import jobs as streaming
 
-_MODULES = [raw_files, cleaning, totals, scorecards, comparisons, borrowers, distribution]
+_MODULES = [raw_files, cleaning, totals, scorecards, comparisons, borrowers, distribution, sizes, lenders, patterns, feed]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

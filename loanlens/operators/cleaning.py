@@ -94,17 +94,19 @@ def classify_loans(
     industry_codes: DataFrame,
     on_repeated_key: str = "warn",
     with_labels: bool = False,
+    checked: list[str] | None = None,
 ) -> DataFrame:
     """Every raw row, unchanged, with ``reject_reason``: null when the row is kept,
     else the first rule it fails (see ``REJECT_REASONS``). ``with_labels`` adds
-    the two codes and three labels (null where the lookup has none)."""
+    the two codes and three labels (null where the lookup has none). ``checked``
+    names the columns that must be filled, by default all."""
     _, small = _code_lookups(sector_codes, group_codes, industry_codes, on_repeated_key)
 
     def dim(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
     raw_columns = raw.columns
-    filled_check = [c for c in raw_columns if c != "NonProfit"]
+    filled_check = [c for c in checked or raw_columns if c != "NonProfit"]
     sectors = dim(sector_codes.select(F.col("NAICS_Sector_Code").alias("_sector_key"), F.col("NAICS_Sector").alias("_sector_label")))
     groups = dim(
         group_codes.select(

@@ -62,11 +62,13 @@ def _complete_sql(columns: list[str], amount: bool) -> str:
     return " AND ".join(checks)
 
 
-def cleaned_cte(table: str = "small_loans", name: str = "cleaned_loans") -> str:
-    """A CTE applying the cleaning rules literally: fill, drop, three inner joins, drop."""
-    columns = SMALL_COLUMNS if table == "small_loans" else LARGE_COLUMNS
-    select_raw = ", ".join("COALESCE(NonProfit, 'N') AS NonProfit" if c == "NonProfit" else c for c in columns)
-    out = ", ".join(f"l.{c}" for c in columns)
+def cleaned_cte(table: str = "small_loans", name: str = "cleaned_loans", further: str | None = None) -> str:
+    """A CTE applying the cleaning rules literally: fill, drop, three inner joins, drop.
+    A ``further`` column is kept beside those of the loans."""
+    columns = LARGE_COLUMNS if table == "large_loans" else SMALL_COLUMNS
+    kept = [further, *columns] if further else columns
+    select_raw = ", ".join("COALESCE(NonProfit, 'N') AS NonProfit" if c == "NonProfit" else c for c in kept)
+    out = ", ".join(f"l.{c}" for c in kept)
     return f"""{name} AS (
   SELECT {out}, s.NAICS_Sector_Code, s.NAICS_Sector, g.NAICS_Industry_Group_Code,
          g.NAICS_Industry_Group, i.NAICS_Industry
@@ -74,7 +76,7 @@ def cleaned_cte(table: str = "small_loans", name: str = "cleaned_loans") -> str:
                TRY_CAST(substr(CAST(NAICSCode AS VARCHAR), 1, 2) AS INTEGER) AS _sc,
                TRY_CAST(substr(CAST(NAICSCode AS VARCHAR), 1, 4) AS INTEGER) AS _gc
         FROM {table}
-        WHERE {_complete_sql(columns, table == "small_loans")}) l
+        WHERE {_complete_sql(columns, table != "large_loans")}) l
   JOIN sector_codes s ON l._sc = s.NAICS_Sector_Code
   JOIN industry_group_codes g ON l._gc = g.NAICS_Industry_Group_Code
   JOIN industry_codes i ON l.NAICSCode = i.NAICSCode

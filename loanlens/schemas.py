@@ -27,6 +27,9 @@ _LOAN_COMMON = [
 
 SMALL_LOANS = T.StructType([T.StructField("LoanAmount", T.DoubleType())] + _LOAN_COMMON)
 
+# Small loans as a daily feed delivers them.
+LOAN_FEED = T.StructType([T.StructField("DateReceived", T.DateType()), *SMALL_LOANS.fields])
+
 LARGE_LOANS = T.StructType(
     [
         T.StructField("LoanRange", T.StringType()),
@@ -77,6 +80,7 @@ STATE_POPULATION = T.StructType([T.StructField("State", T.StringType()), T.Struc
 TABLES: dict[str, T.StructType] = {
     "small_loans": SMALL_LOANS,
     "large_loans": LARGE_LOANS,
+    "loan_feed": LOAN_FEED,
     "sector_codes": SECTOR_CODES,
     "industry_group_codes": INDUSTRY_GROUP_CODES,
     "industry_codes": INDUSTRY_CODES,

@@ -42,7 +42,9 @@ MAX_FILE_AGE = "36500d"
 RAW_COLUMNS = [f.name for f in schemas.SMALL_LOANS.fields]
 
 
-def loan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def loan_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: T.StructType = schemas.SMALL_LOANS
+) -> DataFrame:
     """A stream of raw small-loan records from the files at ``path``.
 
     ``path`` is a folder that receives new files, or a single file (then its
@@ -50,7 +52,7 @@ def loan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     with a header line when the session's ``loanlens.inputFormat`` is csv.
     """
     fmt = spark.conf.get(INPUT_FORMAT, "parquet").lower()
-    reader = spark.readStream.schema(schemas.SMALL_LOANS).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     if max_files_per_trigger:
@@ -70,11 +72,13 @@ def _is_single_file(spark: SparkSession, path: str, fmt: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
 
 
-def classify_stream(records: DataFrame, tables: LoanTables) -> DataFrame:
-    """Each record with its outcome: cleaned and labelled, or rejected with a reason."""
-    classified = classify_loans(records, *tables.code_lookups(), with_labels=True)
+def classify_stream(records: DataFrame, tables: LoanTables, extra: list[str] | None = None) -> DataFrame:
+    """Each record with its outcome: cleaned and labelled, or rejected with a reason.
+    Columns in ``extra`` are passed on and play no part in the rules."""
+    classified = classify_loans(records, *tables.code_lookups(), with_labels=True, checked=RAW_COLUMNS)
     kept = F.col("reject_reason").isNull()
     return classified.select(
+        *(extra or []),
         *[F.when(kept, F.coalesce(F.col(c), F.lit("N"))).otherwise(F.col(c)).alias(c) if c == "NonProfit" else c for c in RAW_COLUMNS],
         *HIERARCHY_COLUMNS,
         "reject_reason",
