@@ -13,8 +13,6 @@ _RANDOM = np.random.Generator(np.random.PCG64(20240607))
 _BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # The white space that separates words: space and the controls from tab to return.
 SEPARATORS = [0x20, *range(0x09, 0x0E)]
-IS_SEPARATOR = np.zeros(256, bool)
-IS_SEPARATOR[SEPARATORS] = True
 CASED = _BYTES.copy()
 CASED[SEPARATORS] = 0
 # A-Z count as a-z.
@@ -42,7 +40,7 @@ def _powers(n: int, known: list[np.ndarray] = [np.ones(1, np.uint64)]) -> np.nda
 
 
 def _hash_piece(data: np.ndarray, values: np.ndarray) -> np.ndarray:
-    gap = IS_SEPARATOR[data]
+    gap = (values == 0)[data]
     starts = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
     if not len(starts):
         return np.zeros(0, np.uint64)
@@ -55,14 +53,17 @@ def _hash_piece(data: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str | None, values: np.ndarray = UNCASED) -> np.ndarray:
     """Hashes of the words of ``text`` in order; A-Z count as a-z unless
-    ``values`` is ``CASED``. A null text has none."""
+    ``values`` is ``CASED``. A null text has none.
+
+    ``values`` has a number per byte value, 0 for those that separate words.
+    """
     data = np.frombuffer((text or "").encode(), np.uint8)
     if len(data) <= CHUNK_BYTES:
         return _hash_piece(data, values)
     pieces, at = [], 0
     while at < len(data):
         end = at + CHUNK_BYTES
-        while end < len(data) and not (gaps := np.flatnonzero(IS_SEPARATOR[data[end : end + CHUNK_BYTES]])).size:
+        while end < len(data) and not (gaps := np.flatnonzero((values == 0)[data[end : end + CHUNK_BYTES]])).size:
             end += CHUNK_BYTES
         end = end + int(gaps[0]) if end < len(data) else len(data)
         pieces.append(_hash_piece(data[at:end], values))
