@@ -10,7 +10,9 @@ whose members give up some probability to words never seen.
 
 Counts cover the whole training part of the corpus and grow with it. Workers look
 up frequent words, whose number is bounded, in an array; the few other words of
-each text are joined with the full table of words and their classes.
+each text are joined with the full table of words and their classes. A bit table of
+fixed size tells which of these may have joined a class, so that the many words that
+occur once or twice take no part in finding classes.
 
 Tokens are the words of a text (A-Z as a-z) and one end mark.
 
@@ -25,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,8 @@ CLUSTERED_WORDS = 1_000
 CLASSES = 40
 # Occurrences from which on any further word joins one of these classes.
 LEAST_COUNT = 5
+# Bits, as a power of two, of the table of further words that may join a class.
+MARK_BITS = 27
 # Low bits of a word's hash that make room for a class beside the word, on either side.
 SIDE_BITS = 7
 EXCHANGE_ROUNDS = 5
@@ -120,6 +125,25 @@ class ClassModel:
         return self.train_tokens + ADDED * (self.distinct + 1)
 
 
+class MarkedWords:
+    """A set of hashed words that may also seem to hold a few others (a Bloom filter)."""
+
+    def __init__(self, words: DataFrame | None = None):
+        self.bits = np.zeros(1 << (MARK_BITS - 6), np.int64)
+        if words is not None:
+            places = F.array(*[F.shiftright("key", by).bitwiseAND((1 << MARK_BITS) - 1) for by in (0, MARK_BITS)])
+            marked = words.select(F.explode(places).alias("at")).groupBy(F.shiftright("at", 6).alias("cell"))
+            found = marked.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at").bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
+            self.bits[found.column("cell").to_numpy()] = found.column("bits").to_numpy()
+
+    def hold(self, keys: np.ndarray) -> np.ndarray:
+        held = np.ones(len(keys), bool)
+        for by in (0, MARK_BITS):
+            at = (keys >> np.uint64(by)).astype(np.int64) & ((1 << MARK_BITS) - 1)
+            held &= (self.bits[at >> 6] >> (at & 63)) & 1 == 1
+        return held
+
+
 def _class_vocabulary(keys: np.ndarray, n: np.ndarray) -> SortedTable:
     top = np.lexsort((keys, -n))
     top = top[keys[top] != END][:CLUSTERED_WORDS]
@@ -171,9 +195,10 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     others = counts.where(~is_frequent).withColumn("class", F.lit(rare_class))
     # Whether words outside the array may have a class of their own.
     classed_others = n_words > 0 and least > LEAST_COUNT
+    marked = spark.sparkContext.broadcast(MarkedWords(counts.where(~is_frequent & (F.col("n") >= LEAST_COUNT)) if classed_others else None))
     if n_words:
         table = member.T @ pairs @ member
-        placed = _place_words(texts, SortedTable(keys, of_word, (symbol == rare) & (n >= LEAST_COUNT)), table, classed_others)
+        placed = _place_words(texts, SortedTable(keys, of_word, (symbol == rare) & (n >= LEAST_COUNT)), table, marked)
         placed = TableStore(spark).write(placed, "word_classes")
         word = F.shiftleft(F.shiftright("key", SIDE_BITS), SIDE_BITS)
         found = counts.where(is_frequent & (F.col("n") >= LEAST_COUNT)).withColumn("word", word).join(placed, "word").select("key", "class").toArrow()
@@ -192,7 +217,11 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
 
     def classes_of(words: np.ndarray) -> np.ndarray:
         at, known = lookup.value.find(words)
-        return np.where(known, lookup.value.values[0][at], -1 if classed_others else rare_class)
+        classes = np.full(len(words), rare_class)
+        classes[known] = lookup.value.values[0][at[known]]
+        unknown = np.flatnonzero(~known)
+        classes[unknown[marked.value.hold(words[unknown])]] = -1
+        return classes
 
     def class_pairs(text: str | None) -> np.ndarray:
         path = np.concatenate([[end_class], classes_of(word_hashes(text)), [end_class]])
@@ -213,7 +242,7 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
         open_rows = texts.select("text").mapInArrow(work, f"others {OPEN_PLACES}").where(F.size("others") > 0)
         open_rows = TableStore(spark).write(open_rows.withColumn("row", F.monotonically_increasing_id()), "open_places")
         steps_taken = F.array(F.struct(F.col("left"), F.col("class").alias("right")), F.struct(F.col("class").alias("left"), F.col("after").alias("right")))
-        taken = _settled(open_rows, others, rare_class).select(F.explode(steps_taken).alias("s")).where("s.right >= 0")
+        taken = _settled(open_rows, others.where(F.col("class") != rare_class), rare_class).select(F.explode(steps_taken).alias("s")).where("s.right >= 0")
         for left, right, times in taken.groupBy("s.left", "s.right").count().collect():
             table[left, right] += times
     follows = _follows(table)
@@ -247,12 +276,12 @@ def _follows(table: np.ndarray) -> np.ndarray:
     return (table + FOLLOWER_WEIGHT * usual) / (table.sum(1, keepdims=True) + FOLLOWER_WEIGHT)
 
 
-def _place_words(texts: DataFrame, known_words: SortedTable, table: np.ndarray, place_others: bool) -> DataFrame:
+def _place_words(texts: DataFrame, known_words: SortedTable, table: np.ndarray, marked: Broadcast[MarkedWords]) -> DataFrame:
     """``word`` (a hash without its low bits) and the ``class`` that makes the
     text around the word likeliest.
 
     ``known_words`` has a class per word and whether to place the word; words
-    that it lacks are placed if ``place_others``. ``table`` counts class pairs
+    that it lacks are placed if they are ``marked``. ``table`` counts class pairs
     of the core, its last two classes being those of other words and the end.
     """
     shared = texts.sparkSession.sparkContext.broadcast(known_words)
@@ -267,7 +296,9 @@ def _place_words(texts: DataFrame, known_words: SortedTable, table: np.ndarray,
         of_word, wanted = shared.value.values
         at, known = shared.value.find(words)
         path = np.concatenate([[end_class], np.where(known, of_word[at], classes), [end_class]])
-        chosen = np.where(known, wanted[at], place_others)
+        chosen = known & wanted[at]
+        unknown = np.flatnonzero(~known)
+        chosen[unknown] = marked.value.hold(words[unknown])
         word = (words[chosen] >> np.uint64(SIDE_BITS)) << np.uint64(SIDE_BITS)
         return np.concatenate([word | path[:-2][chosen].astype(np.uint64), word | (path[2:][chosen] + size).astype(np.uint64)])
 
