@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import read_table
+from loanlens.sources.store import TableStore
 
 FILTERS = "ABCDE"
 SAME_TEXT = 1 << FILTERS.index("E")
@@ -62,6 +63,8 @@ def failure_cells(documents: DataFrame, labels: DataFrame, part: str = "source")
         F.coalesce(F.bool_or(F.col("quality") == 1), F.lit(False)).alias("good"), F.coalesce(F.bool_or(F.col("toxic") == 1), F.lit(False)).alias("toxic")
     )
     rows = rows.join(marks, "doc_id", "left").na.fill(False, ["good", "toxic"])
+    # Written, as two sums follow, and the texts should be read once.
+    rows = TableStore(documents.sparkSession).write(rows, "filter_failures")
     # Every document is first taken for a copy; then the first one of each text is put right.
     # Both are plain sums and minima, so a text copied into very many documents needs no sort.
     cell = F.struct("part", "mask", "good", "toxic")
