@@ -30,6 +30,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +48,19 @@ END_ID = 0
 # Text of a shard, ids of a block, and text encoded at a time.
 SHARD_BYTES = 64 << 20
 BLOCK_IDS = 2 << 20
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 # A pair becomes a rule if at least one of so many pairs of the block is this one.
 PAIRS_PER_RULE = 4096
 # Rules are nested this deep at most, which bounds the work for reading a single id.
 LEVELS = 8
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 
 FORMAT = (
     "shard int, block int, first_rule int, n_ids long, rules binary, lengths binary, symbols binary, symbol_bytes int, "
     "doc_ids array<long>, starts array<long>"
 )
+# How byte-level vocabularies write a blank.
+BLANK = "\u0120"
 WHITE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]"
 
 
@@ -84,13 +87,20 @@ class Encoder:
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
     def _places(self, words: list[str]) -> np.ndarray:
         new = [w for w in dict.fromkeys(words) if w not in self.places]
+        # A blank and ASCII letters are a single piece, which the model takes as it is.
+        plain = [w for w in new if w[:1] == " " and w[1:].isalpha() and w.isascii()]
+        other = [w for w in new if not (w[:1] == " " and w[1:].isalpha() and w.isascii())]
         if new:
-            ids, lengths = self._encode(new)
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            tokenize = self.tokenizer.model.tokenize
+            found = [[t.id for t in tokenize(BLANK + w[1:])] for w in plain]
+            ids, lengths = self._encode(other)
+            ids = np.concatenate([np.fromiter(chain.from_iterable(found), np.uint32), ids])
+            lengths = np.concatenate([np.fromiter(map(len, found), np.int64, len(found)), lengths])
+            self.places.update(zip([*plain, *other], range(len(self.places), len(self.places) + len(new))))
             self.ids = [np.concatenate([*self.ids, ids])]
             self.lengths = [np.concatenate([*self.lengths, lengths])]
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
