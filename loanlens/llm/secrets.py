@@ -13,7 +13,8 @@ example; one that stays with a few is treated as a live credential. ``bare``
 spans are reported only when they are live.
 
 The texts are scanned once; the small table of spans is written to the shared
-folder, and hashes, counts and decisions are derived from it.
+folder, and counts and decisions are derived from it. It holds hashes, never a
+credential itself.
 
 Defined results: a null or empty text has no spans; a null owner counts as one
 unnamed owner; repeated document rows are scanned and reported one by one.
@@ -21,6 +22,8 @@ unnamed owner; repeated document rows are scanned and reported one by one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,37 +41,61 @@ KINDS = ("assign", "access", "hex", "bare")
 MAX_LIVE_REPOSITORIES = 10
 MASK = "[SECRET]"
 
-SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
+SPAN = "array<struct<start:int,rank:int,end:int,value_hash:string>>"
+# Matches handled at a time. Growing an array copies it, so long lists of matches are
+# built from short ones, and the time per match stays the same.
+AT_ONCE = 400
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_parts(items: Column) -> Column:
+    """``items`` cut into arrays of ``AT_ONCE``."""
+    last = F.floor((F.size(items) - 1) / AT_ONCE).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * AT_ONCE + 1, F.lit(AT_ONCE)))
 
 
-def _spans(text: Column, pattern: str, kind: str, value_of=lambda match: match) -> Column:
-    """Leftmost non-overlapping matches with code point offsets.
+def _spans(text: Column, pattern: str, kind: str, value_of: Callable = lambda m: m, wanted: Callable = lambda v: F.lit(True)) -> Column:
+    """Leftmost non-overlapping matches with code point offsets and the hash of what
+    ``value_of`` finds in them; only values that are ``wanted``.
 
     Splitting by the pattern gives the text between the matches, so running
     lengths of both give every offset.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
     none = F.array().cast(SPAN)
 
     def add(found: Column, piece: Column) -> Column:
         start = found["end"] + F.length(piece["gap"])
         end = start + F.length(piece["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), value_of(piece["match"]).alias("value"))
-        grown = F.when(piece["match"].isNull(), found["spans"]).otherwise(F.concat(found["spans"], F.array(span)))
+        value = value_of(piece["match"])
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.sha2(value, 256).alias("value_hash"))
+        grown = F.when(piece["match"].isNotNull() & wanted(value), F.concat(found["spans"], F.array(span))).otherwise(found["spans"])
         return F.struct(F.coalesce(end, start).alias("end"), grown.cast(SPAN).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("end"), none.alias("spans"))
-    return F.when(F.size(matches) == 0, none).otherwise(F.aggregate(pieces, first, add, lambda found: found["spans"]))
+    def add_part(found: Column, part: Column) -> Column:
+        first = F.struct(found["end"].alias("end"), none.alias("spans"))
+        return _bound(
+            F.aggregate(part, first, add), lambda own: F.struct(own["end"].alias("end"), F.concat(found["parts"], F.array(own["spans"])).alias("parts"))
+        )
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+
+    def located(matches: Column) -> Column:
+        pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
+        all_parts = _bound(pieces, lambda p: F.aggregate(_in_parts(p), start, add_part, lambda found: F.flatten(found["parts"])))
+        return F.when(F.size(matches) == 0, none).otherwise(all_parts)
+
+    return _bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
 def candidate_spans(text: Column) -> Column:
     """Every span of ``text`` that may be a secret, by start, then kind."""
     text = F.coalesce(text, F.lit(""))
-    assign = F.filter(_spans(text, ASSIGN, "assign", lambda m: F.regexp_extract(m, ASSIGN, 2)), lambda s: F.length(s["value"]) >= MIN_ASSIGNED_CHARS)
-    bare = F.filter(
-        _spans(text, BARE, "bare"), lambda s: s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]") & s["value"].rlike("[0-9]")
-    )
+    assign = _spans(text, ASSIGN, "assign", lambda m: F.regexp_extract(m, ASSIGN, 2), lambda v: F.length(v) >= MIN_ASSIGNED_CHARS)
+    bare = _spans(text, BARE, "bare", wanted=lambda v: v.rlike("[A-Z]") & v.rlike("[a-z]") & v.rlike("[0-9]"))
     return F.array_sort(F.concat(assign, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"), bare))
 
 
@@ -93,7 +120,7 @@ def scan(documents: DataFrame, repository: str = "source", owner: str | None = N
 def ownership(scanned: DataFrame) -> DataFrame:
     """Per hashed value, its distinct repositories and owners in the corpus."""
     held = scanned.select("repository", "owner", F.explode("spans").alias("s")).select(
-        F.sha2(F.col("s.value"), 256).alias("value_hash"),
+        "s.value_hash",
         F.coalesce("repository", F.lit("")).alias("repository"),
         F.coalesce("owner", F.lit("")).alias("owner"),
     )
@@ -109,7 +136,7 @@ def find_secrets(documents: DataFrame, repository: str = "source", owner: str |
     """One row per document row: ``row``, ``doc_id``, ``text_hash`` and ``spans``
     (structs of start, rank, end, n_repositories, n_owners, live), sorted."""
     scanned = scan(documents, repository, owner)
-    located = scanned.select("row", F.explode("spans").alias("s")).select("row", "s.start", "s.rank", "s.end", F.sha2(F.col("s.value"), 256).alias("value_hash"))
+    located = scanned.select("row", F.explode("spans").alias("s")).select("row", "s.start", "s.rank", "s.end", "s.value_hash")
     live = F.col("n_repositories") <= MAX_LIVE_REPOSITORIES
     decided = (
         located.join(ownership(scanned), "value_hash")
@@ -137,23 +164,42 @@ def mask_secrets(documents: DataFrame, repository: str = "source", owner: str |
     )
     text = documents["text"]
     joined = documents.join(masks, documents["doc_id"].eqNullSafe(F.col("__row_id")) & (F.xxhash64(text) == F.col("__text_hash")), "left")
+    clean = F.when(F.col("__spans").isNull(), text).otherwise(_masked(text, F.col("__spans")))
+    return joined.select(*[clean.alias(c) if c == "text" else documents[c] for c in documents.columns])
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with each of ``spans`` (by start) replaced by the mark.
 
-    def cut(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        inside = span["start"] < done["end"]
-        return F.struct(
-            F.greatest(done["end"], span["end"]).alias("end"),
-            F.when(inside, done["text"]).otherwise(F.concat(done["text"], between, F.lit(MASK))).alias("text"),
+    The text is taken apart as the spans go on, so that no span has to be looked for
+    from the beginning.
+    """
+
+    def cut_part(done: Column, part: Column) -> Column:
+        end = F.greatest(done["end"], F.array_max(F.transform(part, lambda s: s["end"])))
+        piece = F.substring(done["rest"], F.lit(1), end - done["end"])
+
+        def cut(own: Column, span: Column) -> Column:
+            between = F.substring(own["piece"], own["end"] - done["end"] + 1, span["start"] - own["end"])
+            inside = span["start"] < own["end"]
+            return F.struct(
+                F.greatest(own["end"], span["end"]).alias("end"),
+                own["piece"].alias("piece"),
+                F.when(inside, own["text"]).otherwise(F.concat(own["text"], between, F.lit(MASK))).alias("text"),
+            )
+
+        first = F.struct(done["end"].alias("end"), piece.alias("piece"), F.lit("").alias("text"))
+        return _bound(
+            F.aggregate(part, first, cut),
+            lambda own: F.struct(
+                own["end"].alias("end"),
+                F.substring(done["rest"], own["end"] - done["end"] + 1, F.length(done["rest"])).alias("rest"),
+                F.concat(done["texts"], F.array(own["text"])).alias("texts"),
+            ),
         )
 
-    masked = F.aggregate(
-        "__spans",
-        F.struct(F.lit(0).alias("end"), F.lit("").alias("text")),
-        cut,
-        lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text))),
-    )
-    clean = F.when(F.col("__spans").isNull(), text).otherwise(masked)
-    return joined.select(*[clean.alias(c) if c == "text" else documents[c] for c in documents.columns])
+    start = F.struct(F.lit(0).alias("end"), text.alias("rest"), F.array().cast("array<string>").alias("texts"))
+    return F.aggregate(_in_parts(spans), start, cut_part, lambda done: F.concat(F.array_join(done["texts"], ""), done["rest"]))
 
 
 def _listed(spans: Column) -> Column:
