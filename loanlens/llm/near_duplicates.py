@@ -287,10 +287,31 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _with_own_ids(documents: DataFrame) -> DataFrame:
+    """``documents`` with an id of its own, ``__own``, for every text.
+
+    That is the doc_id wherever it is not repeated. Of rows that repeat both id and
+    text, one is left.
+    """
+    ids = documents.where("doc_id is not null").groupBy(F.col("doc_id").alias("__repeated")).agg(F.count("*").alias("n"))
+    repeated = _written(ids.where("n > 1").select("__repeated"), "repeated_ids")
+    if repeated.isEmpty():
+        return documents.withColumn("__own", F.col("doc_id"))
+    marked = documents.join(repeated, F.col("doc_id") == F.col("__repeated"), "left")
+    several = marked.where("__repeated is not null").withColumn("__own", F.xxhash64("doc_id", "text")).dropDuplicates(["__own"])
+    return marked.where("__repeated is null").withColumn("__own", F.col("doc_id")).unionByName(several).drop("__repeated")
+
+
 def remove_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``documents`` with one document of each group; all columns stay."""
-    removed = near_duplicate_groups(documents, shingle_words).where("not kept").select(F.col("doc_id").alias("__removed")).distinct()
-    return documents.join(removed, documents["doc_id"] == F.col("__removed"), "left_anti")
+    """``documents`` with one document of each group; all columns stay.
+
+    Different texts that share a doc_id are different documents; rows that repeat
+    both are one, of which one row stays. Rows without doc_id all stay.
+    """
+    own = _with_own_ids(documents)
+    groups = near_duplicate_groups(own.select(F.col("__own").cast("long").alias("doc_id"), "text"), shingle_words)
+    removed = groups.where("not kept").select(F.col("doc_id").alias("__removed")).distinct()
+    return own.join(removed, F.col("__own") == F.col("__removed"), "left_anti").select(*documents.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
