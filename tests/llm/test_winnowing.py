@@ -83,3 +83,22 @@ def test_report_edits_the_last_half(spark, tmp_path):
 
     assert found[0]["edited_sha256"] == hashlib.sha256((texts[0][:8] + texts[1][:7]).encode()).hexdigest()
     assert found[2]["edited_sha256"] == hashlib.sha256(texts[2][:8].encode()).hexdigest()
+
+
+def test_short_texts_share_a_hash_with_their_edited_version(spark, odd_dir):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()}
+    short = 0
+    for r in winnowing.fingerprint_report(spark, odd_dir).collect():
+        text = texts[r["doc_id"]]
+        unchanged = " ".join(text[: len(text) - len(text) // 2].split())
+        if len(text) <= winnowing.SHORT_CHARS and len(unchanged) >= winnowing.GRAM_CHARS + winnowing.WINDOW_GRAMS - 1:
+            short += 1
+            assert r["near_edited"] > 0, text
+    assert short > 10
+
+
+def test_one_far_id_does_not_fill_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(winnowing, "CELL_ROWS", 10)
+    docs = spark.range(5000).select("id", F.col("id").cast("string").alias("text")).withColumn("doc_id", F.when(F.col("id") < 4999, F.col("id")).otherwise(10**15))
+    cell, _, n = winnowing._cells(docs)
+    assert n == 5000 and docs.groupBy(cell.alias("cell")).count().agg(F.max("count")).first()[0] <= 40
