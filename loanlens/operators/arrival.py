@@ -5,8 +5,9 @@ in any earlier row and its own date (0 when no earlier row is newer).
 
 The newest date seen before a row only depends on where each date first occurs.
 One aggregation finds those places, one per date; a running maximum over them
-gives the stretches of rows with the same newest date, and each row looks up its
-stretch in that small table. Rows are never shuffled or sorted.
+gives the stretches of rows with the same newest date. A file is looked at in blocks
+of rows, which mostly lie in one stretch; each row looks up its block, and so meets
+one or two stretches instead of all. Rows are never shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.dimensions import materialize_bounded
 
+BLOCK_ROWS = 16_384
+
 # Lateness bands in days: (order, label, lowest day, highest day).
 LATENESS_BANDS = [
     (1, "on time", 0, 0),
@@ -37,14 +40,20 @@ def arrival_lateness(rows: DataFrame, date_col: str = "DateApproved") -> DataFra
     place = F.struct("_file", "_pos")
     firsts = rows.where(F.col(date_col).isNotNull()).groupBy(F.col(date_col).alias("_date")).agg(F.min(place).alias("_from"))
     order = Window.orderBy("_from")
-    stretches = materialize_bounded(
-        firsts.select("_from", F.lead("_from").over(order).alias("_until"), F.max("_date").over(order).alias("_newest")), "arrival_stretches"
-    )
+    newest = firsts.select("_from", "_date", F.max("_date").over(order).alias("_newest")).where("_date = _newest")
+    stretches = newest.select("_from", F.lead("_from").over(order).alias("_until"), "_newest")
+    block = F.floor(F.col("_pos") / BLOCK_ROWS).alias("_block")
+    blocks = rows.groupBy("_file", block).agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    touched = (F.col("_from") < F.col("_last")) & (F.col("_until").isNull() | (F.col("_first") <= F.col("_until")))
+    met = blocks.join(materialize_bounded(stretches, "arrival_stretches"), touched)
+    met = materialize_bounded(met.select("_file", "_block", "_from", "_until", "_newest"), "arrival_blocks")
+    placed = rows.withColumn("_place", place).withColumn("_block", block)
     within = (F.col("_from") < F.col("_place")) & (F.col("_until").isNull() | (F.col("_place") <= F.col("_until")))
-    joined = rows.withColumn("_place", place).join(stretches, within, "left")
+    same_block = (placed["_file"] == met["_file"]) & (placed["_block"] == met["_block"])
+    joined = placed.join(met, same_block & within, "left").drop(met["_file"], met["_block"])
     behind = F.greatest(F.coalesce(F.datediff("_newest", date_col), F.lit(0)), F.lit(0))
     late = F.when(F.col(date_col).isNotNull(), behind)
-    return joined.withColumn("lateness_days", late).drop("_place", "_from", "_until", "_newest")
+    return joined.withColumn("lateness_days", late).drop("_place", "_block", "_from", "_until", "_newest")
 
 
 def lateness_bands(late: DataFrame) -> DataFrame:

@@ -160,16 +160,15 @@ def _short_sectors(sectors: DataFrame) -> dict[str, str]:
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine group summaries as one report, each in the order of its key.
 
-    The loans are read and added up once, by all nine keys together; the
-    summaries are built from those groups.
+    The loans are read once and added up by each of the nine keys at the same time,
+    so a task hands on no more rows than the keys have values.
     """
     loans = cleaned_small_loans(spark, data_dir)
-    grouped = loans.groupBy(*SUMMARIES).agg(F.count(F.lit(1)).alias("n"), exact_sum().alias("cents"), F.sum("JobsRetained").alias("jobs"))
     keyed = F.explode(F.array(*[F.struct(F.lit(c).alias("summary"), F.col(c).alias("group_value")) for c in SUMMARIES]))
     totals = (
-        grouped.select("n", "cents", "jobs", keyed.alias("key"))
+        loans.select("LoanAmount", "JobsRetained", keyed.alias("key"))
         .groupBy("key.summary", "key.group_value")
-        .agg(F.sum("n").alias("Loan_Count"), F.sum("cents").alias("cents"), F.sum("jobs").alias("jobs"))
+        .agg(F.count("*").alias("Loan_Count"), exact_sum().alias("cents"), F.sum("JobsRetained").alias("jobs"))
     )
     short = short_labels("group_value", _short_sectors(LoanTables(spark, data_dir).sector_codes()))
     unscaled = F.col("summary").isin(DEMOGRAPHIC_COLUMNS)

@@ -36,8 +36,8 @@ def test_place_files_keep_every_value(spark, tmp_path):
     hard = ["", None, ' "x", y\\', "a\nb", "a\r\nb", " 01 ", "\\", '"', "é,", "NaN", "null", "\\N"]
     rows = [loan(lender=t, city=t, state=s, amount=a) for t, s, a in zip(hard, ["AA", None, "B/B"] * 4, [0.1, float("nan"), None] * 4, strict=True)]
     loans = small_loans(spark, rows + rows[:3])
-    write_place_files(loans, str(tmp_path / "places"))
-    assert_same_rows(merge_place_files(spark, str(tmp_path / "places")), loans.toArrow(), rel=0.0, abs_tol=0.0)
+    mark = write_place_files(loans, str(tmp_path / "places"))
+    assert_same_rows(merge_place_files(spark, str(tmp_path / "places"), null_mark=mark), loans.toArrow(), rel=0.0, abs_tol=0.0)
 
 
 def test_place_file_with_other_columns_is_refused(spark, tmp_path):
