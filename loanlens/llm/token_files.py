@@ -35,11 +35,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from loanlens.llm.bpe import byte_letters
 from loanlens.llm.common import read_table
 from loanlens.sources.store import TableStore
 
@@ -48,19 +50,21 @@ END_ID = 0
 # Text of a shard, ids of a block, and text encoded at a time.
 SHARD_BYTES = 64 << 20
 BLOCK_IDS = 2 << 20
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 8 << 20
 # A pair becomes a rule if at least one of so many pairs of the block is this one.
 PAIRS_PER_RULE = 4096
 # Rules are nested this deep at most, which bounds the work for reading a single id.
 LEVELS = 8
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 800_000
 
 FORMAT = (
     "shard int, block int, first_rule int, n_ids long, rules binary, lengths binary, symbols binary, symbol_bytes int, "
     "doc_ids array<long>, starts array<long>"
 )
-# How byte-level vocabularies write a blank.
-BLANK = "\u0120"
+# Letters after a blank, then signs: two pieces that are encoded one by one.
+WORD = regex.compile(r"( \p{L}+)([^\s\p{L}\p{N}]*)")
+BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+BLANK = BYTE_LETTERS[ord(" ")]
 WHITE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]"
 
 
@@ -91,16 +95,26 @@ class Encoder:
 
     def _places(self, words: list[str]) -> np.ndarray:
         new = [w for w in dict.fromkeys(words) if w not in self.places]
-        # A blank and ASCII letters are a single piece, which the model takes as it is.
-        plain = [w for w in new if w[:1] == " " and w[1:].isalpha() and w.isascii()]
-        other = [w for w in new if not (w[:1] == " " and w[1:].isalpha() and w.isascii())]
         if new:
+            found, regular, other = [], [], []
+            known: dict[str, list[int]] = {"": []}
             tokenize = self.tokenizer.model.tokenize
-            found = [[t.id for t in tokenize(BLANK + w[1:])] for w in plain]
+            for word in new:
+                match = WORD.fullmatch(word)
+                if not match:
+                    other.append(word)
+                    continue
+                for piece in match.groups():
+                    if piece not in known:
+                        # The library's model takes a piece as the letters that stand for its bytes.
+                        letters = piece.replace(" ", BLANK) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+                        known[piece] = [t.id for t in tokenize(letters)]
+                regular.append(word)
+                found.append(known[match[1]] + known[match[2]] if match[2] else known[match[1]])
             ids, lengths = self._encode(other)
             ids = np.concatenate([np.fromiter(chain.from_iterable(found), np.uint32), ids])
             lengths = np.concatenate([np.fromiter(map(len, found), np.int64, len(found)), lengths])
-            self.places.update(zip([*plain, *other], range(len(self.places), len(self.places) + len(new))))
+            self.places.update(zip([*regular, *other], range(len(self.places), len(self.places) + len(new))))
             self.ids = [np.concatenate([*self.ids, ids])]
             self.lengths = [np.concatenate([*self.lengths, lengths])]
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
