@@ -40,7 +40,7 @@ MAX_CELLS = 100_000
 # away from the others don't widen them.
 OUTLIERS = 0.001
 # Documents sorted by one task, about.
-TASK_ROWS = 20_000
+TASK_ROWS = 5_000
 
 POSITION_BITS = 31
 POSITION_MASK = (1 << POSITION_BITS) - 1
