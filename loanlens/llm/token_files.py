@@ -55,7 +55,7 @@ PIECE_BYTES = 8 << 20
 PAIRS_PER_RULE = 4096
 # Rules are nested this deep at most, which bounds the work for reading a single id.
 LEVELS = 8
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 1_800_000
 
 FORMAT = (
     "shard int, block int, first_rule int, n_ids long, rules binary, lengths binary, symbols binary, symbol_bytes int, "
