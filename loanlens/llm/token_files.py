@@ -49,13 +49,14 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 END_ID = 0
 # Text of a shard, ids of a block, and text encoded at a time.
 SHARD_BYTES = 64 << 20
-BLOCK_IDS = 2 << 20
-PIECE_BYTES = 8 << 20
+BLOCK_IDS = 1 << 20
+PIECE_BYTES = 4 << 20
 # A pair becomes a rule if at least one of so many pairs of the block is this one.
 PAIRS_PER_RULE = 4096
 # Rules are nested this deep at most, which bounds the work for reading a single id.
 LEVELS = 8
-KNOWN_WORDS = 1_800_000
+# Words that a worker remembers, at most about.
+KNOWN_WORDS = 400_000
 
 FORMAT = (
     "shard int, block int, first_rule int, n_ids long, rules binary, lengths binary, symbols binary, symbol_bytes int, "
@@ -82,11 +83,18 @@ class Encoder:
         self.tokenizer.no_padding()
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([f"{WHITE} {WHITE}", rf"{WHITE} \z", *special])
-        self.forget()
-
-    def forget(self) -> None:
+        # Place of every known word, its ids, and how many pieces of text used it lately.
         self.places: dict[str, int] = {}
-        self.ids, self.lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        self.ids, self.lengths, self.uses = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Drop words not used again, and the least used ones if many are left."""
+        most = np.sort(np.argsort(-self.uses, kind="stable")[: KNOWN_WORDS // 2])
+        kept = most[self.uses[most] > 1]
+        words = list(self.places)
+        self.places = {words[i]: place for place, i in enumerate(kept.tolist())}
+        self.ids = _gather(self.ids, (np.cumsum(self.lengths) - self.lengths)[kept], self.lengths[kept])
+        self.lengths, self.uses = self.lengths[kept], np.ones(len(kept), np.int64)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -115,14 +123,16 @@ class Encoder:
             ids = np.concatenate([np.fromiter(chain.from_iterable(found), np.uint32), ids])
             lengths = np.concatenate([np.fromiter(map(len, found), np.int64, len(found)), lengths])
             self.places.update(zip([*regular, *other], range(len(self.places), len(self.places) + len(new))))
-            self.ids = [np.concatenate([*self.ids, ids])]
-            self.lengths = [np.concatenate([*self.lengths, lengths])]
-        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        self.uses[places] += 1
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, and how many each text has."""
         if len(self.places) > KNOWN_WORDS:
-            self.forget()
+            self._forget()
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
         parts = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
@@ -130,9 +140,9 @@ class Encoder:
         first = np.asarray(parts.offsets)[:-1] - parts.offsets[0].as_py()
         at = self._places([" " + w for w in words.dictionary.to_pylist()])[words.indices.to_numpy()]
         at[first] = self._places(words.take(pa.array(first)).to_pylist())
-        lengths = self.lengths[0][at]
-        begins = np.cumsum(self.lengths[0]) - self.lengths[0]
-        ids = _gather(self.ids[0], begins[at], lengths)
+        lengths = self.lengths[at]
+        begins = np.cumsum(self.lengths) - self.lengths
+        ids = _gather(self.ids, begins[at], lengths)
         counts = np.add.reduceat(lengths, first) if len(first) else np.zeros(0, np.int64)
         if whole.any():
             own, n = self._encode(texts.filter(pa.array(whole)).to_pylist())

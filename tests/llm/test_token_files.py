@@ -26,9 +26,11 @@ def expected(texts):
     return [e.ids for e in Tokenizer.from_file(VOCABULARY).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
-def test_encoder_matches_the_library():
+@pytest.mark.parametrize("known_words", [10, 400_000])
+def test_encoder_matches_the_library(monkeypatch, known_words):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", known_words)
     encoder = Encoder(VOCABULARY)
-    for _ in range(2):
+    for _ in range(4):
         ids, counts = encoder.encode(pa.array(STRANGE, pa.string()))
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected(STRANGE)
 
