@@ -43,6 +43,7 @@ from tokenizers import Tokenizer
 
 from loanlens.llm.bpe import byte_letters
 from loanlens.llm.common import read_table
+from loanlens.operators.dimensions import materialize_bounded
 from loanlens.sources.store import TableStore
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -342,9 +343,13 @@ def _from_files(files: DataFrame, columns: str, fields: list[pa.Field], measure)
         "in_shard", F.coalesce(F.sum("n_ids").over(Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
     places = blocks.join(shards, "shard").select("shard", "block", (F.col("before") + F.col("in_shard")).alias("before"))
+    # Few rows: the files themselves should not be shuffled.
+    places = materialize_bounded(places, "token_file_places")
     schema = pa.schema([pa.field("doc_id", pa.int64()), pa.field("start", pa.int64()), *fields])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Reading needs no words, which would only take up memory.
+        encoder.cache_clear()
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
