@@ -51,13 +51,13 @@ END_ID = 0
 # Text of a shard, ids of a block, and text encoded at a time.
 SHARD_BYTES = 64 << 20
 BLOCK_IDS = 1 << 20
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 # A pair becomes a rule if at least one of so many pairs of the block is this one.
 PAIRS_PER_RULE = 4096
 # Rules are nested this deep at most, which bounds the work for reading a single id.
 LEVELS = 8
 # Words that a worker remembers, at most about.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 FORMAT = (
     "shard int, block int, first_rule int, n_ids long, rules binary, lengths binary, symbols binary, symbol_bytes int, "
