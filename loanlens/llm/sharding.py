@@ -12,7 +12,8 @@ rows fall into many small bins by hash (then by fractional rank), bins are
 counted, and a row's rank is its place in its bin plus the rows of earlier bins.
 
 Defined results: rows without source form one source; a null text has size 1
-and the checksum of an empty text; rows that repeat an id are placed one by one;
+and the checksum of an empty text; rows that repeat an id are placed one by one,
+however many copies of one row there are;
 an empty table gives no rows.
 """
 
@@ -63,6 +64,11 @@ def interleave(documents: DataFrame, shards: int = SHARDS, seed: int = SEED) ->
     )
     total = rows.count()
     bins = max(1, min(MAX_BINS, total // BIN_ROWS))
+    # Copies share a hash. Where they would overfill a bin, each gets a hash of its own.
+    copied = rows.groupBy("shuffled").agg(F.count("*").alias("copies")).where(F.col("copies") > BIN_ROWS)
+    rows = rows.join(copied, "shuffled", "left").withColumn(
+        "shuffled", F.when(F.col("copies").isNull(), F.col("shuffled")).otherwise(F.xxhash64("shuffled", "row"))
+    )
     sizes = rows.groupBy("source").agg(F.count("*").alias("in_source"))
     # The hash as a number from 0 to 1, in the hash's own order.
     spread = (F.col("shuffled") / 2.0**64 + 0.5) * bins

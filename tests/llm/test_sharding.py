@@ -44,6 +44,16 @@ def test_bins_do_not_change_the_result(spark, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_copies_of_one_row_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BIN_ROWS", 20)
+    copies = spark.range(800).select(F.lit(7).alias("doc_id"), F.lit("copy").alias("text"), F.lit("s").alias("source"))
+    others = spark.range(800).select((F.col("id") + 10).alias("doc_id"), F.lit("text").alias("text"), F.lit("s").alias("source"))
+    rows = sharding.interleave(copies.union(others)).collect()
+    found = Counter(r["shard"] for r in rows if r["doc_id"] == 7)
+    assert len(rows) == 1600 and all(abs(found[k] - 100) < 40 for k in range(sharding.SHARDS))
+    assert len({(r["shard"], r["slot"]) for r in rows}) == 1600
+
+
 @pytest.mark.parametrize("rows_each", [1, 2])
 def test_small_sources_spread_over_all_shards(spark, rows_each):
     # Half of the rows are of one large source, the others of many small ones.
