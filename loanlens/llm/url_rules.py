@@ -5,9 +5,12 @@ host and all its subdomains, and the longest one that fits decides.
 
 Every other URL is judged by mined rules. A URL becomes a set of tokens (scheme,
 parts of the host, words of the path, kind of query). FP-growth finds the token
-combinations that are frequent among labelled URLs; those that point to unwanted
-pages with enough confidence, and to clearly more of them than there are at
-large, become rules. A rule is dropped when a part of it is already a rule. An
+combinations that enough labelled URLs have; those that point to unwanted pages
+with enough confidence, and to clearly more of them than there are at large,
+become rules of up to ``MAX_RULE_TOKENS`` tokens. As few URLs agree by chance now
+and then, the lower limit of a combination's confidence counts. Tokens that most
+URLs share tell nothing and are not mined. A rule is dropped when a part of it is
+already a rule. An
 inverted index from one token of each rule to the rule finds the few candidates
 for a URL, and a candidate fits when the URL has all its tokens.
 
@@ -33,13 +36,18 @@ WRITTEN_RULES = [
     ("allow", "org", "/fr/"),
 ]
 
-# Labelled URLs that a combination must occur in, as a share and at least.
-MIN_SUPPORT = 0.002
-MIN_LABELLED = 10
+# Labelled URLs that a combination must occur in; with fewer, even one that only
+# unwanted pages have can't reach the least confidence.
+MIN_LABELLED = 14
+# The same as a share, which matters from about a million labelled URLs on:
+# FP-growth holds all frequent tokens on the driver, and this bounds their number.
+MIN_SUPPORT = 1e-5
 # Share of unwanted pages among those with the combination, and how many times
 # the overall share that must be.
 MIN_CONFIDENCE = 0.6
 MIN_LIFT = 1.5
+# Standard errors between the share found and its lower limit.
+CERTAINTY = 3.0
 MAX_RULE_TOKENS = 3
 UNWANTED = "label=unwanted"
 
@@ -73,6 +81,12 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.array_compact(F.concat(F.array(F.concat(F.lit("scheme:"), scheme)), names, words, asked)))
 
 
+def lower_limit(share: Column, n: Column) -> Column:
+    """Lower Wilson limit of a share found among ``n`` URLs."""
+    z2 = CERTAINTY**2
+    return (share + z2 / (2 * n) - CERTAINTY * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))) / (1 + z2 / n)
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """Rules from ``labelled`` URLs (``url``, ``unwanted``): ``tokens``,
     ``confidence``, ``lift`` and ``support``."""
@@ -84,9 +98,18 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     n = baskets.count()
     if not n:
         return spark.createDataFrame([], "tokens array<string>, confidence double, lift double, support double")
-    model = FPGrowth(itemsCol="items", minSupport=max(MIN_SUPPORT, MIN_LABELLED / n), minConfidence=MIN_CONFIDENCE).fit(baskets)
+    # What a larger share of all URLs has can't reach the least lift; a URL's few tokens bound the list.
+    tokens = baskets.select(F.explode("items").alias("token")).where(F.col("token") != UNWANTED).groupBy("token").count()
+    shared = [r["token"] for r in tokens.where(F.col("count") > n / MIN_LIFT).collect()]
+    telling = baskets.select(F.filter("items", lambda token: ~token.isin(shared)).alias("items"))
+    # Half a URL less, as the share is rounded.
+    model = FPGrowth(itemsCol="items", minSupport=max(MIN_SUPPORT, (MIN_LABELLED - 0.5) / n), minConfidence=MIN_CONFIDENCE).fit(telling)
+    urls = F.col("support") * n / F.col("confidence")
     mined = model.associationRules.where(
-        (F.get("consequent", F.lit(0)) == UNWANTED) & (F.col("lift") >= MIN_LIFT) & (F.size("antecedent") <= MAX_RULE_TOKENS)
+        (F.get("consequent", F.lit(0)) == UNWANTED)
+        & (F.col("lift") >= MIN_LIFT)
+        & (F.size("antecedent") <= MAX_RULE_TOKENS)
+        & (lower_limit(F.col("confidence"), urls) >= MIN_CONFIDENCE)
     ).select(F.array_sort("antecedent").alias("tokens"), "confidence", "lift", "support")
     mined = TableStore(spark).write(mined, "url_rules")
     # A rule with a shorter rule inside it decides nothing new. Shorter rules
