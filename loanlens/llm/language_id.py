@@ -13,7 +13,7 @@ count as partly usual, as a few letters say little.
 Letters are lower-cased; runs of anything else count as one space.
 
 Defined results: texts that are null or without letters get ``und``, score 0,
-and are rejected; documents without a language are not learned from; without
+and are rejected; repeated rows get the same prediction each; documents without a language are not learned from; without
 any labelled document every text gets ``und``.
 """
 
@@ -46,6 +46,8 @@ USUAL_LETTERS = 10
 # Letters from which on the certainty of a prediction no longer grows.
 SURE_LETTERS = 50
 CODE_BITS = 20
+# Trigrams counted at a time.
+PART = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -94,12 +96,12 @@ class LetterModels:
         if len(s) < 3:
             return np.zeros(len(self.languages)), 0
         trigrams = (s[:-2] << 2 * CODE_BITS) | (s[1:-1] << CODE_BITS) | s[2:]
-        total, weight = np.zeros(len(self.languages)), 0.0
-        for at in range(0, len(trigrams), 1 << 18):
-            code, times = np.unique(trigrams[at : at + (1 << 18)], return_counts=True)
-            total += np.sqrt(times) @ self._log_chances(code)
-            weight += np.sqrt(times).sum()
-        return -total / weight, len(trigrams)
+        # Counted and looked up in parts, which bounds the memory of very long texts.
+        parts = [np.unique(trigrams[at : at + PART], return_counts=True) for at in range(0, len(trigrams), PART)]
+        codes, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+        weights = np.sqrt(np.bincount(place, np.concatenate([n for _, n in parts])))
+        total = sum(weights[at : at + PART] @ self._log_chances(codes[at : at + PART]) for at in range(0, len(codes), PART))
+        return -total / weights.sum(), len(trigrams)
 
     def _log_chances(self, trigrams: np.ndarray) -> np.ndarray:
         """log2 chance of the last character given the two before; one column per language."""

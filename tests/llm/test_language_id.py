@@ -36,6 +36,15 @@ def test_odd_texts_are_defined():
     assert language_id.train([]).predict("text") == ("und", 0.0, None, True)
 
 
+def test_long_texts_are_scored_like_short_ones(monkeypatch):
+    model = language_id.train([(k, made_up(k, i)) for k in LETTERS for i in range(30)])
+    text = made_up("aa", 7, 500) + " one line" * 300
+    whole, n = model.cross_entropy(text)
+    monkeypatch.setattr(language_id, "PART", 50)
+    in_parts, m = model.cross_entropy(text)
+    assert n == m and np.allclose(whole, in_parts)
+
+
 def test_report_learns_nothing_from_held_out_rows(spark, sf_small_dir):
     labelled = spark.read.parquet(os.path.join(sf_small_dir, "documents.parquet")).select("doc_id", "lang", "text")
     found = language_id.language_report(spark, sf_small_dir).join(labelled, "doc_id")
