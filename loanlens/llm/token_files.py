@@ -26,16 +26,16 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,8 +63,6 @@ FORMAT = (
     "shard int, block int, first_rule int, n_ids long, rules binary, lengths binary, symbols binary, symbol_bytes int, "
     "doc_ids array<long>, starts array<long>"
 )
-# Letters after a blank, then signs: two pieces that are encoded one by one.
-WORD = regex.compile(r"( \p{L}+)([^\s\p{L}\p{N}]*)")
 BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
 BLANK = BYTE_LETTERS[ord(" ")]
 WHITE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]"
@@ -102,33 +100,30 @@ class Encoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
-    def _places(self, words: list[str]) -> np.ndarray:
-        new = [w for w in dict.fromkeys(words) if w not in self.places]
-        if new:
-            found, regular, other = [], [], []
-            known: dict[str, list[int]] = {"": []}
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of each piece are; new pieces are encoded and remembered."""
+        pieces = pieces.dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        places = np.fromiter(map(self.places.get, names, repeat(-1)), np.int64, len(names))
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            # Letters, with or without a blank before them, or signs alone need no splitting by the library.
+            texts = pieces.dictionary.take(pa.array(new))
+            signs = pc.equal(pc.utf8_rtrim(texts, string.punctuation), "")
+            plain = pc.or_(pc.utf8_is_alpha(pc.utf8_ltrim(texts, " ")), signs).to_numpy(zero_copy_only=False)
+            new = np.concatenate([new[plain], new[~plain]])
+            n_plain = int(plain.sum())
             tokenize = self.tokenizer.model.tokenize
-            for word in new:
-                match = WORD.fullmatch(word)
-                if not match:
-                    other.append(word)
-                    continue
-                for piece in match.groups():
-                    if piece not in known:
-                        # The library's model takes a piece as the letters that stand for its bytes.
-                        letters = piece.replace(" ", BLANK) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-                        known[piece] = [t.id for t in tokenize(letters)]
-                regular.append(word)
-                found.append(known[match[1]] + known[match[2]] if match[2] else known[match[1]])
-            ids, lengths = self._encode(other)
-            ids = np.concatenate([np.fromiter(chain.from_iterable(found), np.uint32), ids])
-            lengths = np.concatenate([np.fromiter(map(len, found), np.int64, len(found)), lengths])
-            self.places.update(zip([*regular, *other], range(len(self.places), len(self.places) + len(new))))
-            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+            found = [[t.id for t in tokenize(_byte_letters(names[i]))] for i in new[:n_plain].tolist()]
+            lengths = np.fromiter(map(len, found), np.int64, n_plain)
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
+            other_ids, other_lengths = self._encode([names[i] for i in new[n_plain:].tolist()])
+            places[new] = np.arange(len(self.places), len(self.places) + len(new))
+            self.places.update(zip([names[i] for i in new.tolist()], places[new].tolist()))
+            self.ids, self.lengths = np.concatenate([self.ids, ids, other_ids]), np.concatenate([self.lengths, lengths, other_lengths])
             self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
-        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         self.uses[places] += 1
-        return places
+        return places[pieces.indices.to_numpy()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, and how many each text has."""
@@ -139,11 +134,16 @@ class Encoder:
         parts = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         words = parts.flatten().dictionary_encode()
         first = np.asarray(parts.offsets)[:-1] - parts.offsets[0].as_py()
-        at = self._places([" " + w for w in words.dictionary.to_pylist()])[words.indices.to_numpy()]
-        at[first] = self._places(words.take(pa.array(first)).to_pylist())
-        lengths = self.lengths[at]
-        begins = np.cumsum(self.lengths) - self.lengths
-        ids = _gather(self.ids, begins[at], lengths)
+        # Every distinct word with a blank before it, then the first word of each text.
+        distinct = pa.concat_arrays([pc.binary_join_element_wise(" ", words.dictionary, ""), words.take(pa.array(first)).dictionary_decode()])
+        letters, signs = map(self._places, _split_signs(distinct))
+        both = np.column_stack([letters, signs]).ravel()
+        word_ids = _gather(self.ids, (np.cumsum(self.lengths) - self.lengths)[both], self.lengths[both])
+        word_lengths = self.lengths[letters] + self.lengths[signs]
+        at = words.indices.to_numpy().copy()
+        at[first] = len(words.dictionary) + np.arange(len(first))
+        lengths = word_lengths[at]
+        ids = _gather(word_ids, (np.cumsum(word_lengths) - word_lengths)[at], lengths)
         counts = np.add.reduceat(lengths, first) if len(first) else np.zeros(0, np.int64)
         if whole.any():
             own, n = self._encode(texts.filter(pa.array(whole)).to_pylist())
@@ -155,6 +155,22 @@ class Encoder:
         return ids, counts
 
 
+def _split_signs(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Letters and the signs after them, which are encoded one by one; other words stay whole."""
+    short = pc.utf8_rtrim(words, string.punctuation)
+    letters = pc.if_else(pc.utf8_is_alpha(pc.utf8_ltrim(short, " ")), short, words)
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    rest = np.diff(offsets) - pc.binary_length(letters).to_numpy()
+    signs = _gather(np.frombuffer(words.buffers()[2] or b"", np.uint8), offsets[1:] - rest, rest)
+    ends = np.concatenate([[0], np.cumsum(rest)]).astype(np.int32)
+    return letters, pa.StringArray.from_buffers(len(words), pa.py_buffer(ends), pa.py_buffer(signs))
+
+
+def _byte_letters(piece: str) -> str:
+    """The letters that stand for the bytes of ``piece`` in the vocabulary."""
+    return piece.replace(" ", BLANK) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
 @lru_cache(maxsize=1)
 def encoder(file: str) -> Encoder:
     """The encoder of a vocabulary file, kept by a worker from task to task."""
@@ -298,6 +314,8 @@ def write_token_files(documents: DataFrame, vocabulary: str) -> DataFrame:
                     yield block()
         if held:
             yield block()
+        # The worker lives on, so it gives back what it no longer uses.
+        pa.default_memory_pool().release_unused()
 
     return TableStore(documents.sparkSession).write(texts.mapInArrow(work, FORMAT), "token_files")
 
@@ -350,6 +368,7 @@ def _from_files(files: DataFrame, columns: str, fields: list[pa.Field], measure)
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Reading needs no words, which would only take up memory.
         encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
