@@ -51,13 +51,15 @@ END_ID = 0
 # Text of a shard, ids of a block, and text encoded at a time.
 SHARD_BYTES = 64 << 20
 BLOCK_IDS = 1 << 20
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 8 << 20
+# Blocks in a row group of a file, which readers hold as a whole.
+ROW_GROUP_BLOCKS = 4
 # A pair becomes a rule if at least one of so many pairs of the block is this one.
 PAIRS_PER_RULE = 4096
 # Rules are nested this deep at most, which bounds the work for reading a single id.
 LEVELS = 8
 # Words that a worker remembers, at most about.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 300_000
 
 FORMAT = (
     "shard int, block int, first_rule int, n_ids long, rules binary, lengths binary, symbols binary, symbol_bytes int, "
@@ -317,7 +319,9 @@ def write_token_files(documents: DataFrame, vocabulary: str) -> DataFrame:
         # The worker lives on, so it gives back what it no longer uses.
         pa.default_memory_pool().release_unused()
 
-    return TableStore(documents.sparkSession).write(texts.mapInArrow(work, FORMAT), "token_files")
+    path = TableStore(documents.sparkSession).location("token_files")
+    texts.mapInArrow(work, FORMAT).write.option("parquet.block.row.count.limit", ROW_GROUP_BLOCKS).parquet(path)
+    return documents.sparkSession.read.schema(FORMAT).parquet(path)
 
 
 ARROW_FORMAT = pa.schema(
