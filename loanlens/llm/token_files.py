@@ -24,6 +24,7 @@ one in an order given by their texts.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 import string
@@ -179,6 +180,14 @@ def encoder(file: str) -> Encoder:
     return Encoder(file)
 
 
+def _release_memory() -> None:
+    """Give back what a task no longer uses, as its worker lives on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _gather(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The stretches of ``values`` with these begins and lengths, one after another."""
     before = np.cumsum(lengths) - lengths
@@ -316,8 +325,7 @@ def write_token_files(documents: DataFrame, vocabulary: str) -> DataFrame:
                     yield block()
         if held:
             yield block()
-        # The worker lives on, so it gives back what it no longer uses.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     path = TableStore(documents.sparkSession).location("token_files")
     texts.mapInArrow(work, FORMAT).write.option("parquet.block.row.count.limit", ROW_GROUP_BLOCKS).parquet(path)
@@ -372,7 +380,7 @@ def _from_files(files: DataFrame, columns: str, fields: list[pa.Field], measure)
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Reading needs no words, which would only take up memory.
         encoder.cache_clear()
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
