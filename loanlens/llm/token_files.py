@@ -52,7 +52,7 @@ END_ID = 0
 # Text of a shard, ids of a block, and text encoded at a time.
 SHARD_BYTES = 64 << 20
 BLOCK_IDS = 1 << 20
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 6 << 20
 # Blocks in a row group of a file, which readers hold as a whole.
 ROW_GROUP_BLOCKS = 4
 # A pair becomes a rule if at least one of so many pairs of the block is this one.
@@ -66,9 +66,11 @@ FORMAT = (
     "shard int, block int, first_rule int, n_ids long, rules binary, lengths binary, symbols binary, symbol_bytes int, "
     "doc_ids array<long>, starts array<long>"
 )
-BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items()}
-BLANK = BYTE_LETTERS[ord(" ")]
-WHITE = r"[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]"
+# New words encoded as one text.
+JOINED_WORDS = 10_000
+# The letter that stands for a blank in the vocabulary.
+BLANK = {byte: letter for letter, byte in byte_letters().items()}[ord(" ")]
+WHITE = r"\p{Z}\x09-\x0D\x1C-\x1F\x{85}"
 
 
 class Encoder:
@@ -84,7 +86,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = "|".join([f"{WHITE} {WHITE}", rf"{WHITE} \z", *special])
+        self.whole = "|".join([f"[{WHITE}] [{WHITE}]", rf"[{WHITE}] \z", *special])
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith(BLANK)]] = True
         # Place of every known word, its ids, and how many pieces of text used it lately.
         self.places: dict[str, int] = {}
         self.ids, self.lengths, self.uses = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -103,6 +108,12 @@ class Encoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words whose only white space is a blank before them. They are encoded
+        many at a time, as a token that begins with a blank begins the next word."""
+        ids, _ = self._encode(["".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)])
+        return ids, np.diff(np.flatnonzero(self.begins_word[ids]), append=len(ids))
+
     def _places(self, pieces: pa.Array) -> np.ndarray:
         """Where the ids of each piece are; new pieces are encoded and remembered."""
         pieces = pieces.dictionary_encode()
@@ -110,17 +121,12 @@ class Encoder:
         places = np.fromiter(map(self.places.get, names, repeat(-1)), np.int64, len(names))
         new = np.flatnonzero(places < 0)
         if len(new):
-            # Letters, with or without a blank before them, or signs alone need no splitting by the library.
             texts = pieces.dictionary.take(pa.array(new))
-            signs = pc.equal(pc.utf8_rtrim(texts, string.punctuation), "")
-            plain = pc.or_(pc.utf8_is_alpha(pc.utf8_ltrim(texts, " ")), signs).to_numpy(zero_copy_only=False)
-            new = np.concatenate([new[plain], new[~plain]])
-            n_plain = int(plain.sum())
-            tokenize = self.tokenizer.model.tokenize
-            found = [[t.id for t in tokenize(_byte_letters(names[i]))] for i in new[:n_plain].tolist()]
-            lengths = np.fromiter(map(len, found), np.int64, n_plain)
-            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-            other_ids, other_lengths = self._encode([names[i] for i in new[n_plain:].tolist()])
+            joined = pc.match_substring_regex(texts, rf"\A [^{WHITE}]+\z").to_numpy(zero_copy_only=False)
+            new = np.concatenate([new[joined], new[~joined]])
+            n_joined = int(joined.sum())
+            ids, lengths = self._encode_words([names[i] for i in new[:n_joined].tolist()])
+            other_ids, other_lengths = self._encode([names[i] for i in new[n_joined:].tolist()])
             places[new] = np.arange(len(self.places), len(self.places) + len(new))
             self.places.update(zip([names[i] for i in new.tolist()], places[new].tolist()))
             self.ids, self.lengths = np.concatenate([self.ids, ids, other_ids]), np.concatenate([self.lengths, lengths, other_lengths])
@@ -169,19 +175,18 @@ def _split_signs(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     return letters, pa.StringArray.from_buffers(len(words), pa.py_buffer(ends), pa.py_buffer(signs))
 
 
-def _byte_letters(piece: str) -> str:
-    """The letters that stand for the bytes of ``piece`` in the vocabulary."""
-    return piece.replace(" ", BLANK) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-
-
 @lru_cache(maxsize=1)
 def encoder(file: str) -> Encoder:
-    """The encoder of a vocabulary file, kept by a worker from task to task."""
+    """The encoder of a vocabulary file, kept by a worker from task to task.
+
+    Spark gives every core a task, so the library's own threads would only take memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(file)
 
 
 def _release_memory() -> None:
-    """Give back what a task no longer uses, as its worker lives on."""
+    """Give back what a block or task no longer uses, as its worker lives on."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
@@ -190,8 +195,9 @@ def _release_memory() -> None:
 
 def _gather(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The stretches of ``values`` with these begins and lengths, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return values[np.repeat(begins - before, lengths) + np.arange(int(lengths.sum()))]
+    at = np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
+    at += np.arange(len(at))
+    return values[at]
 
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
@@ -315,6 +321,7 @@ def write_token_files(documents: DataFrame, vocabulary: str) -> DataFrame:
                 "starts": np.cumsum(counts) - counts,
             }
             held, blocks = [], blocks + 1
+            _release_memory()
             return pa.RecordBatch.from_pylist([row], schema=ARROW_FORMAT)
 
         for batch in batches:
@@ -325,7 +332,6 @@ def write_token_files(documents: DataFrame, vocabulary: str) -> DataFrame:
                     yield block()
         if held:
             yield block()
-        _release_memory()
 
     path = TableStore(documents.sparkSession).location("token_files")
     texts.mapInArrow(work, FORMAT).write.option("parquet.block.row.count.limit", ROW_GROUP_BLOCKS).parquet(path)
