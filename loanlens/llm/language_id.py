@@ -33,8 +33,10 @@ from pyspark.sql import functions as F
 from loanlens.llm.common import read_table
 
 UNDETERMINED = "und"
-# Labelled documents learned from, per language (on average, chosen by hash).
-TRAINING_DOCUMENTS = 1_000
+# Pieces of labelled documents learned from, per language (on average, chosen by
+# hash), and their characters at most. Most documents are a single piece.
+TRAINING_PIECES = 1_000
+PIECE_CHARACTERS = 20_000
 # Of these, every so many-th is held back to calibrate rejection.
 HELD_BACK = 5
 DISCOUNT = 0.75
@@ -195,12 +197,22 @@ def _calibrate(model: LetterModels, held_back: list[tuple[str, str]]) -> None:
         model.limits[k] = max([np.log2(len(model.alphabet) + 2), *(model.tempered(k, bits, n) for bits, n in measured)])
 
 
-def training_sample(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
-    """(language, text) of about ``per_language`` documents of each language."""
-    known = labelled.where("lang is not null and text is not null")
-    share = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(per_language)) / F.count("*")).alias("share"))
-    drawn = (F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 30)) / (1 << 30)) < F.col("share")
-    rows = known.join(F.broadcast(share), "lang").where(drawn).select("lang", "text").toLocalIterator()
+def training_sample(labelled: DataFrame, per_language: int = TRAINING_PIECES) -> list[tuple[str, str]]:
+    """(language, text) of about ``per_language`` pieces of each language's documents.
+
+    Longer documents are cut into pieces that are drawn one by one, from any place in
+    the text, so the sample is bounded however long the documents are.
+    """
+    known = labelled.where("lang is not null and text is not null").withColumn("__last", F.greatest(F.length("text") - 1, F.lit(0)))
+    pieces = F.sum(F.floor(F.col("__last") / PIECE_CHARACTERS) + 1)
+    share = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(per_language)) / pieces).alias("__share"))
+
+    def drawn(begin: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", F.length("text") - begin), F.lit(1 << 30)) / (1 << 30) < F.col("__share")
+
+    begins = F.filter(F.sequence(F.lit(0), F.col("__last"), F.lit(PIECE_CHARACTERS)), drawn)
+    texts = F.transform(begins, lambda begin: F.substring("text", begin + 1, PIECE_CHARACTERS))
+    rows = known.join(F.broadcast(share), "lang").select("lang", F.explode(texts).alias("text")).toLocalIterator()
     return sorted((r["lang"], r["text"]) for r in rows)
 
 

@@ -58,3 +58,15 @@ def test_keep_identified_keeps_columns_and_drops_the_rest(spark):
     kept = language_id.keep_identified(docs)
     assert kept.columns == docs.columns and kept.count() == 60
     assert language_id.keep_identified(docs.where(F.lit(False))).count() == 0
+
+
+def test_long_texts_are_sampled_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "PIECE_CHARACTERS", 10)
+    text = "".join(chr(ord("a") + i % 26) for i in range(995))
+    rows = [(1, "xx", text), (2, "xx", ""), (3, "yy", "0123456789"), (4, "yy", "0123456789!"), (5, None, "none"), (6, "yy", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    pieces = [text[i : i + 10] for i in range(0, len(text), 10)]
+    everything = sorted([("xx", p) for p in [*pieces, ""]] + [("yy", p) for p in ["0123456789", "0123456789", "!"]])
+    assert language_id.training_sample(documents) == everything
+    drawn = [p for own, p in language_id.training_sample(documents, 30) if own == "xx"]
+    assert 10 < len(drawn) < 60 and set(drawn) <= {*pieces, ""}
