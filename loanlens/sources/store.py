@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def files_kept_open(spark: SparkSession, files: int) -> Iterator[None]:
+    """Inside, tasks write partitioned tables with up to ``files`` files open at once.
+
+    Otherwise a task sorts all its rows by partition first, and so holds them in
+    memory. Rows of further partitions are still sorted.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class TableStore:
     """Writes named tables as Parquet and reads them back.
 

@@ -32,7 +32,7 @@ from loanlens.operators.aggregates import MILLION, THOUSAND, dollars, exact_sum
 from loanlens.operators.cleaning import classify_loans
 from loanlens.schemas import HIERARCHY_COLUMNS, HIERARCHY_FIELDS
 from loanlens.sources.csv import CSV_OPTIONS
-from loanlens.sources.store import scratch_folder
+from loanlens.sources.store import files_kept_open, scratch_folder
 from loanlens.sources.tables import INPUT_FORMAT, LoanTables
 
 # Files are taken however old they are: by default a stream skips those that
@@ -132,7 +132,9 @@ def quarantine_output(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_clean_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the small-loan records as a stream until all have arrived; return the cleaned table."""
     out_dir = out_dir or scratch_folder(spark, "streaming_clean_loans")
-    start_clean_stream(spark, LoanTables(spark, data_dir).path("small_loans"), data_dir, out_dir).awaitTermination()
+    # The sink reads this setting at every micro-batch; each task has a file for each outcome.
+    with files_kept_open(spark, 2):
+        start_clean_stream(spark, LoanTables(spark, data_dir).path("small_loans"), data_dir, out_dir).awaitTermination()
     return cleaned_output(spark, out_dir)
 
 

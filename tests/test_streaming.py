@@ -37,6 +37,23 @@ def _stage(spark, parts, source):
                 os.link(os.path.join(part, name), os.path.join(source, f"{os.path.basename(part)}-{name}"))
 
 
+def test_clean_stream_runs_without_sorting_by_outcome(spark, odd_dir, monkeypatch):
+    start, seen = S.start_clean_stream, []
+
+    class Watched:
+        def __init__(self, *args):
+            self.query = start(*args)
+
+        def awaitTermination(self):
+            seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+            self.query.awaitTermination()
+
+    monkeypatch.setattr(S, "start_clean_stream", Watched)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    S.streaming_clean_loans(spark, odd_dir)
+    assert seen == ["2"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_clean_stream_resumes_without_losses_or_repeats(spark, odd_dir, scratch):
     raw = LoanTables(spark, odd_dir).small_loans()
     parts = _split_into_files(spark, raw, os.path.join(scratch, "parts"), 4)
