@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from loanlens import schemas
 from loanlens.sources.csv import CSV_OPTIONS
-from loanlens.sources.store import TableStore
+from loanlens.sources.store import TableStore, files_kept_open
 
 DEFAULT_MARK = "\u0001"
 # Rows of one file at most: a file with line breaks in its text is read by one task.
 FILE_ROWS = 1_000_000
+# Places whose files a task writes side by side; there are under 60 in the programme.
+OPEN_PLACES = 200
 
 
 def _options(null_mark: str) -> dict:
@@ -30,7 +32,9 @@ def write_place_files(loans: DataFrame, folder: str) -> str:
     each state. Returns the mark that stands for null in them."""
     null_mark = uuid.uuid4().hex
     placed = loans.select("*", F.col("State").alias("place"))
-    placed.write.options(**_options(null_mark)).option("maxRecordsPerFile", FILE_ROWS).partitionBy("place").mode("errorifexists").csv(folder)
+    writer = placed.write.options(**_options(null_mark)).option("maxRecordsPerFile", FILE_ROWS).partitionBy("place")
+    with files_kept_open(loans.sparkSession, OPEN_PLACES):
+        writer.mode("errorifexists").csv(folder)
     return null_mark
 
 

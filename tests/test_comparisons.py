@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loanlens import schemas
@@ -40,6 +41,18 @@ def test_place_files_keep_every_value(spark, tmp_path):
     assert_same_rows(merge_place_files(spark, str(tmp_path / "places"), null_mark=mark), loans.toArrow(), rel=0.0, abs_tol=0.0)
 
 
+def test_place_files_are_written_without_sorting_by_place(spark, tmp_path, monkeypatch):
+    write, seen = DataFrameWriter.csv, []
+
+    def watched(self, path):
+        seen.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", watched)
+    write_place_files(small_loans(spark, [loan(), loan(state=None)]), str(tmp_path / "places"))
+    assert len(seen) == 1 and seen[0] >= 60
+
+
 def test_place_file_with_other_columns_is_refused(spark, tmp_path):
     small_loans(spark, [loan()]).select("City", "LoanAmount", *schemas.SMALL_LOANS.fieldNames()[2:]).write.option("header", True).csv(str(tmp_path / "places"))
     with pytest.raises(Exception, match="(?i)header"):
