@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.operators.dimensions import materialize_bounded
+
+# Hashes of repeated rows (8 bytes each) up to which they are broadcast.
+MAX_BROADCAST_HASHES = 1_000_000
 
 _TYPE_NAMES = {
     T.StringType: "string",
@@ -164,8 +168,13 @@ def unanswered_rates(df: DataFrame, columns: list[str], sentinel: str) -> DataFr
 def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     """Distinct rows occurring more than once, with their number of copies.
 
-    Rows compare on every column; nulls equal nulls and NaN equals NaN.
+    Rows compare on every column; nulls equal nulls and NaN equals NaN. Row hashes
+    are counted first, so only rows whose hash repeats are held and moved whole.
     """
+    row_hash = F.xxhash64(*df.columns)
+    hashes = df.select(row_hash.alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash")
+    repeated = materialize_bounded(hashes, "repeated_row_hashes", MAX_BROADCAST_HASHES)
+    df = df.join(repeated, row_hash == F.col("__hash"), "left_semi")
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 

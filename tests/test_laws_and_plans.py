@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from loanlens import schemas
 from loanlens.operators import cleaning as C
+from loanlens.operators import profile as P
 from loanlens.operators.aggregates import group_totals
 from loanlens.plans import cleaning as PC
 from loanlens.plans import distribution, raw_files, scorecards, totals
 from loanlens.sources.tables import LoanTables
-from tests.builders import loan
+from tests.builders import loan, small_loans
 from tests.oracle import assert_same_rows
 
 # Made-up code lookups with one industry.
@@ -45,6 +46,11 @@ def test_clean_and_rejected_rows_are_exactly_the_raw_rows(spark, odd_dir):
     assert funnel["final_null_drop"].rows_kept == clean.count()
 
 
+def test_only_rows_that_may_repeat_are_grouped_whole(spark):
+    rows = P.repeated_rows(small_loans(spark, [loan(), loan(), loan(city="Once")]))
+    assert "LeftSemi" in plan_text(rows) and [r.copies for r in rows.collect()] == [2]
+
+
 def test_shares_sum_to_one_and_index_averages_to_par(spark, odd_dir):
     lenders = totals.lender_totals(spark, odd_dir).agg(F.sum("Percent_of_Loans")).first()[0]
     assert lenders == pytest.approx(1.0)
