@@ -3,14 +3,15 @@
 Two documents are linked when their sets of word shingles have a Jaccard
 similarity of at least 0.8; linked documents form groups.
 
-1. Every text becomes its shingle set, a sketch of it and its size. A sketch
-   register holds, on an exponential scale and cut to one byte, the smallest of
-   a register's hashes over the set. Registers of two parts of a set merge by
-   taking the larger value, and those of similar sets tend to be equal.
+1. Every text becomes its shingle set, the smallest of the set's hashes under many
+   hash functions, a sketch of these and its size. A sketch register holds one of
+   the smallest hashes on an exponential scale, cut to one byte. Registers of two
+   parts of a set merge by taking the larger value, and those of similar sets tend
+   to be equal.
 2. Documents with equal sets are one class; only its smallest id goes on.
-3. The registers are cut into bands. Documents similar enough agree in a band (a
-   link at exactly 0.8 is missed with a probability of about one in a million).
-   The smallest document of each band value is a centre, and every other document
+3. The smallest hashes are cut into bands. Documents similar enough agree in a band
+   (a link at exactly 0.8 is missed with a probability below one in a million), and
+   those without a common shingle never do, however many there are. The smallest document of each band value is a centre, and every other document
    first meets the centre that it shares most bands with. A group of very many
    copies is dealt over many tasks this way, each with the same centre, and
    becomes one component without comparing its members in pairs.
@@ -47,13 +48,13 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
 
 BANDS = 40
-BAND_REGISTERS = 6
+BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
 # Ratio between neighbouring register values; 1.2 covers 64-bit hashes in a byte.
 BASE = 1.2
 # Pairs whose likeliest similarity is this far below the threshold are not
 # compared in full: six standard errors of the estimate.
-ESTIMATE_MARGIN = 0.16
+ESTIMATE_MARGIN = 0.18
 # Shingles (8 bytes each) that meet a centre in one task, beside its own.
 STAR_SHINGLES = 50_000
 # Shingles of one block; larger families are cut up. At this size comparing two
@@ -81,16 +82,35 @@ def shingles(text: str | None, shingle_words: int) -> np.ndarray:
     return np.unique(scramble(mixed + np.uint64(n)))
 
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """The registers of a shingle set that is not empty."""
+def smallest_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The smallest hash of a shingle set that is not empty, per register."""
     smallest = np.full(REGISTERS, np.iinfo(np.uint64).max)
     for at in range(0, len(hashes), 512):
         np.minimum(smallest, (hashes[at : at + 512, None] * _REGISTER_FACTORS).min(0), out=smallest)
+    return smallest
+
+
+def band_keys(smallest: np.ndarray) -> np.ndarray:
+    """One key per band, equal for sets whose smallest hashes agree there.
+
+    Whole hashes are compared: registers of a byte also agree by chance, which in a
+    large corpus would tie most documents together.
+    """
+    return scramble((scramble(smallest).reshape(BANDS, BAND_REGISTERS) * _BAND_FACTORS).sum(1)).view(np.int64)
+
+
+def registers_of(smallest: np.ndarray) -> np.ndarray:
+    """The registers of a set with these smallest hashes."""
     # Uniform minima become exponential ones, then steps of their logarithm.
     exponential = -np.log1p(-(smallest.astype(np.float64) + 1) / 2.0**64 * (1 - 1e-16))
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """The registers of a shingle set that is not empty."""
+    return registers_of(smallest_hashes(hashes))
+
+
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The registers of the union of two sets."""
     return np.maximum(a, b)
@@ -129,11 +149,10 @@ def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
                     registers.append(None)
                     bands.append([])
                     continue
-                own = sketch(found)
+                smallest = smallest_hashes(found)
                 keys.append(np.array([found.sum(), scramble(found ^ _WORD_FACTORS[0]).sum()]).tobytes())
-                registers.append(own.tobytes())
-                banded = (own.reshape(BANDS, BAND_REGISTERS).astype(np.uint64) + np.uint64(1)) * _BAND_FACTORS
-                bands.append(scramble(banded.sum(1)).view(np.int64))
+                registers.append(registers_of(smallest).tobytes())
+                bands.append(band_keys(smallest))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
