@@ -137,8 +137,13 @@ class LetterModels:
 def train(texts: list[tuple[str, str]]) -> LetterModels:
     """Models of the languages in (language, text) pairs."""
     languages = sorted({language for language, _ in texts})
-    points, counts = np.unique(np.concatenate([np.zeros(1, np.int64), *(letters(t) for _, t in texts)]), return_counts=True)
-    alphabet = points[(points != SPACE) & (counts > 1)]
+    # Added up text by text, which keeps the letters of all texts out of memory.
+    counts = np.zeros(sys.maxunicode + 1, np.int64)
+    for _, text in texts:
+        points, found = np.unique(letters(text), return_counts=True)
+        counts[points] += found
+    counts[SPACE] = 0
+    alphabet = np.flatnonzero(counts > 1)
     empty = np.zeros((1, len(languages)))
     model = LetterModels(
         languages, alphabet if len(alphabet) else np.array([ord("a")]), [np.array([-1])] * 3, [empty] * 3, [empty + 1] * 3,
