@@ -53,6 +53,21 @@ def files_kept_open(spark: SparkSession, files: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark removes the shuffled rows of each job when its result is written.
+
+    Otherwise they stay on the executors' disks until the driver collects garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class TableStore:
     """Writes named tables as Parquet and reads them back.
 
