@@ -134,7 +134,8 @@ class MarkedWords:
             places = F.array(*[F.shiftright("key", by).bitwiseAND((1 << MARK_BITS) - 1) for by in (0, MARK_BITS)])
             marked = words.select(F.explode(places).alias("at")).groupBy(F.shiftright("at", 6).alias("cell"))
             found = marked.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at").bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
-            self.bits[found.column("cell").to_numpy()] = found.column("bits").to_numpy()
+            for part in found.to_batches():
+                self.bits[part.column("cell").to_numpy()] = part.column("bits").to_numpy()
 
     def hold(self, keys: np.ndarray) -> np.ndarray:
         held = np.ones(len(keys), bool)

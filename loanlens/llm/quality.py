@@ -4,7 +4,7 @@ An interpolated bigram model with modified Kneser-Ney discounts is trained on th
 documents that people marked as good, except for those that set the limits. Its counts
 grow with them and stay tables. Workers look up frequent words and pairs, whose number
 is bounded, in an array; what else a text has in common with trusted ones is joined
-with the counts. Every document gets its perplexity per word; upper and lower case,
+with the counts, in parts, so that only one part is on disk at a time. Every document gets its perplexity per word; upper and lower case,
 signs and brackets stay part of the words, as these tell clean prose from debris.
 
 What is usual differs by language, so limits are quantiles over the trusted
@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.class_lm import MarkedWords
@@ -49,6 +50,8 @@ FREQUENT_FACTS = 1_000_000
 FREQUENT_WORDS = 250_000
 # Ids of trusted documents that are broadcast, at most; more are joined by a shuffle.
 BROADCAST_IDS = 10_000_000
+# Rare words and pairs are joined in this many parts, as a power of two, by the high bits of their keys.
+PART_BITS = 2
 # Tasks that mark keys. Each hands on a whole table of marks, however few keys it has.
 MARKING_TASKS = 4
 # Documents measured at a time.
@@ -100,8 +103,7 @@ class BigramModel:
 
     frequent: FrequentFacts
     others: DataFrame  # ``key``, ``n`` and ``gain`` of all other facts
-    marked: MarkedWords  # keys of these
-    marked_twice: MarkedWords  # of those that occur more than once
+    other_keys: DataFrame  # ``key`` and ``n`` of these, which take no join
     unseen: float
 
 
@@ -184,12 +186,50 @@ def train(texts: DataFrame) -> BigramModel:
     return BigramModel(
         FrequentFacts(frequent.column("key").to_numpy().view(np.uint64), frequent.column("gain").to_numpy()),
         facts(F.col("n") < least),
-        MarkedWords(keys.where(F.col("n") < least).coalesce(MARKING_TASKS)),
-        MarkedWords(keys.where((F.col("n") > 1) & (F.col("n") < least)).coalesce(MARKING_TASKS) if least > 2 else None),
+        keys.where(F.col("n") < least),
         unseen,
     )
 
 
+def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """A few documents at a time, with the first and second words of all their pairs
+    and the place of the document that each pair is from."""
+    for batch in batches:
+        for start in range(0, len(batch), MEASURED_ROWS):
+            part = batch.slice(start, MEASURED_ROWS)
+            texts = [words_with_start(t.as_py()) for t in part.column("text")]
+            place = np.repeat(np.arange(len(part)), [len(t) - 1 for t in texts])
+            yield part, np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts]), place
+
+
+def _rare_gains(documents: DataFrame, model: BigramModel, part: int) -> DataFrame:
+    """``row`` and ``more``, the gains of a part of the facts that workers do not look up."""
+
+    def in_part(facts: DataFrame) -> DataFrame:
+        return facts.where(F.shiftrightunsigned("key", 64 - PART_BITS) == part)
+
+    # Inverted keys mark what occurs more than once.
+    marks = F.when(F.col("n") > 1, F.array("key", F.bitwise_not("key"))).otherwise(F.array("key"))
+    keys = in_part(model.other_keys).coalesce(MARKING_TASKS).select(F.explode(marks).alias("key"))
+    shared = documents.sparkSession.sparkContext.broadcast(MarkedWords(keys))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, first, second, place in _word_pairs(batches):
+            keys = fact_keys(first, second)
+            wanted = np.flatnonzero(keys >> np.uint64(64 - PART_BITS) == part)
+            keys, place = keys[wanted], np.tile(place, 3)[wanted]
+            learned = rows.column("learned").to_numpy(zero_copy_only=False)[place]
+            held = shared.value.hold(np.where(learned, ~keys, keys))
+            row = rows.column("row").to_numpy()[place[held]]
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(learned[held]), pa.array(keys[held].view(np.int64))], ["row", "learned", "key"])
+
+    asked = documents.select("row", "learned", "text").mapInArrow(work, "row long, learned boolean, key long")
+    known = asked.join(in_part(model.others), "key").where(~F.col("learned") | (F.col("n") > 1))
+    gains = TableStore(documents.sparkSession).write(known.groupBy("row").agg(F.sum("gain").alias("more")), "rare_gains")
+    shared.destroy()
+    return gains
+
+
 def perplexities(documents: DataFrame, model: BigramModel) -> DataFrame:
     """``doc_id``, ``lang``, ``learned``, ``n_words``, ``perplexity`` per word, and
     ``repetition``, the share of words equal to the one before, of every row.
@@ -197,45 +237,28 @@ def perplexities(documents: DataFrame, model: BigramModel) -> DataFrame:
     ``learned`` tells which rows the model was trained on. What trusted texts have only
     once is new to the one that it comes from.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast((model.frequent, model.marked, model.marked_twice))
+    # Rows with the same id and text share a number, and so the sum of their gains.
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "learned", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+    shared = documents.sparkSession.sparkContext.broadcast(model.frequent)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, marked, marked_twice = shared.value
-        for batch in batches:
-            for start in range(0, len(batch), MEASURED_ROWS):
-                part = batch.slice(start, MEASURED_ROWS)
-                texts = [words_with_start(t.as_py()) for t in part.column("text")]
-                first, second = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
-                n = np.array([len(t) - 1 for t in texts])
-                row = np.repeat(np.arange(len(part)), n)
-                repeated = np.bincount(row[first == second], minlength=len(part))
-                keys, row = fact_keys(first, second), np.tile(row, 3)
-                at, known = frequent.find(keys)
-                gain = np.bincount(row[known], frequent.values[0][at[known]], len(part)).astype(np.float64)
-                keys, row = keys[~known], row[~known]
-                learned = part.column("learned").to_numpy(zero_copy_only=False)
-                own = learned[row]
-                held = np.zeros(len(keys), bool)
-                held[~own] = marked.hold(keys[~own])
-                held[own] = marked_twice.hold(keys[own])
-                keys, row = keys[held], row[held]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(part)))])
-                others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(row, kind="stable")].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"), part.column("learned"), pa.array(n), pa.array(repeated), pa.array(gain), others],
-                    ["doc_id", "lang", "learned", "n_words", "repeated", "known_gain", "others"],
-                )
-
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "learned", "text").mapInArrow(
-        work, "doc_id long, lang string, learned boolean, n_words long, repeated long, known_gain double, others array<long>"
-    )
-    rows = TableStore(spark).write(rows.withColumn("row", F.monotonically_increasing_id()), "measured_texts")
-    asked = rows.select("row", "learned", F.explode("others").alias("key"))
-    more = asked.join(model.others, "key").where(~F.col("learned") | (F.col("n") > 1)).groupBy("row").agg(F.sum("gain").alias("more"))
-    gain = (F.col("known_gain") + F.coalesce("more", F.lit(0.0))) / F.col("n_words")
+        frequent = shared.value
+        for rows, first, second, place in _word_pairs(batches):
+            n, repeated = np.bincount(place, minlength=len(rows)), np.bincount(place[first == second], minlength=len(rows))
+            at, known = frequent.find(fact_keys(first, second))
+            gain = np.bincount(np.tile(place, 3)[known], frequent.values[0][at[known]], len(rows)).astype(np.float64)
+            kept = ["doc_id", "lang", "learned", "row"]
+            yield pa.RecordBatch.from_arrays(
+                [*[rows.column(c) for c in kept], pa.array(n), pa.array(repeated), pa.array(gain)], [*kept, "n_words", "repeated", "known_gain"]
+            )
+
+    measured = documents.mapInArrow(work, "doc_id long, lang string, learned boolean, row long, n_words long, repeated long, known_gain double")
+    parts = [_rare_gains(documents, model, part) for part in range(1 << PART_BITS)]
+    more = reduce(DataFrame.unionByName, parts).groupBy("row").agg(F.sum("more").alias("more"))
+    copies = F.count("*").over(Window.partitionBy("row"))
+    gain = (F.col("known_gain") + F.coalesce("more", F.lit(0.0)) / F.col("copies")) / F.col("n_words")
     has_words = F.col("n_words") > 0
-    return rows.drop("others").join(more, "row", "left").select(
+    return measured.withColumn("copies", copies).join(more, "row", "left").select(
         "doc_id",
         "lang",
         "learned",
